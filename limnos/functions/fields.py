@@ -68,3 +68,20 @@ def split_fields(line: Column | str, delim: str | Column, known: tuple[str, ...]
         e = _split_literal(line, d)
         expr = F.when(delim == F.lit(d), e) if expr is None else expr.when(delim == F.lit(d), e)
     return expr.otherwise(F.split(line, F.concat(F.lit("\\Q"), delim, F.lit("\\E")), -1))
+
+
+def sql_split_fields(line: str, delim_sql_char: str, delim_class: str) -> str:
+    """Reference SQL (DuckDB) of :func:`split_fields` for one single-character delimiter.
+
+    ``delim_sql_char`` is a SQL expression of the delimiter and
+    ``delim_class`` its regular-expression form (``,`` or ``\\t``).
+    """
+    pattern = f'((?:"(?:[^"]|"")*"[^{delim_class}]*|[^{delim_class}]*)){delim_class}'
+    unquote = (
+        "CASE WHEN regexp_matches(f, '^\"((?:[^\"]|\"\")*)\"(.*)$') "
+        "THEN replace(regexp_extract(f, '^\"((?:[^\"]|\"\")*)\"(.*)$', 1), '\"\"', '\"') "
+        "|| regexp_extract(f, '^\"((?:[^\"]|\"\")*)\"(.*)$', 2) ELSE f END"
+    )
+    return (
+        f"list_transform(regexp_extract_all({line} || {delim_sql_char}, '{pattern}', 1), lambda f: {unquote})"
+    )

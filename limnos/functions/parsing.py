@@ -35,20 +35,25 @@ NA_TOKENS = (
     "null",
 )
 
+# White space allowed around a numeral: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
+_WS = r"[ \t\n\r\f\x0B]"
+
 # A decimal numeral: optional sign, digits with at most one point, optional
 # exponent, surrounding white space allowed.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_PATTERN = rf"^{_WS}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*\z"
 
 # An integer: optional sign and digits, surrounding white space allowed.
-INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_PATTERN = rf"^{_WS}*[+-]?[0-9]+{_WS}*\z"
 
 # A calendar date written year-month-day with unpadded month and day allowed.
-LOOSE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+LOOSE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # A padded yyyy-MM-dd date, optionally followed by a space and a time of day.
 PADDED_DATE_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
+    r"( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
 )
 
 # Texts that mean "true" in a staged non-detect flag (after trim and lower).
@@ -68,15 +73,13 @@ def missing_to_null(c: Column | str, tokens=NA_TOKENS) -> Column:
 def to_number(c: Column | str) -> Column:
     """Double from a decimal numeral, else null (``<0.01``, ``1,000``, ``ND``)."""
     c = _col(c)
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(c.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_PATTERN), F.btrim(c, F.lit(WHITESPACE)).try_cast("double"))
 
 
 def to_int(c: Column | str) -> Column:
     """32-bit integer from an optionally signed digit run, else null (``12.0`` is null)."""
     c = _col(c)
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(c.rlike(INTEGER_PATTERN), trimmed.try_cast("int"))
+    return F.when(c.rlike(INTEGER_PATTERN), F.btrim(c, F.lit(WHITESPACE)).try_cast("int"))
 
 
 def loose_date(c: Column | str) -> Column:
@@ -96,7 +99,7 @@ def padded_date(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for null, empty or all-space text."""
     c = _col(c)
-    return c.isNull() | c.rlike(r"^ *$")
+    return c.isNull() | c.rlike(r"^ *\z")
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -178,3 +181,63 @@ def water_type(*texts: Column | str, keywords=WATER_TYPE_KEYWORDS, default: str
             cond = cond | joined.contains(w)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default))
+
+
+def sql_text_list(values) -> str:
+    """A SQL list of string literals, for reference SQL over the same rules."""
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+# The same rules as SQL expression templates (DuckDB dialect), used by the
+# reference queries that tests compare the Spark jobs with. ``{x}`` is the
+# column or expression to apply them to.
+SQL_WHITESPACE = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+SQL_MISSING = "CASE WHEN {x} IN (" + sql_text_list(NA_TOKENS) + ") THEN NULL ELSE {x} END"
+SQL_NUMBER = (
+    "CASE WHEN regexp_matches({x}, '" + DECIMAL_PATTERN + "') "
+    "THEN TRY_CAST(trim({x}, " + SQL_WHITESPACE + ") AS DOUBLE) END"
+)
+SQL_INT = (
+    "CASE WHEN regexp_matches({x}, '" + INTEGER_PATTERN + "') "
+    "THEN TRY_CAST(trim({x}, " + SQL_WHITESPACE + ") AS INTEGER) END"
+)
+SQL_LOOSE_DATE = (
+    "CASE WHEN regexp_matches({x}, '" + LOOSE_DATE_PATTERN + "') "
+    "THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END"
+)
+SQL_PADDED_DATE = (
+    "CASE WHEN regexp_matches({x}, '" + PADDED_DATE_PATTERN + "') "
+    "THEN CAST(try_strptime(substr({x}, 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+SQL_UNIT_KEY = "replace(lower(coalesce({x}, '')), ' ', '')"
+SQL_BLANK = "({x} IS NULL OR regexp_matches({x}, '^ *\\z'))"
+SQL_BLANK_TO_NULL = "CASE WHEN " + SQL_BLANK + " THEN NULL ELSE {x} END"
+SQL_FLAG = "lower(trim(coalesce({x}, ''))) IN (" + sql_text_list(TRUE_FLAG_TOKENS) + ")"
+SQL_SCRUB_NUMBER = SQL_NUMBER.replace(
+    "{x}", "CASE WHEN " + SQL_BLANK.replace("{x}", "replace(replace(lower({x}), 'nan', ''), 'na', '')")
+    + " THEN NULL ELSE replace(replace(lower({x}), 'nan', ''), 'na', '') END"
+)
+
+
+def sql_apply(template: str, x: str) -> str:
+    """Fill a SQL rule template with the column or expression ``x``."""
+    return template.replace("{x}", x)
+
+
+def sql_zero_fill(x: str, width: int) -> str:
+    return f"lpad(coalesce({x}, ''), greatest(length(coalesce({x}, '')), {width})::INTEGER, '0')"
+
+
+def sql_season(x: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN month({x}) IN ({', '.join(map(str, WINTER_MONTHS))}) THEN 'winter' "
+        f"WHEN month({x}) IN ({', '.join(map(str, SUMMER_MONTHS))}) THEN 'summer' ELSE 'other' END"
+    )
+
+
+def sql_water_type(*texts: str) -> str:
+    joined = "lower(" + " || ' ' || ".join(f"coalesce({t}, '')" for t in texts) + ")"
+    whens = " ".join(
+        f"WHEN regexp_matches({joined}, '{'|'.join(words)}') THEN '{label}'" for label, words in WATER_TYPE_KEYWORDS
+    )
+    return f"CASE {whens} ELSE 'unknown' END"

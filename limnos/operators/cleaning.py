@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnos.functions.parsing import (
+    SQL_LOOSE_DATE,
+    SQL_MISSING,
+    SQL_NUMBER,
+    SQL_UNIT_KEY,
     loose_date,
     missing_to_null,
+    sql_apply,
+    sql_water_type,
     to_number,
     unit_key,
     water_type,
@@ -181,3 +187,99 @@ def drop_reasons(raw: DataFrame) -> DataFrame:
         .otherwise(F.lit("kept"))
     )
     return parsed.withColumn("reason", reason)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the cleaning rules, over a view ``wq_results_raw``.
+# ``RESULT_CTES`` defines read_results, parsed_results, tidy_results and
+# results; query SQL elsewhere appends its SELECT to it.
+
+
+def _m(col: str) -> str:
+    return sql_apply(SQL_MISSING, col)
+
+
+_READ_COLS = ",\n    ".join(
+    [
+        f"{_m('result_identifier')} AS result_id",
+        f"{_m('monitoring_location_identifier')} AS site_id",
+        f"{_m('activity_start_date')} AS sample_date_text",
+        "analyte AS chemical",
+        f"{_m('result_measure_unit_code')} AS unit_raw",
+        f"{_m('result_measure_value')} AS value_text",
+        f"{_m('detection_limit_value')} AS rl_text",
+        f"{_m('result_detection_condition_text')} AS detect_condition",
+        f"{_m('activity_media_name')} AS activity_media",
+        f"{_m('activity_media_subdivision_name')} AS activity_media_sub",
+        f"{_m('monitoring_location_type_name')} AS location_type",
+        "source_file",
+        "line_no",
+    ]
+)
+
+READ_RESULTS_SQL_CTE = f"read_results AS (\n  SELECT\n    {_READ_COLS}\n  FROM wq_results_raw\n)"
+
+PARSE_RESULTS_SQL_CTE = f"""parsed_results AS (
+  SELECT result_id, site_id, {sql_apply(SQL_LOOSE_DATE, "sample_date_text")} AS sample_date, chemical, unit_raw,
+    {sql_apply(SQL_NUMBER, "value_text")} AS value_raw, {sql_apply(SQL_NUMBER, "rl_text")} AS rl_raw,
+    detect_condition, activity_media, activity_media_sub, location_type,
+    contains(lower(coalesce(detect_condition, '')), '{NONDETECT_TEXT}') AS is_nondetect
+  FROM read_results
+),
+classified_results AS (
+  SELECT *,
+    CASE WHEN is_nondetect AND rl_raw IS NOT NULL THEN rl_raw / 2.0 ELSE value_raw END AS value_for_stats,
+    {sql_water_type("activity_media_sub", "location_type", "activity_media")} AS water_type,
+    {sql_apply(SQL_UNIT_KEY, "unit_raw")} AS unit_key
+  FROM parsed_results
+)"""
+
+SQL_ALTERNATE_BASIS = " OR ".join(
+    f"(chemical = '{chem}' AND contains(unit_key, '{needle}'))" for chem, needle in ALTERNATE_BASIS_KEYS.items()
+)
+
+
+def _sql_value_std() -> str:
+    parts = []
+    for chem, rules in UNIT_RULES.items():
+        inner = " ".join(
+            f"WHEN contains(unit_key, '{needle}') THEN value_for_stats" + ("" if f == 1.0 else f" / {f!r}")
+            for needle, f in rules
+        )
+        parts.append(f"WHEN chemical = '{chem}' THEN CASE {inner} END")
+    return "CASE " + " ".join(parts) + " END"
+
+
+def _sql_std_unit() -> str:
+    return "CASE " + " ".join(f"WHEN chemical = '{c}' THEN '{u}'" for c, u in STANDARD_UNITS.items()) + " END"
+
+
+RESULT_CTES = f"""WITH {READ_RESULTS_SQL_CTE},
+{PARSE_RESULTS_SQL_CTE},
+tidy_results AS (
+  SELECT * FROM classified_results WHERE result_id IS NOT NULL AND site_id IS NOT NULL
+),
+results AS (
+  SELECT {", ".join(TIDY_COLUMNS)},
+    CAST({_sql_value_std()} AS DOUBLE) AS value_std, {_sql_std_unit()} AS std_unit, unit_key
+  FROM tidy_results
+  WHERE water_type <> 'unknown' AND NOT ({SQL_ALTERNATE_BASIS})
+)
+"""
+
+READ_RAW_RESULTS_SQL = f"WITH {READ_RESULTS_SQL_CTE}\nSELECT * FROM read_results"
+TIDY_RESULTS_SQL = RESULT_CTES + f"SELECT {', '.join(TIDY_COLUMNS)} FROM tidy_results"
+BUILD_RESULTS_SQL = RESULT_CTES + f"SELECT {', '.join(RESULT_COLUMNS)} FROM results"
+MERGE_RESULTS_LATEST_SQL = BUILD_RESULTS_SQL.replace(
+    "FROM wq_results_raw",
+    "FROM (SELECT * FROM wq_results_raw WHERE " + _m("result_identifier") + " IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY result_identifier "
+    "ORDER BY retrieved_at DESC, source_file DESC, line_no DESC) = 1)",
+).replace("    source_file,\n    line_no\n", "    source_file,\n    line_no,\n    retrieved_at\n").replace(
+    "    detect_condition, activity_media, activity_media_sub, location_type,\n",
+    "    detect_condition, activity_media, activity_media_sub, location_type, retrieved_at,\n",
+).replace(
+    f"SELECT {', '.join(RESULT_COLUMNS)} FROM results", f"SELECT {', '.join(RESULT_COLUMNS)}, retrieved_at FROM results"
+).replace(
+    f"  SELECT {', '.join(TIDY_COLUMNS)},\n    CAST(", f"  SELECT {', '.join(TIDY_COLUMNS)}, retrieved_at,\n    CAST("
+)

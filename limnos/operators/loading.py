@@ -15,13 +15,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnos.functions.fields import TAB, split_fields
+from limnos.functions.fields import TAB, split_fields, sql_split_fields
 from limnos.functions.parsing import (
+    SQL_BLANK,
+    SQL_BLANK_TO_NULL,
+    SQL_FLAG,
+    SQL_INT,
+    SQL_NUMBER,
+    SQL_PADDED_DATE,
+    SQL_SCRUB_NUMBER,
     blank_to_null,
     is_blank,
     padded_date,
     parse_flag,
     scrub_na_number,
+    sql_apply,
     to_int,
     to_number,
 )
@@ -259,3 +267,89 @@ def require_unique_key(df: DataFrame, key: tuple[str, ...], table: str, sample:
     if found:
         shown = ", ".join("|".join(str(r[k]) for k in key) + f" (x{r['n']})" for r in found)
         raise DuplicateKeyError(f"{table}: primary key ({', '.join(key)}) repeats: {shown}")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the typed loads, over a view ``staged_lines``.
+
+_SQL_RULES = {
+    _as_given: "{x}",
+    blank_to_null: SQL_BLANK_TO_NULL,
+    to_number: SQL_NUMBER,
+    to_int: SQL_INT,
+    padded_date: SQL_PADDED_DATE,
+    parse_flag: SQL_FLAG,
+    scrub_na_number: SQL_SCRUB_NUMBER,
+}
+
+SPLIT_STAGED_SQL_CTE = (
+    "split AS (SELECT run_id, table_name, line_no, "
+    + sql_split_fields("line", "chr(9)", "\\t")
+    + " AS fields FROM staged_lines WHERE line_no >= 2)"
+)
+
+
+def _sql_field(layout: StagedLayout, name: str) -> str:
+    return f"fields[{layout.columns.index(name) + 1}]"
+
+
+def _sql_reason(layout: StagedLayout) -> str:
+    blank = " OR ".join(sql_apply(SQL_BLANK, _sql_field(layout, c)) for c in layout.required)
+    out = f"CASE WHEN len(fields) <> {layout.width} THEN 'width' WHEN {blank} THEN 'blank_key'"
+    if layout is AGG_MONTH:
+        out += f" WHEN ({sql_apply(SQL_PADDED_DATE, _sql_field(layout, 'month_start'))}) IS NULL THEN 'bad_month'"
+    return out + " END"
+
+
+def _sql_candidates(layout: StagedLayout) -> str:
+    cols = ", ".join(
+        sql_apply(_SQL_RULES[layout.casts.get(c, blank_to_null)], _sql_field(layout, c)) + f" AS {c}"
+        for c in layout.columns
+    )
+    return (
+        f"cand_{layout.name} AS (SELECT run_id, line_no, {cols} FROM split "
+        f"WHERE table_name = '{layout.name}' AND ({_sql_reason(layout)}) IS NULL)"
+    )
+
+
+def _sql_dups(layout: StagedLayout) -> str:
+    key = ", ".join(layout.key)
+    text = " || '|' || ".join(
+        f"strftime({c}, '%Y-%m-%d')" if c == "month_start" else c for c in layout.key
+    )
+    return (
+        f"dups_{layout.name} AS (SELECT run_id, '{layout.name}' AS table_name, {text} AS key_text, count(*) AS n "
+        f"FROM cand_{layout.name} GROUP BY run_id, {key} HAVING count(*) >= 2)"
+    )
+
+
+def _sql_loaded(layout: StagedLayout) -> str:
+    return (
+        f"loaded_{layout.name} AS (SELECT run_id, {', '.join(TYPED_ORDER[layout.name])} FROM cand_{layout.name} "
+        f"WHERE run_id NOT IN (SELECT run_id FROM dups_{layout.name}))"
+    )
+
+
+STAGED_CTES = "WITH " + ",\n".join(
+    [SPLIT_STAGED_SQL_CTE]
+    + [part for layout in LAYOUTS.values() for part in (_sql_candidates(layout), _sql_dups(layout), _sql_loaded(layout))]
+) + "\n"
+
+SPLIT_STAGED_LINES_SQL = f"WITH {SPLIT_STAGED_SQL_CTE}\nSELECT * FROM split"
+LOAD_STAGED_SITES_SQL = STAGED_CTES + "SELECT * FROM loaded_sites"
+LOAD_STAGED_RESULTS_SQL = STAGED_CTES + "SELECT * FROM loaded_results"
+LOAD_STAGED_AGG_MONTH_SQL = STAGED_CTES + "SELECT * FROM loaded_agg_month"
+LOAD_STAGED_TEST_RESULTS_SQL = STAGED_CTES + "SELECT * FROM loaded_test_results"
+STAGED_DUPLICATE_KEYS_SQL = STAGED_CTES + " UNION ALL ".join(f"SELECT * FROM dups_{n}" for n in LAYOUTS)
+STAGED_REJECTED_ROWS_SQL = STAGED_CTES + " UNION ALL ".join(
+    f"SELECT run_id, table_name, line_no, {_sql_reason(layout)} AS reason FROM split "
+    f"WHERE table_name = '{layout.name}' AND ({_sql_reason(layout)}) IS NOT NULL"
+    for layout in LAYOUTS.values()
+)
+LOAD_ROW_COUNTS_SQL = STAGED_CTES + (
+    "SELECT r.run_id, t.tbl, coalesce(c.n, 0) AS n FROM (SELECT DISTINCT run_id FROM staged_lines) r "
+    "CROSS JOIN (VALUES " + ", ".join(f"('{n}')" for n in LAYOUTS) + ") t(tbl) "
+    "LEFT JOIN (" + " UNION ALL ".join(
+        f"SELECT run_id, '{n}' AS tbl, count(*) AS n FROM loaded_{n} GROUP BY run_id" for n in LAYOUTS
+    ) + ") c ON c.run_id = r.run_id AND c.tbl = t.tbl"
+)

@@ -10,14 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnos.functions.parsing import loose_date, missing_to_null, to_number, unit_key
+from limnos.functions.parsing import (
+    SQL_LOOSE_DATE,
+    SQL_MISSING,
+    SQL_NUMBER,
+    loose_date,
+    missing_to_null,
+    sql_apply,
+    to_number,
+    unit_key,
+)
 from limnos.operators.cleaning import (
     NITRATE_AS_NO3_FACTOR,
     PHOSPHATE_AS_PO4_FACTOR,
     RESULT_COLUMNS,
+    RESULT_CTES,
+    SQL_ALTERNATE_BASIS,
     drop_reasons,
     is_alternate_basis,
 )
+from limnos.operators.sites import READ_SITES_SQL_CTE, SITES_SQL_CTE
 
 # Raw columns that say where and when a row was delivered, not what it holds.
 DELIVERY_COLUMNS = ("source_file", "line_no", "batch_id", "retrieved_at")
@@ -223,3 +235,85 @@ def retrieval_lag_summary(raw: DataFrame) -> DataFrame:
             F.median("_lag").cast("double").alias("median_lag_days"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the reports, over the raw views.
+
+RESULTS_AND_SITES_CTES = (
+    RESULT_CTES.rstrip() + ",\n" + READ_SITES_SQL_CTE + ",\n" + SITES_SQL_CTE + "\n"
+)
+_ORPHANS = "SELECT r.* FROM results r WHERE NOT EXISTS (SELECT 1 FROM sites s WHERE s.site_id = r.site_id)"
+
+ORPHAN_RESULTS_SQL = RESULTS_AND_SITES_CTES + f"SELECT {', '.join(RESULT_COLUMNS)} FROM ({_ORPHANS})"
+QA_ORPHAN_SITES_SQL = RESULTS_AND_SITES_CTES + f"SELECT site_id, count(*) AS n FROM ({_ORPHANS}) GROUP BY site_id ORDER BY n DESC, site_id LIMIT 50"
+QA_DUPLICATE_RESULT_IDS_SQL = RESULT_CTES + "SELECT result_id, count(*) AS n FROM results GROUP BY result_id HAVING count(*) > 1"
+QA_DATE_COVERAGE_SQL = RESULT_CTES + "SELECT min(sample_date) AS min_date, max(sample_date) AS max_date, count(*) AS n_results FROM results"
+CHEMICAL_DATE_COVERAGE_SQL = RESULT_CTES + (
+    "SELECT chemical, min(sample_date) AS min_date, max(sample_date) AS max_date, count(*) AS n_results FROM results GROUP BY chemical"
+)
+SITE_DATE_COVERAGE_SQL = RESULT_CTES + (
+    "SELECT site_id, min(sample_date) AS first_date, max(sample_date) AS last_date, count(*) AS n_results, "
+    "count(sample_date) AS n_dated FROM results GROUP BY site_id"
+)
+QA_UNIT_COUNTS_SQL = RESULT_CTES + "SELECT chemical, std_unit, count(*) AS n FROM results GROUP BY ALL ORDER BY chemical, n DESC"
+QA_NONDETECT_RATE_SQL = RESULT_CTES + (
+    "SELECT chemical, water_type, avg(CAST(is_nondetect AS DOUBLE)) AS nd_frac_calc, count(*) AS n "
+    "FROM results GROUP BY ALL ORDER BY n DESC"
+)
+QA_NONDETECT_COUNTS_SQL = RESULT_CTES + (
+    "SELECT chemical, is_nondetect, count(*) AS n FROM results GROUP BY ALL ORDER BY chemical, is_nondetect"
+)
+NONDETECT_VALUE_OVERRIDES_SQL = RESULT_CTES + (
+    "SELECT result_id, site_id, chemical, sample_date, value_raw, rl_raw, value_for_stats FROM results "
+    "WHERE is_nondetect AND value_raw IS NOT NULL AND rl_raw IS NOT NULL"
+)
+UNPARSED_MEASURE_VALUES_SQL = RESULT_CTES + (
+    f"SELECT chemical, value_text, count(*) AS n FROM read_results "
+    f"WHERE value_text IS NOT NULL AND ({sql_apply(SQL_NUMBER, 'value_text')}) IS NULL GROUP BY ALL"
+)
+UNPARSED_SAMPLE_DATES_SQL = RESULT_CTES + (
+    f"SELECT sample_date_text, count(*) AS n FROM read_results "
+    f"WHERE sample_date_text IS NOT NULL AND ({sql_apply(SQL_LOOSE_DATE, 'sample_date_text')}) IS NULL GROUP BY ALL"
+)
+WATER_TYPE_COUNTS_SQL = RESULT_CTES + (
+    "SELECT chemical, water_type, count(*) AS n, count(DISTINCT site_id) AS n_sites FROM tidy_results GROUP BY ALL"
+)
+UNIT_STANDARDIZATION_AUDIT_SQL = RESULT_CTES + (
+    "SELECT chemical, unit_key, count(*) AS n, count(value_for_stats) AS n_with_value, "
+    "count(value_std) AS n_standardized FROM results GROUP BY ALL"
+)
+DROPPED_RESULTS_AUDIT_SQL = RESULT_CTES + f"""SELECT chemical, reason, count(*) AS n FROM (
+  SELECT chemical, CASE WHEN result_id IS NULL OR site_id IS NULL THEN 'missing_id'
+    WHEN water_type = 'unknown' THEN 'unknown_water_type'
+    WHEN {SQL_ALTERNATE_BASIS} THEN 'alternate_basis' ELSE 'kept' END AS reason
+  FROM classified_results) GROUP BY ALL"""
+ALTERNATE_BASIS_ROWS_SQL = RESULT_CTES + f"""SELECT t.result_id, t.site_id, t.sample_date, t.chemical, t.unit_raw, t.value_raw,
+  t.value_raw / CASE t.chemical WHEN 'nitrate' THEN {NITRATE_AS_NO3_FACTOR!r} WHEN 'ortho' THEN {PHOSPHATE_AS_PO4_FACTOR!r} END AS value_basis,
+  EXISTS (SELECT 1 FROM results r WHERE r.chemical = t.chemical AND r.site_id = t.site_id AND r.sample_date = t.sample_date) AS has_twin
+FROM tidy_results t
+WHERE t.water_type <> 'unknown' AND ({SQL_ALTERNATE_BASIS.replace("chemical", "t.chemical").replace("unit_key", "t.unit_key")})"""
+EXACT_DUPLICATE_ROWS_SQL = (
+    "SELECT source_file, line_no, count(*) AS copies FROM wq_results_raw GROUP BY ALL HAVING count(*) >= 2"
+)
+RETRIEVAL_LAG_SUMMARY_SQL = f"""SELECT chemical, retrieved_month, count(*) AS n_rows, count(lag) AS n_dated,
+  CAST(max(lag) AS INTEGER) AS max_lag_days, CAST(median(lag) AS DOUBLE) AS median_lag_days
+FROM (SELECT analyte AS chemical, CAST(date_trunc('month', retrieved_at) AS DATE) AS retrieved_month,
+  datediff('day', {sql_apply(SQL_LOOSE_DATE, sql_apply(SQL_MISSING, 'activity_start_date'))}, CAST(retrieved_at AS DATE)) AS lag
+  FROM wq_results_raw)
+GROUP BY ALL"""
+
+# Raw columns that carry a result's content (all but the delivery columns).
+RAW_RESULT_CONTENT_COLUMNS = (
+    "result_identifier", "analyte", "organization_identifier", "monitoring_location_identifier",
+    "monitoring_location_type_name", "activity_start_date", "activity_start_time", "activity_media_name",
+    "activity_media_subdivision_name", "characteristic_name", "result_measure_value", "result_measure_unit_code",
+    "result_detection_condition_text", "detection_limit_value", "detection_limit_unit", "result_comment_text",
+    "provider_name",
+)
+RESULT_REVISIONS_SQL = f"""SELECT result_identifier AS result_id, sum(n) AS n_rows, count(*) AS n_versions,
+  min(first_at) AS first_retrieved, max(last_at) AS last_retrieved
+FROM (SELECT {", ".join(RAW_RESULT_CONTENT_COLUMNS)}, count(*) AS n, min(retrieved_at) AS first_at, max(retrieved_at) AS last_at
+      FROM wq_results_raw WHERE {sql_apply(SQL_MISSING, "result_identifier")} IS NOT NULL
+      GROUP BY {", ".join(RAW_RESULT_CONTENT_COLUMNS)})
+GROUP BY result_identifier HAVING count(*) >= 2"""

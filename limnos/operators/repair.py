@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnos.functions.fields import delimiter_char, split_fields
+from limnos.functions.fields import delimiter_char, split_fields, sql_split_fields
 
 # Column names of each export layout, in file order.
 EXPORT_HEADERS = {
@@ -111,3 +111,36 @@ def apply_headers(repaired: DataFrame, layout: str) -> DataFrame:
     return repaired.filter(F.col("layout") == layout).select(
         "file_path", "line_no", *[F.col("fields")[i].alias(c) for i, c in enumerate(cols)]
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the repair reports, over a view ``export_lines``.
+
+_SQL_FIELDS = (
+    "CASE WHEN line = '' THEN []::VARCHAR[] "
+    "WHEN delimiter = ',' THEN " + sql_split_fields("line", "','", ",") + " "
+    "WHEN delimiter = ';' THEN " + sql_split_fields("line", "';'", ";") + " "
+    "WHEN delimiter = '\\t' OR delimiter = chr(9) THEN " + sql_split_fields("line", "chr(9)", "\\t") + " END"
+)
+_SQL_WIDTH = "CASE " + " ".join(f"WHEN layout = '{n}' THEN {len(c)}" for n, c in EXPORT_HEADERS.items()) + " END"
+
+SPLIT_EXPORT_LINES_SQL = f"SELECT file_path, line_no, {_SQL_FIELDS} AS fields FROM export_lines"
+
+REPAIR_EXPORT_REJECTS_SQL = f"""WITH s AS (
+  SELECT file_path, line_no, layout, {_SQL_FIELDS} AS fields, {_SQL_WIDTH} AS expected FROM export_lines
+), nb AS (
+  SELECT * FROM s WHERE len(list_filter(fields, lambda x: regexp_matches(x, '\\S'))) > 0
+), folded AS (
+  SELECT file_path, line_no, expected,
+    CASE WHEN layout = '{OVERFLOW_LAYOUT}' AND len(fields) > expected
+      THEN list_concat(fields[1:{OVERFLOW_INDEX}],
+                       [array_to_string(fields[{OVERFLOW_INDEX + 1}:{OVERFLOW_INDEX + 1} + len(fields) - expected], '{OVERFLOW_JOINER}')],
+                       fields[{OVERFLOW_INDEX + 2} + len(fields) - expected:])
+      ELSE fields END AS fields
+  FROM nb
+), bad AS (
+  SELECT *, len(fields) AS n_fields FROM folded WHERE len(fields) <> expected
+)
+SELECT file_path, line_no, CAST(n_fields AS INTEGER) AS n_fields, CAST(expected AS INTEGER) AS expected,
+  fields[1:6] AS first_fields
+FROM bad QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY line_no) = 1"""

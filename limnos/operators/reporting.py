@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from limnos.operators.quality import RESULTS_AND_SITES_CTES
 from limnos.operators.summaries import area_monthly_summary
 
 ENRICHED_COLUMNS = (
@@ -55,3 +56,31 @@ def county_monthly_summary(enriched: DataFrame) -> DataFrame:
 def huc8_monthly_summary(enriched: DataFrame) -> DataFrame:
     """Monthly counts, mean and median per watershed (eight-digit code), analyte and water type."""
     return area_monthly_summary(enriched, "huc8")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the reporting views, over the raw views.
+
+_ENRICHED_SELECT = ", ".join(
+    f"s.{c}" if c in ("site_name", "lat", "lon", "huc8", "state_fips", "county_fips5", "provider") else f"r.{c}"
+    for c in ENRICHED_COLUMNS
+)
+ENRICHED_CTES = RESULTS_AND_SITES_CTES.rstrip() + (
+    f",\nenriched AS (SELECT {_ENRICHED_SELECT} FROM results r LEFT JOIN sites s ON s.site_id = r.site_id)\n"
+)
+RESULTS_ENRICHED_SQL = ENRICHED_CTES + "SELECT * FROM enriched"
+
+
+def _area_sql(area: str) -> str:
+    return ENRICHED_CTES + f"""SELECT chemical, water_type, {area}, CAST(date_trunc('month', sample_date) AS DATE) AS month_start,
+  count(value_std) AS n, count(DISTINCT site_id) AS n_sites, avg(value_std) AS mean_value,
+  CAST(median(value_std) AS DOUBLE) AS median_value
+FROM enriched WHERE sample_date IS NOT NULL GROUP BY ALL HAVING count(value_std) > 0"""
+
+
+COUNTY_MONTHLY_SUMMARY_SQL = _area_sql("county_fips5")
+HUC8_MONTHLY_SUMMARY_SQL = _area_sql("huc8")
+RESULTS_BY_PROVIDER_SQL = ENRICHED_CTES + (
+    "SELECT provider, chemical, count(*) AS n, count(DISTINCT site_id) AS n_sites, "
+    "count(value_std) AS n_with_value FROM enriched GROUP BY ALL"
+)

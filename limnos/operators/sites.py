@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnos.functions.parsing import county_fips5, to_number
+from limnos.functions.parsing import SQL_MISSING, SQL_NUMBER, county_fips5, sql_apply, sql_zero_fill, to_number
+from limnos.sources.raw import SITE_COLUMNS as RAW_SITE_COLUMNS
 
 SITE_COLUMNS = ("site_id", "site_name", "lat", "lon", "huc8", "state_fips", "county_fips5", "provider")
 
@@ -103,3 +104,41 @@ def site_duplicates(read_sites: DataFrame) -> DataFrame:
 def sites_missing_coordinates(sites: DataFrame) -> DataFrame:
     """Master sites whose latitude or longitude is missing or unparsable."""
     return sites.filter(F.col("lat").isNull() | F.col("lon").isNull()).select("site_id", "site_name", "lat", "lon")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a view ``wq_sites_raw``: ``SITE_CTES`` defines
+# read_sites and sites; query SQL elsewhere appends its SELECT to it.
+
+_SITE_READ = ",\n    ".join(
+    [sql_apply(SQL_MISSING, raw) + f" AS {short}" for short, raw in RAW_SITE_COLUMNS]
+    + ["analyte", "source_file", "line_no"]
+)
+_SQL_RANK = "CASE " + " ".join(f"WHEN analyte = '{a}' THEN {i}" for i, a in enumerate(ANALYTE_ORDER)) + (
+    f" ELSE {len(ANALYTE_ORDER)} END"
+)
+
+READ_SITES_SQL_CTE = f"read_sites AS (\n  SELECT\n    {_SITE_READ}\n  FROM wq_sites_raw\n)"
+
+SITES_SQL_CTE = f"""site_first AS (
+  SELECT * FROM read_sites WHERE site_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY {_SQL_RANK}, analyte, source_file, line_no) = 1
+),
+sites AS (
+  SELECT site_id, site_name, {sql_apply(SQL_NUMBER, "lat_text")} AS lat, {sql_apply(SQL_NUMBER, "lon_text")} AS lon,
+    huc8, state_code AS state_fips, {sql_zero_fill("state_code", 2)} || {sql_zero_fill("county_code", 3)} AS county_fips5,
+    provider, source_file, line_no
+  FROM site_first
+)"""
+
+SITE_CTES = f"WITH {READ_SITES_SQL_CTE},\n{SITES_SQL_CTE}\n"
+
+READ_RAW_SITES_SQL = f"WITH {READ_SITES_SQL_CTE}\nSELECT * FROM read_sites"
+BUILD_SITES_SQL = SITE_CTES + f"SELECT {', '.join(SITE_COLUMNS)} FROM sites"
+SITES_MISSING_COORDINATES_SQL = SITE_CTES + "SELECT site_id, site_name, lat, lon FROM sites WHERE lat IS NULL OR lon IS NULL"
+SITE_DUPLICATES_SQL = SITE_CTES + f"""SELECT r.site_id, count(*) AS n_records,
+  count(DISTINCT ({", ".join(f"coalesce(r.{c}, chr(0) || 'null')" for c in VERSION_COLUMNS)}, {", ".join(f"r.{c} IS NULL" for c in VERSION_COLUMNS)})) AS n_variants,
+  any_value(f.source_file) AS kept_source_file, any_value(f.line_no) AS kept_line_no
+FROM read_sites r JOIN site_first f USING (site_id)
+WHERE r.site_id IS NOT NULL
+GROUP BY r.site_id HAVING count(*) >= 2"""

@@ -14,8 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnos.functions.parsing import month_start, season_label
+from limnos.functions.parsing import month_start, season_label, sql_season
 from limnos.operators import bootstrap as bs
+from limnos.operators.cleaning import RESULT_CTES
+from limnos.session import checkpointed
 
 CELL = ("chemical", "water_type", "month_start")
 SEASONAL_GROUP = ("chemical", "water_type")
@@ -78,35 +80,50 @@ def point_estimates(df: DataFrame, keys: Sequence[str], value: str = "value_std"
     )
 
 
-def monthly_point_estimates(results: DataFrame) -> DataFrame:
-    """Monthly counts of cells with ``n > 0`` and their mean and median."""
-    d = dated(results)
-    counts = monthly_counts(results).filter(F.col("n") > 0)
+def cell_values(results: DataFrame) -> DataFrame:
+    """The columns the monthly statistics read, for dated rows, written once as a checkpoint.
+
+    The bootstrap reads its input several times (sizes, ranks, draws); reading
+    a checkpoint keeps it from re-parsing the raw rows each time.
+    """
+    cols = [*CELL, "site_id", "value_std", "is_nondetect"]
+    return checkpointed(dated(results).select(*cols))
+
+
+def point_estimate_rows(d: DataFrame) -> DataFrame:
+    """Counts, mean and median per cell with ``n > 0`` from dated rows."""
+    counts = group_counts(d, CELL).filter(F.col("n") > 0)
     return counts.join(point_estimates(d, CELL), list(CELL)).select(
-        *CELL, "n", "n_sites", "nd_frac", "mean_value", "median_value"
+        *CELL, F.col("n").cast("int"), F.col("n_sites").cast("int"), F.col("nd_frac").cast("double"),
+        "mean_value", "median_value",
     )
 
 
+def monthly_point_estimates(results: DataFrame) -> DataFrame:
+    """Monthly counts of cells with ``n > 0`` and their mean and median."""
+    return point_estimate_rows(dated(results))
+
+
 def monthly_mean_interval(results: DataFrame, replicates: int = bs.DEFAULT_REPLICATES, seed: int = bs.DEFAULT_SEED) -> DataFrame:
     """Per cell with values: n, mean and the site-cluster bootstrap interval of the mean."""
-    d = dated(results)
-    est = monthly_point_estimates(results)
+    d = cell_values(results)
+    est = point_estimate_rows(d)
     ci = bs.cluster_mean_interval(d, CELL, replicates=replicates, seed=seed)
     return est.join(ci, list(CELL)).select(*CELL, "n", "mean_value", "ci_low", "ci_high")
 
 
 def monthly_median_interval(results: DataFrame, replicates: int = bs.DEFAULT_REPLICATES, seed: int = bs.DEFAULT_SEED) -> DataFrame:
     """Per cell with values: n, median and the site-cluster bootstrap interval of the median."""
-    d = dated(results)
-    est = monthly_point_estimates(results)
+    d = cell_values(results)
+    est = point_estimate_rows(d)
     ci = bs.cluster_median_interval(d, CELL, replicates=replicates, seed=seed)
     return est.join(ci, list(CELL)).select(*CELL, "n", "median_value", "ci_low", "ci_high")
 
 
 def agg_month(results: DataFrame, replicates: int = bs.DEFAULT_REPLICATES, seed: int = bs.DEFAULT_SEED) -> DataFrame:
     """The monthly summary table: two rows per cell (metric ``mean`` and ``median``)."""
-    d = dated(results)
-    est = monthly_point_estimates(results)
+    d = cell_values(results)
+    est = point_estimate_rows(d)
     mean_ci = bs.cluster_mean_interval(d, CELL, replicates=replicates, seed=seed)
     median_ci = bs.cluster_median_interval(d, CELL, replicates=replicates, seed=seed)
     mean_rows = est.join(mean_ci, list(CELL)).select(
@@ -130,7 +147,11 @@ def seasonal_values(results: DataFrame) -> DataFrame:
 
 def seasonal_effect(results: DataFrame) -> DataFrame:
     """Per (chemical, water_type) with both seasons: summer and winter counts and mean difference."""
-    s = seasonal_values(results)
+    return seasonal_effect_rows(seasonal_values(results))
+
+
+def seasonal_effect_rows(s: DataFrame) -> DataFrame:
+    """Seasonal effect from dated, valued rows that carry their ``season``."""
     summer = F.col("season") == "summer"
     winter = F.col("season") == "winter"
     return (
@@ -155,8 +176,8 @@ def seasonal_test(
     ``multiplicity=False`` counts a site drawn twice once per replicate;
     ``True`` gives the ordinary cluster bootstrap.
     """
-    s = seasonal_values(results)
-    effect = seasonal_effect(results)
+    s = checkpointed(seasonal_values(results).select(*SEASONAL_GROUP, "site_id", "season", "value_std"))
+    effect = seasonal_effect_rows(s)
     test = bs.two_arm_difference_test(
         s, SEASONAL_GROUP, "season", "summer", "winter", replicates=replicates, seed=seed, multiplicity=multiplicity
     )
@@ -193,6 +214,16 @@ def site_monthly_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null (grouping keys may be null)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
 def area_monthly_summary(enriched: DataFrame, area: str) -> DataFrame:
     """Per (chemical, water_type, area, month) with values: n, n_sites, mean and median.
 
@@ -203,10 +234,8 @@ def area_monthly_summary(enriched: DataFrame, area: str) -> DataFrame:
     d = dated(enriched)
     counts = group_counts(d, keys)
     est = point_estimates(d, keys)
-    return (
-        counts.filter(F.col("n") > 0)
-        .join(est, list(keys), "inner")
-        .select(*keys, F.col("n").cast("bigint"), F.col("n_sites").cast("bigint"), "mean_value", "median_value")
+    return join_null_safe(counts.filter(F.col("n") > 0), est, keys).select(
+        *keys, F.col("n").cast("bigint"), F.col("n_sites").cast("bigint"), "mean_value", "median_value"
     )
 
 
@@ -227,3 +256,42 @@ def monthly_distinct_sites_approx(results: DataFrame, rsd: float = 0.01) -> Data
     """Per cell (including cells without values): HyperLogLog++ estimate of distinct sites."""
     d = dated(results)
     return d.groupBy(*CELL).agg(F.approx_count_distinct("site_id", rsd).cast("bigint").alias("n_sites_approx"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the deterministic summaries, over the raw views.
+
+_MONTH = "CAST(date_trunc('month', sample_date) AS DATE)"
+
+MONTHLY_COUNTS_SQL = RESULT_CTES + f"""SELECT chemical, water_type, {_MONTH} AS month_start,
+  CAST(count(value_std) AS INTEGER) AS n, CAST(count(DISTINCT site_id) AS INTEGER) AS n_sites,
+  avg(CAST(is_nondetect AS DOUBLE)) AS nd_frac
+FROM results WHERE sample_date IS NOT NULL
+GROUP BY ALL"""
+
+MONTHLY_POINT_ESTIMATES_SQL = RESULT_CTES + f"""SELECT chemical, water_type, {_MONTH} AS month_start,
+  CAST(count(value_std) AS INTEGER) AS n, CAST(count(DISTINCT site_id) AS INTEGER) AS n_sites,
+  avg(CAST(is_nondetect AS DOUBLE)) AS nd_frac,
+  avg(value_std) AS mean_value, CAST(median(value_std) AS DOUBLE) AS median_value
+FROM results WHERE sample_date IS NOT NULL
+GROUP BY ALL HAVING count(value_std) > 0"""
+
+SEASONAL_EFFECT_SQL = RESULT_CTES + f"""SELECT chemical, water_type,
+  CAST(count(*) FILTER (WHERE season = 'summer') AS INTEGER) AS n_a,
+  CAST(count(*) FILTER (WHERE season = 'winter') AS INTEGER) AS n_b,
+  avg(value_std) FILTER (WHERE season = 'summer') - avg(value_std) FILTER (WHERE season = 'winter') AS effect
+FROM (SELECT *, {sql_season("sample_date")} AS season FROM results
+      WHERE sample_date IS NOT NULL AND value_std IS NOT NULL)
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE season = 'summer') > 0 AND count(*) FILTER (WHERE season = 'winter') > 0"""
+
+SEASONAL_SAMPLE_COUNTS_SQL = RESULT_CTES + f"""SELECT chemical, water_type, season,
+  count(*) AS n_rows, count(value_std) AS n, count(DISTINCT site_id) FILTER (WHERE value_std IS NOT NULL) AS n_sites
+FROM (SELECT *, {sql_season("sample_date")} AS season FROM results WHERE sample_date IS NOT NULL)
+GROUP BY ALL"""
+
+SITE_MONTHLY_SUMMARY_SQL = RESULT_CTES + f"""SELECT site_id, chemical, {_MONTH} AS month_start,
+  CAST(count(value_std) AS INTEGER) AS n, avg(CAST(is_nondetect AS DOUBLE)) AS nd_frac,
+  avg(value_std) AS mean_value, CAST(median(value_std) AS DOUBLE) AS median_value
+FROM results WHERE sample_date IS NOT NULL
+GROUP BY ALL HAVING count(value_std) > 0"""

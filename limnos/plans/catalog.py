@@ -21,8 +21,21 @@ STAGED_LINES = "staged_lines"
 EXPORT_LINES = "export_lines"
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it came out with fewer partitions.
+
+    A small file with a single row group is read by one task, which would
+    then parse every row alone. Large inputs already scan as many splits and
+    are left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_scan(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def raw_results(spark: SparkSession, tables_dir: str) -> DataFrame:

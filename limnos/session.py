@@ -66,6 +66,13 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` in the session's checkpoint folder (cuts lineage)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet in the session's checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the inputs) and, unlike ``Dataset.checkpoint``, computes the
+    plan only once. Each call writes a new folder of its own.
+    """
+    spark = df.sparkSession
+    path = _join(checkpoint_root(spark), "limnos-frames", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
