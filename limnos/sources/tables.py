@@ -70,3 +70,14 @@ def read_parquet_table(spark: SparkSession, table_path: str) -> DataFrame:
     if current is None:
         raise FileNotFoundError(f"no committed version under {table_path}")
     return spark.read.parquet(current)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the ``_SUCCESS`` marker that makes a version folder current."""
+    fs, p = _fs(spark, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, SUCCESS_MARKER)
+    fs.create(marker, False).close()
+
+
+def new_version_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/{new_version_name()}"

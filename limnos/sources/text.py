@@ -16,24 +16,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limnos.functions.parsing import zero_fill
 from limnos.sources.raw import rename_portal_headers
 
 
-def python_float_text(c: Column) -> Column:
-    """Text of a double as Python's ``repr`` writes it; null stays null.
+_PART_NAMES = ("s", "e", "neg", "body", "d")
 
-    Spark's cast gives Java's form (``1.0E-5``, ``1.234E7``). Python writes
-    positional notation for exponents from -4 to 15 and ``1e-05`` style
-    otherwise, so the mantissa digits are re-placed accordingly.
-    """
+
+def _float_parts(c: Column) -> list[Column]:
+    """Pieces of Java's text of a double that the Python form is rebuilt from."""
     s = c.cast("string")
-    has_exp = s.contains("E")
     mant = F.substring_index(s, "E", 1)
-    exp = F.substring_index(s, "E", -1).cast("int")
-    neg = mant.startswith("-")
     body = F.regexp_replace(mant, "^-", "")
     digits = F.regexp_replace(F.regexp_replace(body, r"\.", ""), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    return [
+        s,
+        F.when(s.contains("E"), F.substring_index(s, "E", -1).cast("int")),
+        mant.startswith("-"),
+        body,
+        F.when(digits == "", F.lit("0")).otherwise(digits),
+    ]
+
+
+def _float_from_parts(s: Column, exp: Column, neg: Column, body: Column, digits: Column) -> Column:
     sign = F.when(neg, F.lit("-")).otherwise(F.lit(""))
     # Positional, negative exponent: 0.000ddd
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
@@ -43,38 +48,48 @@ def python_float_text(c: Column) -> Column:
     frac = F.substring(padded, int_len + 1, 400)
     large = F.concat(F.substring(padded, 1, int_len), F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
     # Scientific: mantissa without a trailing ".0", exponent signed and 2+ digits.
-    sci_mant = F.regexp_replace(body, r"\.0$", "")
-    sci_exp = F.concat(
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0")
-    )
-    sci = F.concat(sci_mant, F.lit("e"), sci_exp)
+    sci_exp = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), zero_fill(F.abs(exp).cast("string"), 2))
+    sci = F.concat(F.regexp_replace(body, r"\.0$", ""), F.lit("e"), sci_exp)
     converted = F.concat(
-        sign,
-        F.when((exp >= -4) & (exp < 0), small).when((exp >= 0) & (exp < 16), large).otherwise(sci),
+        sign, F.when((exp >= -4) & (exp < 0), small).when((exp >= 0) & (exp < 16), large).otherwise(sci)
     )
     special = (
         F.when(s == "NaN", F.lit("nan")).when(s == "Infinity", F.lit("inf")).when(s == "-Infinity", F.lit("-inf"))
     )
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(special, F.when(has_exp, converted).otherwise(s))
-    )
+    return F.coalesce(special, F.when(exp.isNotNull(), converted).otherwise(s))
+
+
+def python_float_text(c: Column) -> Column:
+    """Text of a double as Python's ``repr`` writes it; null stays null.
+
+    Spark's cast gives Java's form (``1.0E-5``, ``1.234E7``). Python writes
+    positional notation for exponents from -4 to 15 and ``1e-05`` style
+    otherwise, so the mantissa digits are re-placed accordingly.
+    :func:`export_text_columns` does the same for whole frames, computing the
+    shared pieces once per column.
+    """
+    return _float_from_parts(*_float_parts(c))
 
 
 def export_text_columns(df: DataFrame) -> DataFrame:
     """Every column as export text (booleans ``True``/``False``, Python-style doubles)."""
-    cols = []
-    for f in df.schema.fields:
+    first, second = [], []
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            names = [f"_f{i}_{k}" for k in _PART_NAMES]
+            first += [part.alias(n) for part, n in zip(_float_parts(c.cast("double")), names)]
+            second.append(_float_from_parts(*[F.col(n) for n in names]).alias(f.name))
+            continue
         if isinstance(f.dataType, T.BooleanType):
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
-        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = python_float_text(c.cast("double"))
         elif isinstance(f.dataType, T.DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         else:
             c = c.cast("string")
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+        first.append(c.alias(f"_c{i}"))
+        second.append(F.col(f"_c{i}").alias(f.name))
+    return df.select(*first).select(*second)
 
 
 WRITE_OPTIONS = {
