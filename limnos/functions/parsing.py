@@ -176,13 +176,18 @@ def water_type(*texts: Column | str, keywords=WATER_TYPE_KEYWORDS, default: str
     joined = F.lower(F.concat_ws(" ", *[F.coalesce(_col(t), F.lit("")) for t in texts]))
     expr = None
     for label, words in keywords:
-        cond = F.lit(False)
-        for w in words:
-            cond = cond | joined.contains(w)
+        # One alternation per label keeps the joined text to one use per label:
+        # the generated code stays small enough for the JIT when filters are
+        # pushed down and the expression is inlined.
+        cond = joined.rlike("|".join(_regex_literal(w) for w in words))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default))
 
 
+def _regex_literal(word: str) -> str:
+    return "".join(ch if ch.isalnum() else "\\" + ch for ch in word)
+
+
 def sql_text_list(values) -> str:
     """A SQL list of string literals, for reference SQL over the same rules."""
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
