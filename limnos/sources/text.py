@@ -20,25 +20,39 @@ from limnos.functions.parsing import zero_fill
 from limnos.sources.raw import rename_portal_headers
 
 
-_PART_NAMES = ("s", "e", "neg", "body", "d")
+_PART_NAMES = ("s", "e", "neg", "d")
 
 
 def _float_parts(c: Column) -> list[Column]:
-    """Pieces of Java's text of a double that the Python form is rebuilt from."""
+    """Shortest round-trip digits and decimal exponent of a double.
+
+    The JVM's own text of a double may carry extra digits
+    (``1.93504058584749184E17`` for ``1.935040585847492e+17``). The value is
+    therefore written with 15, 16 and 17 significant digits, and the first
+    that parses back to the same double is kept, without trailing zeros;
+    17 digits always parse back. Subnormal doubles keep 15 or more digits.
+    """
     s = c.cast("string")
-    mant = F.substring_index(s, "E", 1)
-    body = F.regexp_replace(mant, "^-", "")
-    digits = F.regexp_replace(F.regexp_replace(body, r"\.", ""), "0+$", "")
+    chosen = None
+    for places in (14, 15, 16):
+        text = F.format_string(f"%.{places}e", c)
+        chosen = F.when(text.cast("double") == c, text) if chosen is None else chosen.when(
+            text.cast("double") == c, text
+        )
+    chosen = F.when(c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), chosen)
+    mant = F.regexp_replace(F.substring_index(chosen, "e", 1), "^-", "")
+    digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), "0+$", "")
+    exp = F.substring_index(chosen, "e", -1).cast("int")
+    zero = digits == ""
     return [
         s,
-        F.when(s.contains("E"), F.substring_index(s, "E", -1).cast("int")),
-        mant.startswith("-"),
-        body,
-        F.when(digits == "", F.lit("0")).otherwise(digits),
+        F.when(zero, F.lit(0)).otherwise(exp),
+        s.startswith("-"),
+        F.when(zero, F.lit("0")).otherwise(digits),
     ]
 
 
-def _float_from_parts(s: Column, exp: Column, neg: Column, body: Column, digits: Column) -> Column:
+def _float_from_parts(s: Column, exp: Column, neg: Column, digits: Column) -> Column:
     sign = F.when(neg, F.lit("-")).otherwise(F.lit(""))
     # Positional, negative exponent: 0.000ddd
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
@@ -47,9 +61,13 @@ def _float_from_parts(s: Column, exp: Column, neg: Column, body: Column, digits:
     padded = F.rpad(digits, F.greatest(F.length(digits), int_len), "0")
     frac = F.substring(padded, int_len + 1, 400)
     large = F.concat(F.substring(padded, 1, int_len), F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
-    # Scientific: mantissa without a trailing ".0", exponent signed and 2+ digits.
+    # Scientific: mantissa d.ddd (a single digit has no point), exponent signed and 2+ digits.
     sci_exp = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), zero_fill(F.abs(exp).cast("string"), 2))
-    sci = F.concat(F.regexp_replace(body, r"\.0$", ""), F.lit("e"), sci_exp)
+    mantissa = F.concat(
+        F.substring(digits, 1, 1),
+        F.when(F.length(digits) > 1, F.concat(F.lit("."), F.substring(digits, 2, 400))).otherwise(F.lit("")),
+    )
+    sci = F.concat(mantissa, F.lit("e"), sci_exp)
     converted = F.concat(
         sign, F.when((exp >= -4) & (exp < 0), small).when((exp >= 0) & (exp < 16), large).otherwise(sci)
     )
