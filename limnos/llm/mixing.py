@@ -21,6 +21,8 @@ SHARD_BLOCKS = 1024
 WEIGHTS = (5, 2, 1)
 #: Words of the mix for each word of the corpus.
 MIX_SHARE = 1.5
+#: Slots that one task draws.
+TASK_SLOTS = 100_000
 #: A document is repeated so often at most.
 MOST_REPEATS = 2
 #: Documents of a source are ordered in so many buckets, so that no task holds them all.
@@ -73,7 +75,8 @@ def place_documents(documents: DataFrame, carry: list[str]) -> tuple[DataFrame,
     ``source_size`` and ``target``.
     """
     source = F.col("source").cast("string")
-    sized = checkpointed(
+    # Not written, as it may carry the texts; the sizes are counted again for the rows' places.
+    sized = (
         documents.select(
             F.struct(*carry).alias("carried"),
             source.alias("source"),
@@ -120,7 +123,8 @@ def draw_slots(buckets: DataFrame) -> DataFrame:
         buckets.groupBy("stream").agg(F.first("slots").alias("slots"), F.first("blocks").alias("blocks")).where("slots > 0")
         .select("*", F.explode(F.sequence(F.lit(0), F.least(F.lit(BUCKETS), F.ceil(F.col("slots") / 256).cast("int")) - 1)).alias("part"))
         .withColumn("parts", F.least(F.lit(BUCKETS), F.ceil(F.col("slots") / 256).cast("int")))
-        .repartition("stream", "part")
+        # A fixed number, as these few rows become all slots.
+        .repartition(max(1, -(-int(total) // TASK_SLOTS)), "stream", "part")
         .withColumns({"low": F.floor(F.col("slots") * F.col("part") / F.col("parts")), "high": F.floor(F.col("slots") * (F.col("part") + 1) / F.col("parts"))})
         .select("*", F.explode(F.sequence("low", F.col("high") - 1, F.lit(BUCKETS).cast("long"))).alias("from"))
         .select("stream", "blocks", F.explode(F.sequence("from", F.least("high", F.col("from") + BUCKETS) - 1)).alias("slot"))
@@ -159,7 +163,7 @@ def mixed_words(documents: DataFrame) -> DataFrame:
     taken = F.coalesce(F.sum((F.col("to_word") - F.col("from_word")) * F.col("times")), F.lit(0))
     return (
         _pieces(placed)
-        .join(times, ["stream", "block"], "left")
+        .join(times.hint("merge"), ["stream", "block"], "left")
         .groupBy("stream", "bucket", "row", F.col("carried.doc_id").alias("doc_id"), "size", "source_size", "target")
         .agg(taken.alias("taken"))
         .select("doc_id", "size", "source_size", "target", "taken")
@@ -186,7 +190,7 @@ def mixed_blocks(documents: DataFrame) -> DataFrame:
         .select("stream", "piece.block", F.struct("start", F.col("carried.doc_id").alias("doc_id"), "piece.text").alias("piece"), "carried.source")
     )
     blocks = pieces.groupBy("stream", "block").agg(F.sort_array(F.collect_list("piece")).alias("pieces"), F.first("source").alias("source"))
-    return blocks.join(draw_slots(buckets), ["stream", "block"]).select(
+    return blocks.join(draw_slots(buckets).hint("merge"), ["stream", "block"]).select(
         "shard", "source", "block", F.col("pieces.doc_id").alias("doc_ids"), F.array_join("pieces.text", "\n").alias("text")
     )
 
