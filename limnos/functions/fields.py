@@ -13,8 +13,6 @@ that unquotes, both JVM-side expressions.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +21,8 @@ TAB = "\t"
 # The two characters backslash and t, as users type a tab delimiter.
 TYPED_TAB = "\\t"
 
-_QUOTED_FIELD = r'^"((?:[^"]|"")*)"(.*)$'
+# Possessive, as Java would recurse once for each character of a greedy group.
+_QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
 
 
 def delimiter_char(typed: Column | str) -> Column:
@@ -32,10 +31,11 @@ def delimiter_char(typed: Column | str) -> Column:
     return F.when(typed == F.lit(TYPED_TAB), F.lit(TAB)).otherwise(typed)
 
 
-def _field_pattern(delim: str) -> str:
-    d = re.escape(delim)
-    cls = f"[^{d}]" if len(delim) == 1 else f"(?:(?!{d}).)"
-    return f'((?:"(?:[^"]|"")*"{cls}*|{cls}*)){d}'
+def _field_pattern(delim: Column) -> Column:
+    """Pattern of one field and the delimiter after it, for a delimiter of any length."""
+    quoted = F.concat(F.lit("\\Q"), delim, F.lit("\\E"))
+    plain = F.concat(F.lit("(?:(?!"), quoted, F.lit(").)*+"))
+    return F.concat(F.lit('(?s)((?:"(?:[^"]++|"")*+"'), plain, F.lit("|"), plain, F.lit("))"), quoted)
 
 
 def _unquote(field: Column) -> Column:
@@ -48,26 +48,14 @@ def _unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
-def _split_literal(line: Column, delim: str) -> Column:
-    pattern = _field_pattern(delim)
-    raw = F.regexp_extract_all(F.concat(line, F.lit(delim)), F.lit(pattern), 1)
-    return F.transform(raw, _unquote)
-
-
-def split_fields(line: Column | str, delim: str | Column, known: tuple[str, ...] = (",", ";", TAB)) -> Column:
+def split_fields(line: Column | str, delim: str | Column) -> Column:
     """Array of fields of ``line``; an empty line gives one empty field.
 
-    ``delim`` is a literal delimiter or a column holding each row's delimiter;
-    for a column, the delimiters in ``known`` get a precompiled pattern each.
+    ``delim`` is a literal delimiter or a column holding each row's delimiter.
     """
     line = F.col(line) if isinstance(line, str) else line
-    if isinstance(delim, str):
-        return _split_literal(line, delim)
-    expr = None
-    for d in known:
-        e = _split_literal(line, d)
-        expr = F.when(delim == F.lit(d), e) if expr is None else expr.when(delim == F.lit(d), e)
-    return expr.otherwise(F.split(line, F.concat(F.lit("\\Q"), delim, F.lit("\\E")), -1))
+    delim = F.lit(delim) if isinstance(delim, str) else delim
+    return F.transform(F.regexp_extract_all(F.concat(line, delim), _field_pattern(delim), 1), _unquote)
 
 
 def sql_split_fields(line: str, delim_sql_char: str, delim_class: str) -> str:
