@@ -21,6 +21,8 @@ from limnos.session import checkpointed
 
 BITS_PER_KEY = 10
 PROBES = 7
+#: Smallest filter, in words of 64 bits.
+LEAST_WORDS = 16
 #: Lists with more keys are split into parts by hash, each with a cascade of its own.
 PART_KEYS = 10_000_000
 
@@ -78,8 +80,9 @@ def is_member(cascade: Cascade, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return member
 
 
-def _make_filter(keys: DataFrame, count: int) -> np.ndarray:
-    words = count * BITS_PER_KEY // 64 + 1
+def _make_filter(keys: DataFrame, count: int, level: int) -> np.ndarray:
+    # Another size on each level, so that keys that fall together on one part on the next.
+    words = max(count * BITS_PER_KEY // 64, LEAST_WORDS) + level
     place = F.explode(F.transform(F.sequence(F.lit(0), F.lit(PROBES - 1)), lambda i: (F.col("a") + i * F.col("b")) % (words * 64)))
     found = (
         keys.select(place.alias("place"))
@@ -111,7 +114,7 @@ def build_cascades(universe: DataFrame, listed: Column) -> Iterator[Cascade]:
         inside, outside = own.where("listed").select("a", "b"), own.where("NOT listed").select("a", "b")
         levels = []
         while count := inside.count():
-            levels.append(_make_filter(inside, count))
+            levels.append(_make_filter(inside, count, len(levels)))
             wrong = checkpointed(outside.mapInArrow(_survivors(context.broadcast(levels[-1])), "a long, b long"))
             inside, outside = wrong, inside
         yield Cascade(part, parts, levels)

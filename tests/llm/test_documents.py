@@ -94,10 +94,11 @@ def test_quality_rules_count_and_reject(documents, empty, spark):
 
 
 def test_bands_reject_text_unlike_its_language(spark):
-    rows = [(i, prose(i, 100), "en") for i in range(80)] + [(99, "ÃÂ¤Ã¶ÃŸ " * 7 + "Ã¼Ã±Ã§ " + " ".join(f"Ã{i}Â¶" for i in range(90)), "en")]
+    # The last text was made up to look like one in a wrong encoding.
+    rows = [(i, prose(i, 100), "en") for i in range(300)] + [(999, " ".join(f"Ã{chr(0xA1 + i)}Â¶" for i in range(60)), "en")]
     judged = token_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), token_quality.default_vocabulary())
     verdicts = {r.carried.doc_id: r.kept for r in judged.collect()}
-    assert not verdicts[99] and sum(verdicts.values()) == 80
+    assert not verdicts[999] and sum(verdicts.values()) == 300
 
 
 def test_benchmark_items_are_found_with_edits(documents, empty, spark):

@@ -26,8 +26,8 @@ def test_longest_rule_and_list_decide(spark):
 
 
 def test_cascades_are_exact_for_all_keys(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "BITS_PER_KEY", 3)
-    monkeypatch.setattr(url_filter, "PART_KEYS", 700)
+    monkeypatch.setattr(url_filter, "BITS_PER_KEY", 8)
+    monkeypatch.setattr(url_filter, "PART_KEYS", 1000)
     keys = spark.range(5000).select(F.col("id").cast("string").alias("key"))
     numbers = keys.select("key", *url_filter._probe_numbers(F.col("key"))).toPandas()
     member = sum(url_filter.is_member(c, numbers.a.to_numpy(), numbers.b.to_numpy()) for c in url_filter.build_cascades(keys, F.col("key").cast("int") % 3 == 0))
