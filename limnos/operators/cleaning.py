@@ -93,9 +93,9 @@ def parse_results(read: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def tidy_results(raw: DataFrame) -> DataFrame:
+def tidy_results(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed result rows that have both a result id and a site id; repeats stay."""
-    parsed = parse_results(read_raw_results(raw))
+    parsed = parse_results(read_raw_results(raw, keep), keep)
     return parsed.filter(F.col("result_id").isNotNull() & F.col("site_id").isNotNull())
 
 
@@ -127,19 +127,19 @@ def standardize_units(df: DataFrame) -> DataFrame:
     return df.withColumn("value_std", std.cast("double")).withColumn("std_unit", unit)
 
 
-def standardize(tidy: DataFrame) -> DataFrame:
+def standardize(tidy: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Known water type, alternate basis removed, values standardized: the results table."""
     return (
         tidy.filter(F.col("water_type") != "unknown")
         .filter(~is_alternate_basis())
         .transform(standardize_units)
-        .select(*RESULT_COLUMNS)
+        .select(*RESULT_COLUMNS, *keep)
     )
 
 
-def build_results(raw: DataFrame) -> DataFrame:
-    """The standardized results table (16 columns) from raw result rows."""
-    return standardize(tidy_results(raw))
+def build_results(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The standardized results table (16 columns) from raw result rows, with the raw columns in ``keep``."""
+    return standardize(tidy_results(raw, keep), keep)
 
 
 def latest_result_versions(raw: DataFrame) -> DataFrame:
@@ -166,15 +166,7 @@ def merge_results_latest(raw: DataFrame) -> DataFrame:
     A result whose latest version fails a cleaning rule is absent even when an
     older version would pass. The output is keyed by ``result_id``.
     """
-    latest = latest_result_versions(raw)
-    parsed = parse_results(read_raw_results(latest, keep=("retrieved_at",)), keep=("retrieved_at",))
-    tidy = parsed.filter(F.col("result_id").isNotNull() & F.col("site_id").isNotNull())
-    return (
-        tidy.filter(F.col("water_type") != "unknown")
-        .filter(~is_alternate_basis())
-        .transform(standardize_units)
-        .select(*RESULT_COLUMNS, "retrieved_at")
-    )
+    return build_results(latest_result_versions(raw), keep=("retrieved_at",))
 
 
 def drop_reasons(raw: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 A *cell* is ``(chemical, water_type, month_start)``. Counts are computed from a
 per-(group, site) reduction, so distinct sites are counted without a
 ``count(DISTINCT)`` expansion and a hot site is combined map-side. Medians are
-exact (Spark's ``percentile``/``median``, not ``percentile_approx``), over
-samples rather than site means.
+exact and taken over samples rather than site means (``operators.medians``).
 """
 
 from __future__ import annotations
@@ -14,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from limnos.functions.joins import join_null_safe
 from limnos.functions.parsing import month_start, season_label, sql_season
 from limnos.operators import bootstrap as bs
 from limnos.operators.cleaning import RESULT_CTES
+from limnos.operators.medians import exact_medians
 from limnos.session import checkpointed
 
 CELL = ("chemical", "water_type", "month_start")
@@ -44,18 +45,47 @@ def dated(results: DataFrame) -> DataFrame:
     return results.filter(F.col("sample_date").isNotNull()).withColumn("month_start", month_start("sample_date"))
 
 
-def site_group_stats(df: DataFrame, keys: Sequence[str], value: str = "value_std", cluster: str = "site_id") -> DataFrame:
-    """One row per (group, site): rows, non-null values, non-detects and value sum."""
-    return df.groupBy(*keys, cluster).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(value).alias("_values"),
-        F.sum(F.col("is_nondetect").cast("int")).alias("_nd"),
+def value_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (group, site, value) with its rows ``_n`` and non-detects ``_nd``.
+
+    Counts, means and medians all follow from this table, so it is written once.
+    """
+    counts = df.groupBy(*keys, "site_id", "value_std").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("is_nondetect").cast("int")).alias("_nd")
     )
+    return checkpointed(counts)
+
+
+def group_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group with values: ``n``, ``n_sites``, ``nd_frac``, ``mean_value`` and exact ``median_value``.
 
+    ``n`` counts non-null values; ``n_sites`` and ``nd_frac`` take all rows of the group.
+    """
+    counts = value_counts(df, keys)
+    valued = F.when(F.col("value_std").isNotNull(), F.col("_n"))
+    per_site = counts.groupBy(*keys, "site_id").agg(
+        F.sum("_n").alias("_rows"),
+        F.coalesce(F.sum(valued), F.lit(0)).alias("_values"),
+        F.sum("_nd").alias("_nd"),
+        F.sum(F.col("value_std") * F.col("_n")).alias("_sum"),
+    )
+    totals = per_site.groupBy(*keys).agg(
+        F.sum("_values").alias("n"),
+        F.count(F.lit(1)).alias("n_sites"),
+        (F.sum("_nd") / F.sum("_rows")).cast("double").alias("nd_frac"),
+        F.sum("_sum").alias("_sum"),
+    )
+    means = totals.filter(F.col("n") > 0).withColumn("mean_value", F.col("_sum") / F.col("n")).drop("_sum")
+    return join_null_safe(means, exact_medians(counts, keys), keys)
 
-def group_counts(df: DataFrame, keys: Sequence[str], value: str = "value_std", cluster: str = "site_id") -> DataFrame:
+
+def group_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: ``n`` (non-null values), ``n_sites`` (all rows) and ``nd_frac`` (all rows)."""
-    per_site = site_group_stats(df, keys, value, cluster)
+    per_site = df.groupBy(*keys, "site_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("value_std").alias("_values"),
+        F.sum(F.col("is_nondetect").cast("int")).alias("_nd"),
+    )
     return per_site.groupBy(*keys).agg(
         F.sum("_values").alias("n"),
         F.count(F.lit(1)).alias("n_sites"),
@@ -71,15 +101,6 @@ def monthly_counts(results: DataFrame) -> DataFrame:
     )
 
 
-def point_estimates(df: DataFrame, keys: Sequence[str], value: str = "value_std") -> DataFrame:
-    """Per group: mean and exact median of the non-null values."""
-    return (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("mean_value"), F.median(value).alias("median_value"))
-    )
-
-
 def cell_values(results: DataFrame) -> DataFrame:
     """The columns the monthly statistics read, for dated rows, written once as a checkpoint.
 
@@ -90,12 +111,10 @@ def cell_values(results: DataFrame) -> DataFrame:
     return checkpointed(dated(results).select(*cols))
 
 
-def point_estimate_rows(d: DataFrame) -> DataFrame:
-    """Counts, mean and median per cell with ``n > 0`` from dated rows."""
-    counts = group_counts(d, CELL).filter(F.col("n") > 0)
-    return counts.join(point_estimates(d, CELL), list(CELL)).select(
-        *CELL, F.col("n").cast("int"), F.col("n_sites").cast("int"), F.col("nd_frac").cast("double"),
-        "mean_value", "median_value",
+def point_estimate_rows(d: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """Counts, mean and median per group with values, from dated rows."""
+    return group_summary(d, keys).select(
+        *keys, F.col("n").cast("int"), F.col("n_sites").cast("int"), "nd_frac", "mean_value", "median_value"
     )
 
 
@@ -150,12 +169,12 @@ def seasonal_effect(results: DataFrame) -> DataFrame:
     return seasonal_effect_rows(seasonal_values(results))
 
 
-def seasonal_effect_rows(s: DataFrame) -> DataFrame:
+def seasonal_effect_rows(s: DataFrame, keys: Sequence[str] = SEASONAL_GROUP) -> DataFrame:
     """Seasonal effect from dated, valued rows that carry their ``season``."""
     summer = F.col("season") == "summer"
     winter = F.col("season") == "winter"
     return (
-        s.groupBy(*SEASONAL_GROUP)
+        s.groupBy(*keys)
         .agg(
             F.count(F.when(summer, F.lit(1))).cast("int").alias("n_a"),
             F.count(F.when(winter, F.lit(1))).cast("int").alias("n_b"),
@@ -170,19 +189,19 @@ def seasonal_test(
     replicates: int = bs.DEFAULT_REPLICATES,
     seed: int = bs.DEFAULT_SEED,
     multiplicity: bool = False,
+    keys: Sequence[str] = SEASONAL_GROUP,
 ) -> DataFrame:
-    """Summer-versus-winter test: effect, bootstrap interval and two-sided p-value.
+    """Summer-versus-winter test per group: effect, bootstrap interval and two-sided p-value.
 
     ``multiplicity=False`` counts a site drawn twice once per replicate;
     ``True`` gives the ordinary cluster bootstrap.
     """
-    s = checkpointed(seasonal_values(results).select(*SEASONAL_GROUP, "site_id", "season", "value_std"))
-    effect = seasonal_effect_rows(s)
+    s = checkpointed(seasonal_values(results).select(*keys, "site_id", "season", "value_std"))
     test = bs.two_arm_difference_test(
-        s, SEASONAL_GROUP, "season", "summer", "winter", replicates=replicates, seed=seed, multiplicity=multiplicity
+        s, keys, "season", "summer", "winter", replicates=replicates, seed=seed, multiplicity=multiplicity
     )
-    return effect.join(test, list(SEASONAL_GROUP)).select(
-        *SEASONAL_GROUP, F.lit(TEST_NAME).alias("test_name"), "n_a", "n_b", "effect", "ci_low", "ci_high", "p_value"
+    return join_null_safe(seasonal_effect_rows(s, keys), test, keys).select(
+        *keys, F.lit(TEST_NAME).alias("test_name"), "n_a", "n_b", "effect", "ci_low", "ci_high", "p_value"
     )
 
 
@@ -214,16 +233,6 @@ def site_monthly_summary(results: DataFrame) -> DataFrame:
     )
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where null equals null (grouping keys may be null)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
-
-
 def area_monthly_summary(enriched: DataFrame, area: str) -> DataFrame:
     """Per (chemical, water_type, area, month) with values: n, n_sites, mean and median.
 
@@ -231,10 +240,7 @@ def area_monthly_summary(enriched: DataFrame, area: str) -> DataFrame:
     ``huc8``); results of unknown sites form the null-area group.
     """
     keys = ("chemical", "water_type", area, "month_start")
-    d = dated(enriched)
-    counts = group_counts(d, keys)
-    est = point_estimates(d, keys)
-    return join_null_safe(counts.filter(F.col("n") > 0), est, keys).select(
+    return group_summary(dated(enriched), keys).select(
         *keys, F.col("n").cast("bigint"), F.col("n_sites").cast("bigint"), "mean_value", "median_value"
     )
 

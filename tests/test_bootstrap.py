@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 
 from limnos.operators import summaries
+from limnos.operators.bootstrap import cluster_mean_interval, draws_per_replicate
 from limnos.plans import stats
 from limnos.plans.build import results_frame
 from tests.conftest import tables
@@ -138,3 +139,26 @@ def test_mean_and_median_interval_jobs_agree_with_agg_month(spark):
         assert len(merged) == len(got) == len(want)
         for c in ("n", value, "ci_low", "ci_high"):
             assert np.allclose(merged[c].astype(float), merged[f"{c}_agg"].astype(float), equal_nan=True)
+
+
+def test_blocks_of_sites_share_one_multinomial_draw():
+    sizes = np.array([30, 1, 50, 19])
+    counts = np.array([draws_per_replicate((7, "x", 1), sizes, block, 4000) for block in range(4)])
+    assert (counts.sum(axis=0) == 100).all()
+    assert np.allclose(counts.mean(axis=1), sizes, atol=0.5)
+    assert np.allclose(counts.var(axis=1), sizes * (1 - sizes / 100), rtol=0.15)
+
+
+@pytest.mark.parametrize("sites_per_block", [1000, 7])
+def test_mean_interval_is_the_same_for_one_block_and_many(spark, sites_per_block):
+    rng = np.random.default_rng(5)
+    by_site = [rng.lognormal(size=1 + i % 4) for i in range(120)]
+    rows = [("a", f"s{i}", float(v)) for i, values in enumerate(by_site) for v in values]
+    rows += [("a", "without value", None), (None, "s1", 2.5)]
+    values = spark.createDataFrame(rows, "chemical string, site_id string, value_std double")
+    got = {r.chemical: r for r in cluster_mean_interval(values, ["chemical"], sites_per_block=sites_per_block).collect()}
+    reps = _cluster_reps(by_site, rng, "mean")
+    for bound, window in ((got["a"].ci_low, (0.01, 0.05)), (got["a"].ci_high, (0.95, 0.99))):
+        low, high = _window(reps, *window)
+        assert low <= bound <= high
+    assert got[None].ci_low == got[None].ci_high == 2.5
