@@ -56,8 +56,8 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_blank_row(fields: Column) -> Column:
-    """True when there are no fields or every field is empty or white space."""
-    return ~F.exists(fields, lambda x: x.rlike(r"\S"))
+    """True when there are no fields or every field is empty or white space, Unicode's included."""
+    return ~F.exists(fields, lambda x: x.rlike(r"(?U)[^\s\x1c-\x1f]"))
 
 
 def fold_overflow(fields: Column, width: Column, index: int = OVERFLOW_INDEX, joiner: str = OVERFLOW_JOINER) -> Column:
@@ -99,17 +99,22 @@ def repair_export_rejects(lines: DataFrame) -> DataFrame:
 
 
 def repair_exports(lines: DataFrame) -> DataFrame:
-    """Repaired rows of every file that can be repaired: ``file_path``, ``line_no``, ``layout``, ``fields``."""
+    """Repaired rows of every file that can be repaired, with their layout's ``header``."""
     rep = repaired_lines(lines)
     rejected = rep.filter(F.col("n_fields") != F.col("expected")).select("file_path").distinct()
-    return rep.join(rejected, "file_path", "left_anti").select("file_path", "line_no", "layout", "fields")
+    headers = F.create_map(
+        *[x for name, cols in EXPORT_HEADERS.items() for x in (F.lit(name), F.array(*[F.lit(c) for c in cols]))]
+    )
+    return rep.join(rejected, "file_path", "left_anti").select(
+        "file_path", "line_no", "layout", headers[F.col("layout")].alias("header"), "fields"
+    )
 
 
 def apply_headers(repaired: DataFrame, layout: str) -> DataFrame:
-    """The repaired rows of one layout as named text columns, in line order per file."""
+    """The repaired rows of one layout as named text columns."""
     cols = EXPORT_HEADERS[layout]
     return repaired.filter(F.col("layout") == layout).select(
-        "file_path", "line_no", *[F.col("fields")[i].alias(c) for i, c in enumerate(cols)]
+        *[F.col("fields")[i].alias(c) for i, c in enumerate(cols)]
     )
 
 

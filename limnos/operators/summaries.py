@@ -233,6 +233,30 @@ def site_monthly_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def annual_summary(results: DataFrame) -> DataFrame:
+    """Per (chemical, water_type, year) with values: counts, mean and median over the year's samples."""
+    d = results.filter(F.col("sample_date").isNotNull()).withColumn("year", F.year("sample_date"))
+    return point_estimate_rows(d, (*SEASONAL_GROUP, "year"))
+
+
+def site_exceedance_counts(results: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+    """Per (site, chemical): samples with a value, and those above the chemical's threshold.
+
+    ``thresholds`` are in the unit of ``value_std``; a value equal to the threshold does not exceed it.
+    Chemicals without a threshold have no rows.
+    """
+    limits = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])
+    valued = results.filter(F.col("value_std").isNotNull()).withColumn("threshold", limits[F.col("chemical")])
+    return (
+        valued.filter(F.col("threshold").isNotNull())
+        .groupBy("site_id", "chemical", "threshold")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("value_std") > F.col("threshold"), 1)).alias("n_exceeding"),
+        )
+    )
+
+
 def area_monthly_summary(enriched: DataFrame, area: str) -> DataFrame:
     """Per (chemical, water_type, area, month) with values: n, n_sites, mean and median.
 
@@ -301,3 +325,14 @@ SITE_MONTHLY_SUMMARY_SQL = RESULT_CTES + f"""SELECT site_id, chemical, {_MONTH}
   avg(value_std) AS mean_value, CAST(median(value_std) AS DOUBLE) AS median_value
 FROM results WHERE sample_date IS NOT NULL
 GROUP BY ALL HAVING count(value_std) > 0"""
+
+ANNUAL_SUMMARY_SQL = RESULT_CTES + """SELECT chemical, water_type, CAST(year(sample_date) AS INTEGER) AS year,
+  CAST(count(value_std) AS INTEGER) AS n, CAST(count(DISTINCT site_id) AS INTEGER) AS n_sites,
+  avg(CAST(is_nondetect AS INTEGER)) AS nd_frac, avg(value_std) AS mean_value,
+  CAST(median(value_std) AS DOUBLE) AS median_value
+FROM results WHERE sample_date IS NOT NULL GROUP BY ALL HAVING count(value_std) > 0"""
+
+SITE_EXCEEDANCE_COUNTS_SQL = RESULT_CTES + """SELECT site_id, chemical,
+  CAST(CASE chemical WHEN 'nitrate' THEN 10 ELSE 0.1 END AS DOUBLE) AS threshold, count(*) AS n,
+  count(*) FILTER (value_std > CASE chemical WHEN 'nitrate' THEN 10 ELSE 0.1 END) AS n_exceeding
+FROM results WHERE value_std IS NOT NULL GROUP BY ALL"""

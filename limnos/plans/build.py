@@ -58,7 +58,8 @@ def merge_results_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = latest_version_path(spark, state_path) if complete_versions(spark, state_path) else None
     combined = incoming if current is None else incoming.unionByName(spark.read.parquet(current))
     state = publish_parquet(cleaning.latest_result_versions(combined), state_path)
-    return cleaning.merge_results_latest(state)
+    merged = cleaning.merge_results_latest(state)
+    return publish_parquet(merged, dataset_path(spark, tables_dir, "tables", "results_latest"))
 
 
 def dropped_results_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ and a re-run simply publishes again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from limnos.operators.sites import SITE_COLUMNS
 from limnos.operators.summaries import AGG_MONTH_COLUMNS, TEST_COLUMNS
 from limnos.plans.build import results_frame, sites_frame
 from limnos.plans.catalog import dataset_path
-from limnos.sources.tables import mark_complete, new_version_path, publish_parquet
+from limnos.sources.tables import latest_version_path, mark_complete, new_version_path, publish_parquet, read_parquet_table
 from limnos.sources.text import read_delimited, write_delimited
 from limnos.session import checkpointed
 
@@ -158,3 +160,71 @@ def export_reporting_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_delimited(frames[name].select(*cols), f"{folder}/{name}", ",")
     mark_complete(spark, folder)
     return _written_counts(spark, folder, ",", EXPORT_COLUMNS, "export", "n_rows")
+
+
+# Types of the output columns that are not text.
+COLUMN_TYPES = {
+    "double": ("lat", "lon", "value_raw", "rl_raw", "value_for_stats", "value_std", "nd_frac", "mean_value",
+               "median_value", "ci_low", "ci_high", "effect", "p_value"),
+    "int": ("n", "n_sites", "n_a", "n_b"),
+    "date": ("sample_date", "month_start"),
+    "boolean": ("is_nondetect",),
+}
+TYPE_OF = {column: kind for kind, columns in COLUMN_TYPES.items() for column in columns}
+
+
+def current_version(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """Folder of the last completely written ``outputs``, ``exports`` or ``refresh`` of an input folder."""
+    folder = latest_version_path(spark, dataset_path(spark, tables_dir, kind))
+    if folder is None:
+        raise FileNotFoundError(f"no complete version of {kind} for {tables_dir}")
+    return folder
+
+
+def _read_typed(spark: SparkSession, folder: str, sep: str, tables: dict) -> dict[str, DataFrame]:
+    return {
+        name: read_delimited(spark, f"{folder}/{name}", sep, list(columns)).select(
+            *[F.col(c).cast(TYPE_OF.get(c, "string")).alias(c) for c in columns]
+        )
+        for name, columns in tables.items()
+    }
+
+
+def current_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four output tables as last published, typed."""
+    return _read_typed(spark, current_version(spark, tables_dir, "outputs"), TAB, OUTPUT_COLUMNS)
+
+
+def current_exports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The reporting exports as last published, typed."""
+    return _read_typed(spark, current_version(spark, tables_dir, "exports"), ",", EXPORT_COLUMNS)
+
+
+def current_typed_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The key-checked tables of the last complete refresh."""
+    folder = current_version(spark, tables_dir, "refresh")
+    return {name: read_parquet_table(spark, f"{folder}/tables/{name}") for name in loading.LAYOUTS}
+
+
+def describe_columns(name: str, table: DataFrame) -> DataFrame:
+    """One row per column of ``table``: position, type, rows and nulls, counted in one pass."""
+    described = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.when(F.col(field.name).isNull(), 1)).alias("n_null"),
+        )
+        for position, field in enumerate(table.schema.fields, 1)
+    ]
+    return table.agg(F.array(*described).alias("_columns")).select(
+        F.lit(name).alias("tbl"), F.inline("_columns")
+    )
+
+
+def published_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and publish the output tables, then read the current version back and describe its columns."""
+    write_output_tables(spark, tables_dir)
+    profiles = [describe_columns(name, table) for name, table in current_outputs(spark, tables_dir).items()]
+    return reduce(DataFrame.unionByName, profiles)

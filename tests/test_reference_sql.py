@@ -27,6 +27,8 @@ CASES = {
     "seasonal_effect": (stats.seasonal_effect, summaries.SEASONAL_EFFECT_SQL),
     "site_monthly_summary": (stats.site_monthly_summary, summaries.SITE_MONTHLY_SUMMARY_SQL),
     "seasonal_sample_counts": (stats.seasonal_sample_counts, summaries.SEASONAL_SAMPLE_COUNTS_SQL),
+    "annual_summary": (stats.annual_summary, summaries.ANNUAL_SUMMARY_SQL),
+    "site_exceedance_counts": (stats.site_exceedance_counts, summaries.SITE_EXCEEDANCE_COUNTS_SQL),
     "qa_orphan_sites": (quality_jobs.qa_orphan_sites, quality.QA_ORPHAN_SITES_SQL),
     "qa_duplicate_result_ids": (quality_jobs.qa_duplicate_result_ids, quality.QA_DUPLICATE_RESULT_IDS_SQL),
     "qa_date_coverage": (quality_jobs.qa_date_coverage, quality.QA_DATE_COVERAGE_SQL),
