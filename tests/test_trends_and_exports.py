@@ -14,6 +14,7 @@ from limnos.operators.medians import exact_medians
 from limnos.plans import exports, outputs, stats
 from limnos.plans.build import results_frame
 from limnos.plans.catalog import dataset_path
+from limnos.plans.reporting import enriched_frame
 from limnos.sources.tables import new_version_path
 from limnos.sources.text import read_delimited
 from tests.conftest import tables
@@ -91,3 +92,17 @@ def test_profile_reads_the_last_complete_version(spark):
     unfinished = new_version_path(dataset_path(spark, tables("sf0.001"), "outputs"))
     results.limit(0).write.parquet(f"{unfinished}/results")
     assert outputs.current_version(spark, tables("sf0.001"), "outputs") != unfinished
+
+
+def test_county_effects_equal_those_of_the_enriched_rows(spark):
+    tested = stats.seasonal_test_by_county(spark, tables("odd")).toPandas()
+    d = enriched_frame(spark, tables("odd")).filter("value_std IS NOT NULL AND sample_date IS NOT NULL").toPandas()
+    month = d.sample_date.map(lambda day: day.month)
+    keys = ["chemical", "water_type", "county_fips5"]
+    summer, winter = (d[month.isin(m)].groupby(keys, dropna=False).value_std for m in ((6, 7, 8), (12, 1, 2)))
+    want = (summer.mean() - winter.mean()).dropna().rename("want").reset_index()
+    merged = tested.merge(want, on=keys)
+    assert len(merged) == len(tested) == len(want)
+    assert tested.county_fips5.isna().any()
+    assert np.allclose(merged.effect, merged.want)
+    assert (merged.ci_low <= merged.ci_high).all() and merged.p_value.between(0, 2).all()
