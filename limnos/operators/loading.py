@@ -10,6 +10,7 @@ constraint on a bulk insert. Runs are independent of each other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,7 @@ from limnos.functions.parsing import (
     to_int,
     to_number,
 )
+from limnos.session import checkpointed
 
 
 class DuplicateKeyError(ValueError):
@@ -186,9 +188,8 @@ def key_text(layout: StagedLayout) -> Column:
     return F.concat_ws("|", *parts)
 
 
-def duplicate_keys(split: DataFrame, layout: StagedLayout) -> DataFrame:
-    """Per run: keys of ``layout`` that occur in two or more loadable rows."""
-    rows = candidate_rows(split, layout)
+def duplicate_keys(rows: DataFrame, layout: StagedLayout) -> DataFrame:
+    """Per run: keys of ``layout`` that occur in two or more of the loadable ``rows``."""
     return (
         rows.groupBy("run_id", *layout.key)
         .agg(F.count(F.lit(1)).alias("n"))
@@ -197,67 +198,72 @@ def duplicate_keys(split: DataFrame, layout: StagedLayout) -> DataFrame:
     )
 
 
-def load_table(split: DataFrame, layout: StagedLayout) -> DataFrame:
-    """The typed table of every run whose keys are unique; a repeated key rejects the run's table."""
-    rows = candidate_rows(split, layout)
-    rejected_runs = duplicate_keys(split, layout).select("run_id").distinct()
-    loaded = rows.join(rejected_runs, "run_id", "left_anti")
-    return loaded.select("run_id", *TYPED_ORDER[layout.name])
+def load_rows(rows: DataFrame, layout: StagedLayout) -> DataFrame:
+    """The typed table of every run whose keys are unique; a repeated key rejects the run's table.
+
+    The rejected runs are written first: Spark then knows how few they are, and
+    doesn't shuffle the rows by run to leave them out.
+    """
+    rejected_runs = checkpointed(duplicate_keys(rows, layout).select("run_id").distinct())
+    return rows.join(rejected_runs, "run_id", "left_anti").select("run_id", *TYPED_ORDER[layout.name])
 
 
-def load_sites(split: DataFrame) -> DataFrame:
-    return load_table(split, SITES)
+def load_table(split: DataFrame, layout: StagedLayout) -> DataFrame:
+    """:func:`load_rows` over split lines, which are parsed once."""
+    return load_rows(checkpointed(candidate_rows(split, layout)), layout)
 
 
-def load_results(split: DataFrame) -> DataFrame:
-    return load_table(split, RESULTS)
+def _by_table(value: Callable[[StagedLayout], Column]) -> Column:
+    """``value`` of the layout that a staged line belongs to; null for an unknown table."""
+    return F.coalesce(*[F.when(F.col("table_name") == layout.name, value(layout)) for layout in LAYOUTS.values()])
 
 
-def load_agg_month(split: DataFrame) -> DataFrame:
-    return load_table(split, AGG_MONTH)
+def _key_fields(layout: StagedLayout) -> Column:
+    """The key fields of a loadable line as an array of texts, dates written ``yyyy-MM-dd``."""
+    return F.array(
+        *[F.date_format(padded_date(layout.field(c)), "yyyy-MM-dd") if c == "month_start" else layout.field(c) for c in layout.key]
+    )
 
 
-def load_test_results(split: DataFrame) -> DataFrame:
-    return load_table(split, TEST_RESULTS)
+def _key_counts(split: DataFrame) -> DataFrame:
+    """Loadable rows per run, table and primary key, in one pass over all tables."""
+    return (
+        split.where(F.col("table_name").isin(*LAYOUTS) & _by_table(_drop_reason).isNull())
+        .groupBy("run_id", "table_name", _by_table(_key_fields).alias("key"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
 
 
 def all_duplicate_keys(split: DataFrame) -> DataFrame:
     """Repeated primary keys of every table of every run."""
-    parts = [duplicate_keys(split, layout) for layout in LAYOUTS.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _key_counts(split).where("n >= 2").select("run_id", "table_name", F.array_join("key", "|").alias("key_text"), "n")
 
 
 def rejected_rows(split: DataFrame) -> DataFrame:
     """Staged lines the typed load drops, with the first reason (width, blank_key, bad_month)."""
-    parts = []
-    for layout in LAYOUTS.values():
-        reason = _drop_reason(layout)
-        parts.append(
-            split.filter(F.col("table_name") == layout.name)
-            .filter(reason.isNotNull())
-            .select("run_id", "table_name", "line_no", reason.alias("reason"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def load_row_counts(staged: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
-    """Rows per run and typed table after the load; 0 for a rejected or absent table."""
-    names = list(LAYOUTS)
-    runs = staged.select("run_id").distinct()
-    grid = runs.select("run_id", F.explode(F.array(*[F.lit(n) for n in names])).alias("tbl"))
-    counts = None
-    for name in names:
-        c = loaded[name].groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).withColumn("tbl", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-    return grid.join(counts, ["run_id", "tbl"], "left").select(
-        "run_id", "tbl", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    return split.select("run_id", "table_name", "line_no", _by_table(_drop_reason).alias("reason")).where("reason IS NOT NULL")
+
+
+def load_row_counts(staged: DataFrame) -> DataFrame:
+    """Rows per run and typed table after the load; 0 for a rejected or absent table.
+
+    Header lines are counted apart, so that a run without any other line is listed too.
+    """
+    loadable = (F.col("line_no") >= 2) & _by_table(_drop_reason).isNull()
+    per_key = (
+        staged.select("run_id", "table_name", "line_no", split_fields("line", TAB).alias("fields"))
+        .select("run_id", "table_name", F.when(loadable, _by_table(_key_fields)).alias("key"))
+        .groupBy("run_id", "table_name", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_table = per_key.groupBy("run_id", "table_name").agg(
+        F.when(F.max(F.when(F.col("key").isNotNull(), F.col("n"))) == 1, F.count("key")).otherwise(0).alias("n")
     )
+    tables = [
+        F.struct(F.lit(name).alias("tbl"), F.coalesce(F.max(F.when(F.col("table_name") == name, F.col("n"))), F.lit(0)).alias("n"))
+        for name in LAYOUTS
+    ]
+    return per_table.groupBy("run_id").agg(F.array(*tables).alias("tables")).select("run_id", F.inline("tables"))
 
 
 def require_unique_key(df: DataFrame, key: tuple[str, ...], table: str, sample: int = 20) -> None:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from limnos.operators import cleaning, quality, sites
 from limnos.plans.catalog import dataset_path, raw_results, raw_sites
 from limnos.sources import raw as raw_src
 from limnos.sources.tables import complete_versions, latest_version_path, publish_parquet
+from limnos.sources.text import scan_portal_csv
 
 
 def read_raw_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,6 +24,18 @@ def read_raw_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_src.read_raw_sites(raw_sites(spark, tables_dir))
 
 
+def read_portal_results(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Raw result rows of headed portal CSV files, given as paths by analyte, whatever their column order."""
+    scans = [scan_portal_csv(spark, list(paths), analyte, raw_src.RESULT_REQUIRED) for analyte, paths in files.items()]
+    return reduce(DataFrame.unionByName, map(raw_src.read_raw_results, scans))
+
+
+def read_portal_sites(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Raw site rows of headed portal CSV files, given as paths by analyte, whatever their column order."""
+    scans = [scan_portal_csv(spark, list(paths), analyte, raw_src.SITE_REQUIRED) for analyte, paths in files.items()]
+    return raw_src.read_raw_sites(*scans)
+
+
 def tidy_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed, flagged and classified result rows that have both ids."""
     return cleaning.tidy_results(raw_results(spark, tables_dir))

@@ -108,9 +108,9 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed: dict[str, DataFrame] = {}
     rejected = []
     for name, layout in loading.LAYOUTS.items():
-        staged = _as_staged(spark, folder, name)
-        typed[name] = publish_parquet(loading.load_table(staged, layout).drop("run_id"), f"{refresh}/tables/{name}")
-        rejected.append(loading.duplicate_keys(staged, layout))
+        rows = checkpointed(loading.candidate_rows(_as_staged(spark, folder, name), layout))
+        typed[name] = publish_parquet(loading.load_rows(rows, layout).drop("run_id"), f"{refresh}/tables/{name}")
+        rejected.append(loading.duplicate_keys(rows, layout))
     keys = rejected[0]
     for r in rejected[1:]:
         keys = keys.unionByName(r)

@@ -42,10 +42,7 @@ def load_staged_test_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the four typed tables per staging run (0 when rejected or absent)."""
-    staged = staged_lines(spark, tables_dir)
-    split = loading.split_staged_lines(staged)
-    loaded = {name: loading.load_table(split, layout) for name, layout in loading.LAYOUTS.items()}
-    return loading.load_row_counts(staged, loaded)
+    return loading.load_row_counts(staged_lines(spark, tables_dir))
 
 
 def staged_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ PORTAL_HEADERS = {
 }
 
 
-def _require(columns: Iterable[str], required: Sequence[str], what: str) -> None:
+def require_columns(columns: Iterable[str], required: Sequence[str], what: str) -> None:
+    """Raise :class:`MissingColumnError` if ``columns`` lacks a required one."""
     present = set(columns)
     absent = [c for c in required if c not in present]
     if absent:
@@ -112,7 +113,7 @@ def read_raw_results(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     absent; an absent optional column reads as null. Raw columns named in
     ``keep`` are carried through unchanged at the end.
     """
-    _require(raw.columns, RESULT_REQUIRED + ("analyte",) + LINEAGE_COLUMNS, "result export")
+    require_columns(raw.columns, RESULT_REQUIRED + ("analyte",) + LINEAGE_COLUMNS, "result export")
     cols = [_text_or_null(raw, src).alias(dst) for dst, src in RESULT_COLUMNS if dst != "chemical"]
     cols.insert(3, F.col("analyte").cast("string").alias("chemical"))
     cols += [F.col("source_file").cast("string"), F.col("line_no").cast("bigint")]
@@ -131,7 +132,7 @@ def read_raw_sites(*sources: DataFrame) -> DataFrame:
     seen: set[str] = set()
     for s in sources:
         seen.update(s.columns)
-    _require(seen, SITE_REQUIRED + ("analyte",) + LINEAGE_COLUMNS, "site export")
+    require_columns(seen, SITE_REQUIRED + ("analyte",) + LINEAGE_COLUMNS, "site export")
     parts = []
     for s in sources:
         cols = [_text_or_null(s, src).alias(dst) for dst, src in SITE_COLUMNS]
@@ -145,8 +146,3 @@ def read_raw_sites(*sources: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def rename_portal_headers(df: DataFrame) -> DataFrame:
-    """Rename portal CSV headers (``ResultIdentifier`` ...) to raw column names."""
-    return df.select(*[F.col(f"`{c}`").alias(PORTAL_HEADERS.get(c, c)) for c in df.columns])

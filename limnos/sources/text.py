@@ -12,12 +12,19 @@ a file back with :func:`read_delimited` gives the same values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from limnos.functions.parsing import zero_fill
-from limnos.sources.raw import rename_portal_headers
+from limnos.sources.raw import PORTAL_HEADERS, require_columns
+
+#: First lines of portal files are read by so many threads.
+HEADER_READERS = 16
 
 
 _PART_NAMES = ("s", "e", "neg", "d")
@@ -147,30 +154,56 @@ def read_delimited(spark: SparkSession, path: str, sep: str, columns: list[str])
     )
 
 
-def scan_portal_csv(spark: SparkSession, paths: list[str], analyte: str, multi_line: bool = True) -> DataFrame:
-    """Read headed portal CSV exports as text, raw column names, plus ``analyte`` and ``source_file``.
+PORTAL_OPTIONS = {
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\u0000",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def _portal_columns(spark: SparkSession, path: str) -> list[str]:
+    """Raw column names in the first line of one file; only that line is read."""
+    first = spark.read.option("header", "true").options(**PORTAL_OPTIONS | {"multiLine": "false"}).csv(path)
+    return [PORTAL_HEADERS.get(c.strip("\ufeff"), c) for c in first.columns]
+
 
-    Every column is read as a string (no inference); the portal's
-    missing-value tokens are left for the readers to turn into nulls.
-    ``multi_line`` allows quoted line breaks; such files are not split, so
-    ``line_no`` (taken at the scan with ``monotonically_increasing_id``)
-    increases in line order within each file, which is what keep-first
-    ordering needs; it is not the physical line number.
+def scan_portal_csv(spark: SparkSession, paths: list[str], analyte: str, required: Sequence[str]) -> DataFrame:
+    """Rows of headed portal CSV exports as text, with raw column names, ``analyte``, ``source_file`` and ``line_no``.
+
+    ``paths`` are files or folders of files. Columns are matched by name in each
+    file, so files may order them differently, and a column that some file lacks is
+    null in its rows. A file without one of the ``required`` columns, or without a
+    header line, raises :class:`MissingColumnError` before any row is read.
+
+    All files are read in one scan, by position; the places of each file's columns
+    are joined to its rows. Quoted line breaks are kept, so a file is read by one
+    task. ``line_no`` increases in line order within a file, but it isn't the
+    physical line number. Missing-value tokens are left as they are.
     """
-    df = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("multiLine", str(multi_line).lower())
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "\u0000")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(paths)
+    files = spark.read.text(paths).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no portal files in {', '.join(paths)}")
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(lambda file: _portal_columns(spark, unquote(file)), files))
+    for file, header in zip(files, headers):
+        require_columns(header, required, unquote(file))
+    names = sorted({name for header in headers for name in header} & set(PORTAL_HEADERS.values()))
+    places = spark.createDataFrame(
+        [(file, [header.index(n) if n in header else -1 for n in names]) for file, header in zip(files, headers)],
+        "source_file string, places array<int>",
     )
-    df = rename_portal_headers(df)
-    return (
-        df.withColumn("analyte", F.lit(analyte))
-        .withColumn("source_file", F.input_file_name())
-        .withColumn("line_no", F.monotonically_increasing_id())
+    fields = [f"field_{i}" for i in range(max(map(len, headers)))]
+    rows = (
+        spark.read.schema(", ".join(f"{f} string" for f in fields))
+        .option("header", "true")
+        .options(**PORTAL_OPTIONS)
+        .csv(paths)
+        .select(F.array(*fields).alias("fields"), F.input_file_name().alias("source_file"), F.monotonically_increasing_id().alias("line_no"))
     )
+    values = [F.when(F.col("places")[i] >= 0, F.get("fields", F.col("places")[i])).alias(n) for i, n in enumerate(names)]
+    unlisted = F.raise_error(F.concat(F.lit("portal file added while reading: "), "source_file")).cast("array<int>")
+    placed = rows.join(places, "source_file", "left").withColumn("places", F.coalesce("places", unlisted))
+    return placed.select(*values, F.lit(analyte).alias("analyte"), "source_file", "line_no")
