@@ -1,6 +1,6 @@
 """Near-duplicate documents by min-max hashing, confirmed on whole shingle sets.
 
-A document's set holds its distinct runs of two words. Each pseudorandom
+A document's set holds its distinct shingles, runs of some words. Each pseudorandom
 permutation of the shingles gives two signature values, the smallest and the
 largest shingle, so a signature needs half as many hash evaluations as with
 minima alone. Bands of signature values retrieve candidates. Groups of
@@ -9,7 +9,7 @@ candidates are then compared on their full sets, so every link is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from limnos.llm.words import hash_words, mix, split_words
 from limnos.session import checkpointed
 
 SIMILARITY_PERCENT = 80
-SHINGLE_WORDS = 2
+#: Words in a run; shorter runs also link texts that share phrases rather than passages.
+SHINGLE_WORDS = 5
 BAND_ROWS = 6
 BANDS = 36
 BLOCK_SHINGLES = 1_000_000
@@ -31,7 +32,7 @@ _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, BANDS * BAND_ROWS /
 _ROW_FACTORS = np.random.default_rng(8).integers(0, 1 << 63, BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_set(word_hashes: np.ndarray, length: int = SHINGLE_WORDS) -> np.ndarray:
+def shingle_set(word_hashes: np.ndarray, length: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``length`` words; a shorter text is one run."""
     if not len(word_hashes):
         return word_hashes
@@ -59,33 +60,36 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return mix((rows * _ROW_FACTORS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
-def _document_sets(text: pa.Array) -> Iterator[np.ndarray]:
+def _document_sets(text: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     for words in split_words(text):
         hashes = hash_words(words)
         for i in range(len(words.bounds) - 1):
-            yield shingle_set(hashes[words.bounds[i] : words.bounds[i + 1]])
-
-
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        size, set_sum, set_xor, bands = [], [], [], []
-        for shingles in _document_sets(batch.column(1)):
-            size.append(len(shingles))
-            set_sum.append(np.add.reduce(mix(shingles)).view(np.int64) if len(shingles) else 0)
-            set_xor.append(np.bitwise_xor.reduce(shingles).view(np.int64) if len(shingles) else 0)
-            bands.append(band_keys(min_max_signature(shingles)).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
-        lengths = np.cumsum([0, *map(len, bands)], dtype=np.int32)
-        values = np.concatenate(bands) if bands else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array(size, pa.int64()),
-                pa.array(set_sum, pa.int64()),
-                pa.array(set_xor, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(lengths), pa.array(values)),
-            ],
-            names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands"],
-        )
+            yield shingle_set(hashes[words.bounds[i] : words.bounds[i + 1]], shingle_words)
+
+
+def _signer(shingle_words: int) -> Callable:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, set_sum, set_xor, bands = [], [], [], []
+            for shingles in _document_sets(batch.column(1), shingle_words):
+                size.append(len(shingles))
+                set_sum.append(np.add.reduce(mix(shingles)).view(np.int64) if len(shingles) else 0)
+                set_xor.append(np.bitwise_xor.reduce(shingles).view(np.int64) if len(shingles) else 0)
+                bands.append(band_keys(min_max_signature(shingles)).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
+            lengths = np.cumsum([0, *map(len, bands)], dtype=np.int32)
+            values = np.concatenate(bands) if bands else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array(size, pa.int64()),
+                    pa.array(set_sum, pa.int64()),
+                    pa.array(set_xor, pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(lengths), pa.array(values)),
+                ],
+                names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands"],
+            )
+
+    return sign
 
 
 def link_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.ndarray:
@@ -128,21 +132,24 @@ def link_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.n
     return label
 
 
-def _link_group(group: pa.Table) -> pa.Table:
-    nodes = group.column("node").to_numpy()
-    text = group.column("text").combine_chunks()
-    chunks = text.chunks if isinstance(text, pa.ChunkedArray) else [text]
-    labels = link_sets([s for chunk in chunks for s in _document_sets(chunk)])
-    return pa.table({"node": nodes, "root": nodes[labels]})
+def _linker(shingle_words: int) -> Callable:
+    def link(group: pa.Table) -> pa.Table:
+        nodes = group.column("node").to_numpy()
+        text = group.column("text").combine_chunks()
+        chunks = text.chunks if isinstance(text, pa.ChunkedArray) else [text]
+        labels = link_sets([s for chunk in chunks for s in _document_sets(chunk, shingle_words)])
+        return pa.table({"node": nodes, "root": nodes[labels]})
+
+    return link
 
 
-def near_duplicate_classes(documents: DataFrame) -> DataFrame:
+def near_duplicate_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Class of every row of ``documents`` (``doc_id`` integer, ``text``, other columns ignored).
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``, one row per
     input row. Texts are compared without the case of A-Z, in words separated by
-    ASCII white space. Documents whose sets share at least 80 % of their union are
-    linked, and ``component_id`` is the smallest doc_id that links lead to.
+    ASCII white space. Documents whose sets of runs of ``shingle_words`` words share at
+    least 80 % of their union are linked, and ``component_id`` is the smallest doc_id that links lead to.
 
     Null texts and texts without a word have an empty set and are a class of their
     own each. A row without a doc_id is never the kept one of a class with ids; in a
@@ -157,7 +164,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     signed = checkpointed(
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-            _signatures, "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>"
+            _signer(shingle_words), "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>"
         )
     )
     content = ["n_shingles", "set_sum", "set_xor"]
@@ -183,7 +190,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         .select("node", "text", "component", F.explode("pairs").alias("pair"))
         .select("node", "text", "component", "pair.i", "pair.j")
         .groupBy("component", "i", "j")
-        .applyInArrow(_link_group, "node long, root long")
+        .applyInArrow(_linker(shingle_words), "node long, root long")
     )
     linked = connected_components(links)
     classes = (
@@ -198,13 +205,13 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each_class(documents: DataFrame) -> DataFrame:
+def keep_one_of_each_class(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``documents`` with one row for each near-duplicate class; rows that repeat a doc_id count once."""
-    removed = near_duplicate_classes(documents).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    removed = near_duplicate_classes(documents, shingle_words).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     identified = documents.where("doc_id IS NOT NULL").join(removed, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return identified.select(documents.columns).unionByName(documents.where("doc_id IS NULL"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-duplicate class of every document of a corpus."""
-    return near_duplicate_classes(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"))
+    """Near-duplicate class of every document of a corpus, by runs of two words."""
+    return near_duplicate_classes(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"), shingle_words=2)

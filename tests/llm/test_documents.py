@@ -48,19 +48,20 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def word_set(text: str | None) -> set:
+def word_set(text: str | None, length: int) -> set:
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-    return set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} - {()}
+    return {tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))} - {()}
 
 
-def test_near_duplicate_classes_equal_brute_force(documents):
-    ids = {row[0]: word_set(row[1]) for row in ROWS if row[0] is not None}
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_duplicate_classes_equal_brute_force(documents, length):
+    ids = {row[0]: word_set(row[1], length) for row in ROWS if row[0] is not None}
     expected = {i: i for i in ids}
     for i in sorted(ids):
         for j in sorted(ids):
             if i < j and ids[i] and 100 * len(ids[i] & ids[j]) >= 80 * len(ids[i] | ids[j]):
                 expected[j] = min(expected[j], expected[i])
-    found = near_duplicates.near_duplicate_classes(documents).collect()
+    found = near_duplicates.near_duplicate_classes(documents, length).collect()
     assert len(found) == len(ROWS)
     assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == expected
     assert expected[101] == 3 and expected[102] == 4
@@ -75,6 +76,14 @@ def test_one_of_each_class_stays_with_all_columns(documents, empty):
     assert near_duplicates.keep_one_of_each_class(empty).count() == 0
 
 
+def test_texts_that_share_phrases_only_both_stay(spark):
+    words = TEXTS[8].split()
+    edited = " ".join("other" if i in (15, 30, 45) else word for i, word in enumerate(words))
+    rows = spark.createDataFrame([(1, TEXTS[8]), (2, edited)], "doc_id long, text string")
+    assert near_duplicates.keep_one_of_each_class(rows).count() == 2
+    assert near_duplicates.keep_one_of_each_class(rows, shingle_words=2).count() == 1
+
+
 def test_blocks_of_a_large_group_keep_all_links(documents, monkeypatch):
     whole = {tuple(r) for r in near_duplicates.near_duplicate_classes(documents).collect()}
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 40)
