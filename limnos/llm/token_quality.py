@@ -39,6 +39,8 @@ BAND_WIDTH = 3.0
 BAND_DOCUMENTS = 50
 
 MEASURES = ["chars_per_token", "fallback_share", "token_entropy"]
+#: Bands reach at least so far beyond the quartiles, so that a few foreign letters among like texts don't count.
+LEAST_REACH = {"chars_per_token": 0.1, "fallback_share": 0.05, "token_entropy": 0.05}
 RULE_COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
     "chars_per_token double, fallback_share double, token_entropy double"
@@ -139,7 +141,8 @@ def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str]
     Two rules hold for all texts: at least 20 words, and at most 30 % of the words in
     runs of eight words that the text repeats. Texts that pass are judged by bands:
     for each language and each doubling of length, every measure must lie within
-    three interquartile ranges of the quartiles of all such texts. Groups of under 50
+    three interquartile ranges of the quartiles of all such texts, or within LEAST_REACH
+    where that is more. Groups of under 50
     texts have no band and keep their texts. Languages with under 0.1 % of the rows,
     and rows without a language, share their bands. Null and empty texts count no
     words and fail. ``vocabulary_path`` names a rank file that the driver can read.
@@ -180,7 +183,7 @@ def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str]
     outside = F.lit(False)
     for measure in MEASURES:
         low, high = F.col(f"{measure}_band")[0], F.col(f"{measure}_band")[1]
-        reach = BAND_WIDTH * (high - low)
+        reach = F.greatest(BAND_WIDTH * (high - low), F.lit(LEAST_REACH[measure]))
         outside = outside | (F.col(measure) < low - reach) | (F.col(measure) > high + reach)
     # At most 1001 languages and 64 lengths.
     return judged.join(F.broadcast(bands), ["band_language", "band_length"], "left").select(

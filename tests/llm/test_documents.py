@@ -110,6 +110,13 @@ def test_bands_reject_text_unlike_its_language(spark):
     assert not verdicts[999] and sum(verdicts.values()) == 300
 
 
+def test_a_few_foreign_letters_are_no_reason_to_reject(spark):
+    rows = [(i, prose(i, 100), "en") for i in range(100)] + [(999, prose(999, 98) + " ა ბ", "en")]
+    judged = token_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), token_quality.default_vocabulary())
+    row = judged.where("carried.doc_id = 999").first()
+    assert row.fallback_share > 0 and row.kept
+
+
 def test_benchmark_items_are_found_with_edits(documents, empty, spark):
     benchmark = spark.createDataFrame([(1, ITEM), (2, None), (3, "short"), (4, prose(901, 30))], "item_id long, text string")
     found = decontamination.benchmark_leaks(documents, benchmark).collect()
