@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.llm.words import Words, hash_words, mix, split_words
@@ -35,12 +35,16 @@ LONGEST_RUN = 2000
 LEAST_LANGUAGE_SHARE = 0.001
 #: Bands reach so many interquartile ranges beyond the quartiles.
 BAND_WIDTH = 3.0
-#: A band needs so many documents.
+#: Quartiles are taken from so many documents at least.
 BAND_DOCUMENTS = 50
 
 MEASURES = ["chars_per_token", "fallback_share", "token_entropy"]
 #: Bands reach at least so far beyond the quartiles, so that a few foreign letters among like texts don't count.
 LEAST_REACH = {"chars_per_token": 0.1, "fallback_share": 0.05, "token_entropy": 0.05}
+#: Characters per token vary by chance in short texts; their band reaches at least this over the root of the tokens.
+CHANCE_REACH = 3.5
+#: Limits where too few texts are alike. Ordinary text keeps them in all scripts that the vocabulary covers.
+FIXED_BANDS = {"chars_per_token": (0.7, 8.0), "fallback_share": (0.0, 0.6), "token_entropy": (0.3, 1.0)}
 RULE_COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
     "chars_per_token double, fallback_share double, token_entropy double"
@@ -132,6 +136,19 @@ def _measurer(ranks_file) -> Callable:
     return measure
 
 
+def _band(measure: str, length: int, groups: list[Row]) -> list[float]:
+    """Limits of a measure for texts of a length, from the first of ``groups`` that is large enough, or else fixed ones."""
+    least = LEAST_REACH[measure]
+    if measure == "chars_per_token":
+        least = max(least, CHANCE_REACH / 2 ** (length / 2))
+    for group in groups:
+        if group.band_size >= BAND_DOCUMENTS:
+            low, high = group[measure]
+            reach = max(BAND_WIDTH * (high - low), least)
+            return [low - reach, high + reach]
+    return list(FIXED_BANDS[measure])
+
+
 def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str] | None = None) -> DataFrame:
     """Measure and judge every row of ``documents`` (columns ``text`` and ``lang``).
 
@@ -142,8 +159,9 @@ def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str]
     runs of eight words that the text repeats. Texts that pass are judged by bands:
     for each language and each doubling of length, every measure must lie within
     three interquartile ranges of the quartiles of all such texts, or within LEAST_REACH
-    where that is more. Groups of under 50
-    texts have no band and keep their texts. Languages with under 0.1 % of the rows,
+    where that is more. Groups of under 50 texts take the band of their whole language.
+    If that has under 50 texts too, FIXED_BANDS hold; texts of other languages are no
+    measure, as clean text in another script differs from them. Languages with under 0.1 % of the rows,
     and rows without a language, share their bands. Null and empty texts count no
     words and fail. ``vocabulary_path`` names a rank file that the driver can read.
     """
@@ -174,18 +192,21 @@ def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str]
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         }
     )
-    bands = (
+    found = (
         judged.where("NOT base_failed")
-        .groupBy("band_language", "band_length")
-        .agg(F.count("*").alias("band_size"), *[F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"{m}_band") for m in MEASURES])
-        .where(F.col("band_size") >= BAND_DOCUMENTS)
-    )
+        .rollup("band_language", "band_length")
+        .agg(F.count("*").alias("band_size"), *[F.percentile_approx(m, [0.25, 0.75], 10_000).alias(m) for m in MEASURES])
+        .collect()
+    )  # at most 1001 languages and 64 lengths
+    groups = {(row.band_language, row.band_length): row for row in found}
+    limits = []
+    for (name, length), group in groups.items():
+        if length is not None:
+            limits.append((name, length, *[_band(m, length, [group, groups[name, None]]) for m in MEASURES]))
+    bands = spark.createDataFrame(limits, "band_language string, band_length long, " + ", ".join(f"{m}_band array<double>" for m in MEASURES))
     outside = F.lit(False)
     for measure in MEASURES:
-        low, high = F.col(f"{measure}_band")[0], F.col(f"{measure}_band")[1]
-        reach = F.greatest(BAND_WIDTH * (high - low), F.lit(LEAST_REACH[measure]))
-        outside = outside | (F.col(measure) < low - reach) | (F.col(measure) > high + reach)
-    # At most 1001 languages and 64 lengths.
+        outside = outside | ~F.col(measure).between(F.col(f"{measure}_band")[0], F.col(f"{measure}_band")[1])
     return judged.join(F.broadcast(bands), ["band_language", "band_length"], "left").select(
         "carried",
         *[c.split()[0] for c in RULE_COLUMNS.split(", ")],

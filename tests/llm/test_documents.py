@@ -110,6 +110,17 @@ def test_bands_reject_text_unlike_its_language(spark):
     assert not verdicts[999] and sum(verdicts.values()) == 300
 
 
+def test_texts_of_rare_lengths_and_languages_are_judged(spark):
+    # Made up to look like text in a wrong encoding.
+    broken = " ".join(f"Ã{chr(0xA1 + i)}Â¶" for i in range(60))
+    greek = prose(700, 100).translate(str.maketrans("abdeilnorstu", "αβδειλνορστυ"))
+    few = [(i, prose(i, 100), "en") for i in range(10)] + [(900, broken, "en")]
+    many = [(i, prose(i, 100), "en") for i in range(60)] + [(900, " ".join([broken, prose(800, 900)]), "en"), (901, broken, "el"), (902, greek, "el")]
+    for rows, bad in ((few, {900}), (many, {900, 901})):
+        judged = token_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), token_quality.default_vocabulary())
+        assert {r.carried.doc_id for r in judged.where("NOT kept").collect()} == bad
+
+
 def test_a_few_foreign_letters_are_no_reason_to_reject(spark):
     rows = [(i, prose(i, 100), "en") for i in range(100)] + [(999, prose(999, 98) + " ა ბ", "en")]
     judged = token_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), token_quality.default_vocabulary())
