@@ -20,7 +20,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòó
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
 
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-HEX_KEY = r"(?<![\p{L}\p{N}])[0-9a-f]{32,128}+(?![\p{L}\p{N}])"
+HEX_KEY = r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}+(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d.-])[2-9]\d\d[.-]\d{3}[.-]\d{4}(?![\d-])"
 DATE = r"(?<![\d.-])(?:(?:18|19|20|21)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:18|19|20|21)\d\d|\d\d/\d\d/(?:18|19|20|21)\d\d)(?![\d-])"
@@ -147,12 +147,18 @@ def permute_date(date: Column, key: Column) -> Column:
     return F.coalesce(*map(permuted, formats))
 
 
+def permute_hex_key(value: Column, key: Column) -> Column:
+    """Another hexadecimal key, in capitals if ``value`` has no small letters; case doesn't change what a key stands for."""
+    mixed = permute_text(F.lower(value), key, "key", [HEX_DIGITS])
+    return F.when(value.rlike("^[0-9]*[A-F][0-9A-F]*$"), F.upper(mixed)).otherwise(mixed)
+
+
 def pseudonym(value: Column, key: Column) -> Column:
     """Pseudonym of a candidate; a value that isn't valid in its format stays as it is."""
     name = F.substring_index(value, "@", 1)
     return F.coalesce(
         F.when(value.contains("@"), F.concat(permute_text(name, key, "mail", [DIGITS, LETTERS, CAPITALS]), F.substr(value, F.length(name) + 1, F.length(value))))
-        .when(value.rlike(f"^(?:{HEX_KEY})$"), permute_text(value, key, "key", [HEX_DIGITS]))
+        .when(value.rlike(f"^(?:{HEX_KEY})$"), permute_hex_key(value, key))
         .when(value.rlike(f"^(?:{ADDRESS})$"), permute_address(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), permute_date(value, key))
         .when(value.rlike(f"^(?:{CARD})$"), permute_card(value, key))
@@ -166,7 +172,7 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
 
     Covered are payment cards with a right check digit, phone numbers, IPv4
     addresses, dates from 1800 to 2199, the names in mail addresses, and hexadecimal
-    keys of 32 to 128 digits. Numbers that fail their check, and all other text, stay
+    keys of 32 to 128 digits in either case. Numbers that fail their check, and all other text, stay
     as they are. Null texts stay null, and they and empty texts have no pseudonyms.
     """
     secret = F.lit(key)

@@ -161,6 +161,16 @@ def test_pseudonyms_keep_formats_and_links(spark, empty):
     assert pseudonyms.replace_personal_data(empty).columns == empty.columns
 
 
+def test_hexadecimal_keys_are_replaced_in_either_case(spark):
+    # Invented keys.
+    small = "0123456789abcdef" * 2
+    values = [small, small.upper(), small[:16] + small[16:].upper()]
+    rows = spark.createDataFrame([(i, f"key {value}.") for i, value in enumerate(values)], "doc_id long, text string")
+    found = [r.text[4:-1] for r in pseudonyms.pseudonymize(rows, "secret").orderBy("doc_id").collect()]
+    assert found[0] != small and re.fullmatch("[0-9a-f]{32}", found[0])
+    assert found[1] == found[0].upper() and found[2] == found[0]
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pseudonyms.permute_text(F.col("n"), F.lit("k"), "n", [pseudonyms.DIGITS])).distinct().count() == 1000
