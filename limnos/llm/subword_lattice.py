@@ -255,6 +255,13 @@ def _text_scorer(frequent) -> Callable:
     return score
 
 
+def word_score(own: Column, spelled: Column, total: int) -> Column:
+    """log10 of (``own`` + exp(``spelled``)) / ``total``, in log space; ``own`` counts if positive."""
+    counted = F.when(own > 0, F.ln(own))
+    both = F.greatest(counted, spelled) + F.log1p(F.exp(-F.abs(counted - spelled)))
+    return (F.coalesce(both, spelled) - float(np.log(total))) / float(np.log(10))
+
+
 def lattice_scores(documents: DataFrame, held_out: Column, vocabulary_path: str) -> DataFrame:
     """Score every text of ``documents`` (``doc_id``, ``text``, ``lang``) with a model of those not ``held_out``.
 
@@ -301,8 +308,7 @@ def lattice_scores(documents: DataFrame, held_out: Column, vocabulary_path: str)
 
     def score(i: int) -> Column:
         new = DISCOUNT * by_number[len(languages) + i] + 0.5
-        own = F.greatest(F.col(f"trained_{i}") - DISCOUNT, F.lit(0.0))
-        return F.log10((own + new * F.exp(f"spelled_{i}") + 1e-300) / (tokens[i] + 1)).cast("float")
+        return word_score(F.col(f"trained_{i}") - DISCOUNT, F.col(f"spelled_{i}") + float(np.log(new)), tokens[i] + 1).cast("float")
 
     figures = {"known": (trained > 0).cast("long"), "base": F.log10((trained + 0.5) / F.lit(floor)), **{f"score_{i}": score(i) for i in languages}}
     spelled = ", ".join(f"spelled_{i} double" for i in languages)

@@ -220,6 +220,15 @@ def test_lattice_sums_over_all_segmentations():
     assert found == pytest.approx([probability(b" " + w.encode()) for w in words])
 
 
+def test_long_unseen_words_cost_by_their_length(spark):
+    words = [prose(i, 2000).replace(" ", "")[:length] for i, length in ((1, 1000), (2, 4000))]
+    rows = [(i, text, "en") for i, text in enumerate(TEXTS)] + [(100 + i, word, "en") for i, word in enumerate(words)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = subword_lattice.lattice_scores(documents, F.col("doc_id") >= 100, token_quality.default_vocabulary())
+    short, long = (r.score for r in found.where("doc_id >= 100").orderBy("doc_id").collect())
+    assert short < -400 and long / short == pytest.approx(4, rel=0.1)
+
+
 def test_lattice_scores_of_odd_rows(documents, empty):
     held_out = F.col("doc_id") % 5 == 1
     found = subword_lattice.lattice_scores(documents, held_out, token_quality.default_vocabulary()).collect()
