@@ -1,22 +1,24 @@
 """Licence notices in texts, retrieved by MinHash over overlapping windows.
 
-A window is a sentence or line, or two that follow each other. Its signature has one
-minimum for each of BANDS permutations of its five-word shingles. A window is compared
-with a template if a minimum agrees. Windows that share half of all shingles with a
-template are missed with a probability of 0.5 ** BANDS, or 1 in 4,096; whole notices
-never are. The template's shingles are then counted exactly.
+Windows slide over a text's words, whatever its lines and sentences, and are half
+as long again as a template. A notice with up to a quarter more shingles than the
+template lies in a window whole. A window's signature has one minimum of its five-word
+shingles for each of BANDS permutations. A window is compared with the template if a
+minimum agrees, and the template's shingles in it are then counted exactly.
+
+A window with 80 % of a template's shingles shares at least 0.8 / 1.7 of all shingles
+with it, so it is missed with a probability of (0.9 / 1.7) ** BANDS, or 1 in 26,000.
 """
 
 from __future__ import annotations
 
-import random
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-BANDS = 12
+BANDS = 16
 CONTAINED = 0.8
 
 #: Common notices by licence identifier.
@@ -34,37 +36,33 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
-_MASKS = [random.Random(3).getrandbits(63) for _ in range(BANDS)]
-
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def text_windows(text: Column) -> Column:
-    """Sentences and lines of a text in lower case, each alone and each with the next one."""
-
-    def windows(parts: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.concat_ws(" ", F.get(parts, i - 1), F.get(parts, i)))
-        return F.when(F.size(parts) > 1, F.concat(parts, pairs)).otherwise(parts)
-
-    return _with(F.split(F.lower(text), r"(?<=[.!?;:])\s+|\n"), windows)
-
-
 def shingles(text: Column) -> Column:
-    """Distinct hashes of all runs of five words, without punctuation; null for a shorter text."""
+    """Hashes of all runs of five words in order, without case and punctuation; null for a shorter text."""
 
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
         hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(SHINGLE_WORDS)]))
-        return F.when(F.size(words) >= SHINGLE_WORDS, F.array_distinct(hashes))
+        return F.when(F.size(words) >= SHINGLE_WORDS, hashes)
+
+    return _with(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), runs)
+
 
-    return _with(F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), ""), runs)
+def windows(found: Column, wanted: int) -> Column:
+    """Overlapping windows of a text's shingles for a template of ``wanted`` shingles."""
+    spare = wanted // 4
+    starts = F.sequence(F.lit(1), F.size(found), F.lit(spare + 1))
+    return F.transform(starts, lambda start: F.slice(found, start, F.lit(wanted + 2 * spare)))
 
 
-def _minimum(hashes: Column, mask: int) -> Column:
-    return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask))))
+def _least_shingle(hashes: Column, band: int) -> Column:
+    """The shingle that comes first in the permutation of a band."""
+    return F.array_min(F.transform(hashes, lambda h: F.struct(F.xxhash64(h, F.lit(band)).alias("place"), h.alias("hash"))))["hash"]
 
 
 def license_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -79,24 +77,36 @@ def license_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTIC
     they become part of the plan, so documents are read once and not shuffled.
     """
     spark = documents.sparkSession
-    hashed = spark.createDataFrame(notices, "license string, notice string").select("*", shingles(F.lower("notice")).alias("wanted")).where("wanted IS NOT NULL")
-    keys = hashed.select("*", F.array(*[_minimum(F.col("wanted"), mask) for mask in _MASKS]).alias("minima")).collect()
-    windows = (
-        documents.select("doc_id", F.explode(F.transform(text_windows(F.col("text").cast("string")), shingles)).alias("found"))
-        .where("found IS NOT NULL")
+    hashed = spark.createDataFrame(notices, "license string, notice string").select("*", F.array_distinct(shingles(F.col("notice"))).alias("wanted")).where("wanted IS NOT NULL")
+    templates = hashed.select("*", F.array(*[_least_shingle(F.col("wanted"), band) for band in range(BANDS)]).alias("minima")).collect()
+
+    def containments(template: Row) -> Column:
+        """Share of the template's shingles in each window whose signature agrees with it."""
+        least, wanted = F.array(*map(F.lit, set(template.minima))), F.array(*map(F.lit, template.wanted))
+
+        def agrees(window: Column) -> Column:
+            same = F.lit(False)
+            for band, minimum in enumerate(template.minima):
+                same = same | (_least_shingle(window, band) == minimum)
+            # Minima can only agree where the window has a shingle that is one of the template's.
+            return F.arrays_overlap(window, least) & same
+
+        near = F.filter(windows(F.col("found"), len(template.wanted)), agrees)
+        shares = F.transform(near, lambda window: F.size(F.array_intersect(window, wanted)) / len(template.wanted))
+        return F.when(F.arrays_overlap("found", least), F.filter(shares, lambda share: share >= CONTAINED))
+
+    # Most texts have none of these shingles, and so no window whose minima agree.
+    retrieved = F.array(*[F.lit(h) for h in {h for template in templates for h in template.minima}])
+    matches = F.array(
+        *[F.struct(F.lit(t.license).alias("license"), F.lit(t.notice).alias("notice"), containments(t).alias("shares")) for t in templates]
     )
-    agrees = F.lit(False)
-    for band, mask in enumerate(_MASKS):
-        agrees = agrees | _minimum(F.col("found"), mask).isin([key.minima[band] for key in keys])
-    templates = F.array(*[F.struct(F.lit(k.license).alias("license"), F.lit(k.notice).alias("notice"), F.array(*map(F.lit, k.wanted)).alias("wanted")) for k in keys])
-    containment = F.size(F.array_intersect("found", "template.wanted")) / F.size("template.wanted")
     return (
-        windows.where(agrees)
-        .select("doc_id", "found", F.explode(templates).alias("template"))
-        .select("doc_id", "template.license", "template.notice", containment.alias("containment"))
-        .where(F.col("containment") >= CONTAINED)
-        .groupBy("doc_id", "license", "notice")
-        .agg(F.max("containment").alias("containment"), F.count("*").alias("windows"))
+        documents.select("doc_id", shingles(F.col("text").cast("string")).alias("found"))
+        .where(F.arrays_overlap("found", retrieved))
+        .select("doc_id", F.explode(matches).alias("match"))
+        .where(F.size("match.shares") > 0)
+        .groupBy("doc_id", "match.license", "match.notice")
+        .agg(F.max(F.array_max("match.shares")).alias("containment"), F.sum(F.size("match.shares")).alias("windows"))
     )
 
 

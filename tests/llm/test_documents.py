@@ -198,6 +198,18 @@ def test_license_notices(spark, empty):
     assert license_scan.license_notices(empty).count() == 0
 
 
+def test_license_notices_across_lines_and_within_long_sentences(spark):
+    header = """
+    # This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version 3 of the License, or
+    # (at your option) any later version."""
+    long = [prose(i, 40).rstrip(".") + " released under the MIT License " + prose(100 + i, 40) for i in range(20)]
+    rows = [(0, prose(200) + header + prose(201)), *enumerate(long, 1)]
+    found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "GPL-3.0"), *((i, "MIT") for i in range(1, 21))}
+
+
 def test_lattice_sums_over_all_segmentations():
     import numpy as np
     import pyarrow as pa
