@@ -1,8 +1,10 @@
 """Conversations rebuilt from messages that quote each other.
 
-In mail and forum messages, ``>`` marks quoted lines, ``>>`` lines quoted twice. Each
-quoted line is looked up among the lines that other messages wrote themselves. The
-message that wrote the least nested ones is what a reply answers.
+In mail and forum messages, ``>`` marks quoted lines, ``>>`` lines quoted twice.
+Consecutive lines of one level are a passage. Mail programs wrap quoted text anew, so
+a passage's overlapping runs of words, not its lines, are looked up among those that
+other messages wrote themselves. The message that wrote the least nested ones is what
+a reply answers.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from limnos.session import checkpointed
 
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
+#: Words in a run. Shorter passages and lines are looked up whole.
+RUN_WORDS = 5
 
 
 def quote_level(line: Column) -> Column:
@@ -20,10 +24,23 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 0), "[^>]", ""))
 
 
-def _line_hash(line: Column) -> Column:
-    """Hash of a line without quote marks, case and spacing; null if nothing is left."""
-    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"\s+", " "))
-    return F.when(plain != "", F.xxhash64(plain))
+def _line_words(line: Column) -> Column:
+    """Words of a line without quote marks and case."""
+    return F.array_remove(F.split(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"\s+"), "")
+
+
+def _runs(words: Column, levels: Column) -> Column:
+    """Quote level and hash of all word runs within passages, given each word's level."""
+
+    def run(_: Column, i: Column) -> Column:
+        level, same, length = F.get(levels, i), F.lit(True), F.lit(1)
+        for n in range(1, RUN_WORDS):
+            same = same & F.coalesce(F.get(levels, i + n) == level, F.lit(False))
+            length = length + same.cast("int")
+        begins = F.coalesce(F.get(levels, i - 1) != level, F.lit(True))
+        return F.when(begins | same, F.struct(level.alias("level"), F.xxhash64(F.slice(words, i + 1, length)).alias("hash")))
+
+    return F.filter(F.transform(words, run), lambda found: found.isNotNull())
 
 
 def own_text(text: Column) -> Column:
@@ -42,8 +59,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``text`` without quotes. Sorted by ``root``, ``depth`` and ``turn``, the rows of a
     conversation stand in reply order.
 
-    A reply quotes an earlier turn of its conversation. If several wrote lines that it
-    quotes, the least nested quotes decide, then the number of lines, then the latest
+    A reply quotes an earlier turn of its conversation. If several wrote words that it
+    quotes, the least nested quotes decide, then the number of word runs, then the latest
     turn. A message that quotes nothing known starts a thread. Null texts stay null.
     Repeated rows of a conversation and turn are one message; the first text in order
     counts. Rows with a null conversation or turn start threads of their own.
@@ -53,11 +70,19 @@ def link_replies(messages: DataFrame) -> DataFrame:
     single = checkpointed(
         named.where("conv_id IS NOT NULL AND turn IS NOT NULL").groupBy("conv_id", "turn").agg(F.min(F.struct("text", "role")).alias("first")).select("conv_id", "turn", "first.role", "first.text")
     )
-    lines = single.select("conv_id", "turn", F.explode(F.split("text", r"\r?\n", -1)).alias("line")).select(
-        "conv_id", "turn", quote_level(F.col("line")).alias("level"), _line_hash(F.col("line")).alias("hash")
-    ).where("hash IS NOT NULL")
-    written = lines.where("level = 0").select("conv_id", "hash", F.col("turn").alias("writer")).distinct()
-    quoted = lines.where("level > 0").groupBy("conv_id", "turn", "hash").agg(F.min("level").alias("level"))
+    lines = single.select(
+        "conv_id", "turn", F.transform(F.split("text", r"\r?\n", -1), lambda line: F.struct(quote_level(line).alias("level"), _line_words(line).alias("words"))).alias("lines")
+    )
+    words = lines.select(
+        "*",
+        F.flatten("lines.words").alias("words"),
+        F.flatten(F.transform("lines", lambda line: F.array_repeat(line["level"], F.size(line["words"])))).alias("levels"),
+    )
+    short = F.filter("lines", lambda line: F.size(line["words"]).between(1, RUN_WORDS - 1))
+    whole = F.transform(short, lambda line: F.struct(line["level"].alias("level"), F.xxhash64(line["words"]).alias("hash")))
+    runs = words.select("conv_id", "turn", F.explode(F.array_distinct(F.concat(_runs(F.col("words"), F.col("levels")), whole))).alias("run")).select("conv_id", "turn", "run.level", "run.hash")
+    written = runs.where("level = 0").select("conv_id", "hash", F.col("turn").alias("writer"))
+    quoted = runs.where("level > 0")
     evidence = quoted.join(written, ["conv_id", "hash"]).where("writer < turn").groupBy("conv_id", "turn", "level", "writer").agg(F.count("*").alias("n"))
     parents = evidence.groupBy("conv_id", "turn").agg(F.max_by("writer", F.struct(-F.col("level"), "n", "writer")).alias("reply_to"))
 

@@ -57,3 +57,16 @@ def test_replies_follow_their_quotes(spark):
         (1, 5): (None, 5, 0, None),
         (None, 0): (None, 0, 0, "Lost"),
     }
+
+
+def test_replies_follow_quotes_that_are_wrapped_anew(spark):
+    # Invented messages.
+    first = "The train to the coast leaves at nine from the old station,\nso please be there a little earlier\nand bring the tickets."
+    rows = [
+        (1, 0, "a", first),
+        (1, 1, "b", "Is there a place to eat near the old station, or should we take something along?"),
+        (1, 2, "c", "> The train to the coast leaves at\n> nine from the old station, so please be there a\n> little earlier and bring the tickets.\nI will."),
+        (1, 3, "a", ">> The train to the coast\n>> leaves at nine from\n> I\n> will.\nGood."),
+    ]
+    found = quotation_links.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.turn: r.reply_to for r in found.collect()} == {0: None, 1: None, 2: 0, 3: 2}
