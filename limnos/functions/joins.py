@@ -19,3 +19,28 @@ def join_null_safe(
         conditions.append(also)
     joined = left.join(renamed, reduce(lambda a, b: a & b, conditions), how)
     return joined.drop(*[f"_r_{k}" for k in keys])
+
+
+#: A key is hot if it holds more than one in so many rows, so there are fewer hot keys than this.
+HOT_KEY_SHARE = 1000
+
+
+def join_with_hot_keys(large: DataFrame, small: DataFrame, key: str, how: str = "inner", also: Column | None = None) -> DataFrame:
+    """Join on ``key``, where a few keys may hold most rows of ``large``.
+
+    Rows with a hot key stay in the tasks that read them: the rows of ``small`` with hot keys are sent
+    there. ``small`` should have few rows for each key; a hot key can't then fill one task, and what is
+    sent is bounded. All other rows are shuffled by their key. ``large`` is read three times, so
+    it should be a written table. ``how`` is ``inner`` or ``left``; ``also`` is a further condition.
+    """
+    counts = large.groupBy(key).agg(F.count("*").alias("_rows"))
+    hot = F.broadcast(counts.where(F.col("_rows") * HOT_KEY_SHARE > large.count()).select(F.col(key).alias("_key")))
+    parts = []
+    for kind in ("left_semi", "left_anti"):
+        rows = large.join(hot, F.col(key) == F.col("_key"), kind)
+        matches = small.join(hot, F.col(key) == F.col("_key"), kind).withColumnRenamed(key, "_match")
+        condition = F.col(key) == F.col("_match")
+        if also is not None:
+            condition = condition & also
+        parts.append(rows.join(F.broadcast(matches) if kind == "left_semi" else matches, condition, how).drop("_match"))
+    return parts[0].unionByName(parts[1])
