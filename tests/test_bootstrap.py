@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 
 from limnos.operators import summaries
-from limnos.operators.bootstrap import cluster_mean_interval, draws_per_replicate
+from limnos.operators.bootstrap import cluster_mean_interval, cluster_median_interval, draws_per_replicate
 from limnos.plans import stats
 from limnos.plans.build import results_frame
 from tests.conftest import tables
@@ -149,16 +149,28 @@ def test_blocks_of_sites_share_one_multinomial_draw():
     assert np.allclose(counts.var(axis=1), sizes * (1 - sizes / 100), rtol=0.15)
 
 
+@pytest.mark.parametrize("interval,metric", [(cluster_mean_interval, "mean"), (cluster_median_interval, "median")])
 @pytest.mark.parametrize("sites_per_block", [1000, 7])
-def test_mean_interval_is_the_same_for_one_block_and_many(spark, sites_per_block):
+def test_interval_is_the_same_for_one_block_and_many(spark, sites_per_block, interval, metric):
     rng = np.random.default_rng(5)
     by_site = [rng.lognormal(size=1 + i % 4) for i in range(120)]
     rows = [("a", f"s{i}", float(v)) for i, values in enumerate(by_site) for v in values]
     rows += [("a", "without value", None), (None, "s1", 2.5)]
     values = spark.createDataFrame(rows, "chemical string, site_id string, value_std double")
-    got = {r.chemical: r for r in cluster_mean_interval(values, ["chemical"], sites_per_block=sites_per_block).collect()}
-    reps = _cluster_reps(by_site, rng, "mean")
+    got = {r.chemical: r for r in interval(values, ["chemical"], sites_per_block=sites_per_block).collect()}
+    reps = _cluster_reps(by_site, rng, metric)
     for bound, window in ((got["a"].ci_low, (0.01, 0.05)), (got["a"].ci_high, (0.95, 0.99))):
         low, high = _window(reps, *window)
         assert low <= bound <= high
     assert got[None].ci_low == got[None].ci_high == 2.5
+
+
+@pytest.mark.parametrize("n_values", [3, 64, 301, 4200])
+def test_medians_over_blocks_are_exact(spark, n_values):
+    # All sites have the same values, so every replicate has their median, whatever it draws.
+    rng = np.random.default_rng(n_values)
+    values = np.unique(np.round(rng.normal(size=n_values) * 50, 6))
+    frame = pd.DataFrame({"value_std": np.tile(values, 9), "site_id": np.repeat([f"s{i}" for i in range(9)], len(values))})
+    frame["chemical"] = "a"
+    found = cluster_median_interval(spark.createDataFrame(frame), ["chemical"], replicates=300, sites_per_block=2).first()
+    assert found.ci_low == found.ci_high == np.median(values)
