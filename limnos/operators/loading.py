@@ -35,6 +35,7 @@ from limnos.functions.parsing import (
     to_number,
 )
 from limnos.session import checkpointed
+from limnos.sources.tables import publish_parquet
 
 
 class DuplicateKeyError(ValueError):
@@ -266,13 +267,17 @@ def load_row_counts(staged: DataFrame) -> DataFrame:
     return per_table.groupBy("run_id").agg(F.array(*tables).alias("tables")).select("run_id", F.inline("tables"))
 
 
-def require_unique_key(df: DataFrame, key: tuple[str, ...], table: str, sample: int = 20) -> None:
-    """Raise :class:`DuplicateKeyError` when ``key`` repeats in ``df`` (an explicit action)."""
-    dups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    found = dups.limit(sample).collect()
-    if found:
-        shown = ", ".join("|".join(str(r[k]) for k in key) + f" (x{r['n']})" for r in found)
-        raise DuplicateKeyError(f"{table}: primary key ({', '.join(key)}) repeats: {shown}")
+def require_unique_key(df: DataFrame, key: tuple[str, ...], table: str, report: str) -> None:
+    """Raise :class:`DuplicateKeyError` when ``key`` repeats in ``df`` (an explicit action).
+
+    All repeated keys are then written with their counts to ``report``, a new version of that table.
+    """
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    first = repeated.first()
+    if first:
+        publish_parquet(repeated, report)
+        shown = "|".join(str(first[k]) for k in key)
+        raise DuplicateKeyError(f"{table}: primary key ({', '.join(key)}) repeats, such as {shown}; all are listed in {report}")
 
 
 # ---------------------------------------------------------------------------

@@ -221,16 +221,18 @@ def seasonal_sample_counts(results: DataFrame) -> DataFrame:
 def site_monthly_summary(results: DataFrame) -> DataFrame:
     """Per (site, chemical, month) with values: n, non-detect share, mean and median."""
     keys = ("site_id", "chemical", "month_start")
-    d = dated(results)
-    counts = d.groupBy(*keys).agg(
-        F.count("value_std").alias("n"),
-        F.avg(F.col("is_nondetect").cast("double")).alias("nd_frac"),
-        F.avg("value_std").alias("mean_value"),
-        F.median("value_std").alias("median_value"),
+    counts = checkpointed(
+        dated(results).groupBy(*keys, "value_std").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum(F.col("is_nondetect").cast("int")).alias("_nd")
+        )
     )
-    return counts.filter(F.col("n") > 0).select(
-        *keys, F.col("n").cast("int"), "nd_frac", "mean_value", "median_value"
+    n = F.sum(F.when(F.col("value_std").isNotNull(), F.col("_n")))
+    totals = counts.groupBy(*keys).agg(
+        n.cast("int").alias("n"),
+        (F.sum("_nd") / F.sum("_n")).cast("double").alias("nd_frac"),
+        (F.sum(F.col("value_std") * F.col("_n")) / n).alias("mean_value"),
     )
+    return join_null_safe(totals.filter(F.col("n") > 0), exact_medians(counts, keys), keys)
 
 
 def annual_summary(results: DataFrame) -> DataFrame:

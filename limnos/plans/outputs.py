@@ -51,39 +51,29 @@ def output_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def _written_counts(spark: SparkSession, folder: str, sep: str, columns: dict, label: str, count_name: str) -> DataFrame:
-    parts = [
-        read_delimited(spark, f"{folder}/{name}", sep, list(cols)).agg(F.count(F.lit(1)).alias(count_name))
-        .select(F.lit(name).alias(label), count_name)
-        for name, cols in columns.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def write_tables(spark: SparkSession, frames: dict[str, DataFrame], columns: dict, sep: str, folder: str) -> dict[str, int]:
+    """Write tables as headed text into a new version folder; the number of rows written of each."""
+    written = {name: write_delimited(frames[name].select(*cols), f"{folder}/{name}", sep) for name, cols in columns.items()}
+    mark_complete(spark, folder)
+    return written
 
 
-def write_output_tables(spark: SparkSession, tables_dir: str, frames: dict[str, DataFrame] | None = None) -> str:
-    """Write the four output tables as headed TSV into a new version folder; return the folder."""
-    frames = frames or output_frames(spark, tables_dir)
+def write_output_tables(spark: SparkSession, tables_dir: str, frames: dict[str, DataFrame] | None = None) -> tuple[str, dict[str, int]]:
+    """Write the four output tables as headed TSV; the new version folder and the rows of each table."""
     folder = new_version_path(dataset_path(spark, tables_dir, "outputs"))
-    for name in OUTPUT_COLUMNS:
-        write_delimited(frames[name].select(*OUTPUT_COLUMNS[name]), f"{folder}/{name}", TAB)
-    mark_complete(spark, folder)
-    return folder
+    return folder, write_tables(spark, frames or output_frames(spark, tables_dir), OUTPUT_COLUMNS, TAB, folder)
 
 
 def build_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole build and write the four output tables; one row per table with its row count."""
-    folder = write_output_tables(spark, tables_dir)
-    return _written_counts(spark, folder, TAB, OUTPUT_COLUMNS, "tbl", "n")
+    _, written = write_output_tables(spark, tables_dir)
+    return spark.createDataFrame(list(written.items()), "tbl string, n long")
 
 
 def write_outputs_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the four output tables as export-compatible TSV; per table its rows and location."""
-    folder = write_output_tables(spark, tables_dir)
-    counts = _written_counts(spark, folder, TAB, OUTPUT_COLUMNS, "tbl", "n")
-    return counts.withColumn("path", F.concat(F.lit(folder + "/"), F.col("tbl")))
+    folder, written = write_output_tables(spark, tables_dir)
+    return spark.createDataFrame([(name, n, f"{folder}/{name}") for name, n in written.items()], "tbl string, n long, path string")
 
 
 def _as_staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,7 +93,7 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty) and its repeated keys are written as a report; the other tables
     still load. Returns one row per typed table with its loaded row count.
     """
-    folder = write_output_tables(spark, tables_dir)
+    folder, _ = write_output_tables(spark, tables_dir)
     refresh = new_version_path(dataset_path(spark, tables_dir, "refresh"))
     typed: dict[str, DataFrame] = {}
     rejected = []
@@ -156,10 +146,8 @@ def export_reporting_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
         "test_results": summaries.seasonal_test(results),
     }
     folder = new_version_path(dataset_path(spark, tables_dir, "exports"))
-    for name, cols in EXPORT_COLUMNS.items():
-        write_delimited(frames[name].select(*cols), f"{folder}/{name}", ",")
-    mark_complete(spark, folder)
-    return _written_counts(spark, folder, ",", EXPORT_COLUMNS, "export", "n_rows")
+    written = write_tables(spark, frames, EXPORT_COLUMNS, ",", folder)
+    return spark.createDataFrame(list(written.items()), "export string, n_rows long")
 
 
 # Types of the output columns that are not text.

@@ -19,7 +19,7 @@ EXCEEDANCE_THRESHOLDS = {"nitrate": 10.0, "ortho": 0.1}
 def publish_keyed(spark: SparkSession, tables_dir: str, layout: loading.StagedLayout, table: DataFrame) -> DataFrame:
     """Write a table as its new current version; a repeated primary key raises and nothing is published."""
     table = checkpointed(table)
-    loading.require_unique_key(table, layout.key, layout.name)
+    loading.require_unique_key(table, layout.key, layout.name, dataset_path(spark, tables_dir, "reports", f"{layout.name}_repeated_keys"))
     return publish_parquet(table, dataset_path(spark, tables_dir, "tables", layout.name))
 
 

@@ -12,109 +12,48 @@ a file back with :func:`read_delimited` gives the same values.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from limnos.functions.parsing import zero_fill
-from limnos.sources.raw import PORTAL_HEADERS, require_columns
+from limnos.session import checkpointed
+from limnos.sources.raw import PORTAL_HEADERS, MissingColumnError, require_columns
 
-#: First lines of portal files are read by so many threads.
-HEADER_READERS = 16
-
-
-_PART_NAMES = ("s", "e", "neg", "d")
-
-
-def _float_parts(c: Column) -> list[Column]:
-    """Shortest round-trip digits and decimal exponent of a double.
+def python_float_text(c: Column) -> Column:
+    """Text of a double as Python's ``repr`` writes it (``1e-05``, ``12340000.0``); null stays null.
 
-    The JVM's own text of a double may carry extra digits
-    (``1.93504058584749184E17`` for ``1.935040585847492e+17``). The value is
-    therefore written with 15, 16 and 17 significant digits, and the first
-    that parses back to the same double is kept, without trailing zeros;
-    17 digits always parse back. Subnormal doubles keep 15 or more digits.
+    That is the shortest text that reads back as the same double, which the JVM's own text is not.
+    Each different value of a batch is written once.
     """
-    s = c.cast("string")
-    chosen = None
-    for places in (14, 15, 16):
-        text = F.format_string(f"%.{places}e", c)
-        chosen = F.when(text.cast("double") == c, text) if chosen is None else chosen.when(
-            text.cast("double") == c, text
-        )
-    chosen = F.when(c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), chosen)
-    mant = F.regexp_replace(F.substring_index(chosen, "e", 1), "^-", "")
-    digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), "0+$", "")
-    exp = F.substring_index(chosen, "e", -1).cast("int")
-    zero = digits == ""
-    return [
-        s,
-        F.when(zero, F.lit(0)).otherwise(exp),
-        s.startswith("-"),
-        F.when(zero, F.lit("0")).otherwise(digits),
-    ]
-
-
-def _float_from_parts(s: Column, exp: Column, neg: Column, digits: Column) -> Column:
-    sign = F.when(neg, F.lit("-")).otherwise(F.lit(""))
-    # Positional, negative exponent: 0.000ddd
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    # Positional, exponent 0..15: integer part of exp+1 digits, then the rest.
-    int_len = exp + 1
-    padded = F.rpad(digits, F.greatest(F.length(digits), int_len), "0")
-    frac = F.substring(padded, int_len + 1, 400)
-    large = F.concat(F.substring(padded, 1, int_len), F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
-    # Scientific: mantissa d.ddd (a single digit has no point), exponent signed and 2+ digits.
-    sci_exp = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), zero_fill(F.abs(exp).cast("string"), 2))
-    mantissa = F.concat(
-        F.substring(digits, 1, 1),
-        F.when(F.length(digits) > 1, F.concat(F.lit("."), F.substring(digits, 2, 400))).otherwise(F.lit("")),
-    )
-    sci = F.concat(mantissa, F.lit("e"), sci_exp)
-    converted = F.concat(
-        sign, F.when((exp >= -4) & (exp < 0), small).when((exp >= 0) & (exp < 16), large).otherwise(sci)
-    )
-    special = (
-        F.when(s == "NaN", F.lit("nan")).when(s == "Infinity", F.lit("inf")).when(s == "-Infinity", F.lit("-inf"))
-    )
-    return F.coalesce(special, F.when(exp.isNotNull(), converted).otherwise(s))
-
 
-def python_float_text(c: Column) -> Column:
-    """Text of a double as Python's ``repr`` writes it; null stays null.
+    @F.arrow_udf("string")
+    def shortest(values: pa.Array) -> pa.Array:
+        different = values.dictionary_encode()
+        texts = pa.array([repr(value) for value in different.dictionary.to_pylist()], pa.string())
+        return pa.DictionaryArray.from_arrays(different.indices, texts).cast(pa.string())
 
-    Spark's cast gives Java's form (``1.0E-5``, ``1.234E7``). Python writes
-    positional notation for exponents from -4 to 15 and ``1e-05`` style
-    otherwise, so the mantissa digits are re-placed accordingly.
-    :func:`export_text_columns` does the same for whole frames, computing the
-    shared pieces once per column.
-    """
-    return _float_from_parts(*_float_parts(c))
+    return shortest(c.cast("double"))
 
 
 def export_text_columns(df: DataFrame) -> DataFrame:
     """Every column as export text (booleans ``True``/``False``, Python-style doubles)."""
-    first, second = [], []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            names = [f"_f{i}_{k}" for k in _PART_NAMES]
-            first += [part.alias(n) for part, n in zip(_float_parts(c.cast("double")), names)]
-            second.append(_float_from_parts(*[F.col(n) for n in names]).alias(f.name))
-            continue
-        if isinstance(f.dataType, T.BooleanType):
-            c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
-        elif isinstance(f.dataType, T.DateType):
-            c = F.date_format(c, "yyyy-MM-dd")
-        else:
-            c = c.cast("string")
-        first.append(c.alias(f"_c{i}"))
-        second.append(F.col(f"_c{i}").alias(f.name))
-    return df.select(*first).select(*second)
+
+    def text(field: T.StructField) -> Column:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            return python_float_text(c)
+        if isinstance(field.dataType, T.BooleanType):
+            return F.when(c, F.lit("True")).when(~c, F.lit("False"))
+        if isinstance(field.dataType, T.DateType):
+            return F.date_format(c, "yyyy-MM-dd")
+        return c.cast("string")
+
+    return df.select(*[text(field).alias(field.name) for field in df.schema.fields])
 
 
 WRITE_OPTIONS = {
@@ -130,9 +69,12 @@ WRITE_OPTIONS = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, sep: str) -> None:
-    """Write ``df`` as headed delimited text at a new ``path`` (fails if it exists)."""
-    export_text_columns(df).write.mode("errorifexists").options(**WRITE_OPTIONS).option("sep", sep).csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str) -> int:
+    """Write ``df`` as headed delimited text at a new ``path`` (fails if it exists); the number of rows written."""
+    written = Observation()
+    rows = export_text_columns(df).observe(written, F.count(F.lit(1)).alias("n"))
+    rows.write.mode("errorifexists").options(**WRITE_OPTIONS).option("sep", sep).csv(path)
+    return written.get.get("n", 0)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str, columns: list[str]) -> DataFrame:
@@ -164,10 +106,29 @@ PORTAL_OPTIONS = {
 }
 
 
-def _portal_columns(spark: SparkSession, path: str) -> list[str]:
-    """Raw column names in the first line of one file; only that line is read."""
-    first = spark.read.option("header", "true").options(**PORTAL_OPTIONS | {"multiLine": "false"}).csv(path)
-    return [PORTAL_HEADERS.get(c.strip("\ufeff"), c) for c in first.columns]
+def _portal_columns(first_line: str) -> list[str]:
+    """Raw column names of a portal file's header line."""
+    return [PORTAL_HEADERS.get(c, c) for c in next(csv.reader([first_line.strip("\ufeff")]), [])]
+
+
+def _header_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file`` and first line ``header`` of every file that has a line, found in one scan."""
+    lines = spark.read.text(paths).where(F.col("_metadata.file_block_start") == 0)
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("id"))
+    return checkpointed(lines.groupBy("file").agg(F.min_by("value", "id").alias("header")))
+
+
+def _require_lines(spark: SparkSession, paths: list[str], headers: DataFrame) -> None:
+    """Raise if a file isn't among ``headers`` because it has no line at all."""
+    files = spark.read.text(paths).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no portal files in {', '.join(paths)}")
+    if headers.count() < len(files):
+        # The two lists write the slashes of local paths differently.
+        name = lambda file: unquote(file).replace("file:///", "file:/")
+        filled = {name(row.file) for row in headers.select("file").toLocalIterator()}
+        empty = [file for file in map(name, files) if file not in filled]
+        raise MissingColumnError(f"no header line in {', '.join(empty[:10])} ({len(empty)} files)")
 
 
 def scan_portal_csv(spark: SparkSession, paths: list[str], analyte: str, required: Sequence[str]) -> DataFrame:
@@ -178,32 +139,36 @@ def scan_portal_csv(spark: SparkSession, paths: list[str], analyte: str, require
     null in its rows. A file without one of the ``required`` columns, or without a
     header line, raises :class:`MissingColumnError` before any row is read.
 
-    All files are read in one scan, by position; the places of each file's columns
-    are joined to its rows. Quoted line breaks are kept, so a file is read by one
-    task. ``line_no`` increases in line order within a file, but it isn't the
-    physical line number. Missing-value tokens are left as they are.
+    A first scan finds the header line of every file. A second one reads all rows by position, and the
+    places of each file's columns are joined to them, so the number of jobs doesn't depend on the
+    number of files. Quoted line breaks are kept, so a file is read by one task. ``line_no``
+    increases in line order within a file, but it isn't the physical line number. Missing-value
+    tokens are left as they are.
     """
-    files = spark.read.text(paths).inputFiles()
-    if not files:
-        raise FileNotFoundError(f"no portal files in {', '.join(paths)}")
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        headers = list(pool.map(lambda file: _portal_columns(spark, unquote(file)), files))
-    for file, header in zip(files, headers):
-        require_columns(header, required, unquote(file))
-    names = sorted({name for header in headers for name in header} & set(PORTAL_HEADERS.values()))
+    files = _header_lines(spark, paths)
+    _require_lines(spark, paths, files)
+    # Portal files have few different header lines, however many files there are.
+    layouts = files.groupBy("header").agg(F.min("file").alias("file")).collect()
+    columns = {layout.header: _portal_columns(layout.header) for layout in layouts}
+    for layout in layouts:
+        require_columns(columns[layout.header], required, unquote(layout.file))
+    names = sorted({name for header in columns.values() for name in header} & set(PORTAL_HEADERS.values()))
     places = spark.createDataFrame(
-        [(file, [header.index(n) if n in header else -1 for n in names]) for file, header in zip(files, headers)],
-        "source_file string, places array<int>",
+        [(line, [header.index(n) if n in header else -1 for n in names]) for line, header in columns.items()],
+        "header string, places array<int>",
     )
-    fields = [f"field_{i}" for i in range(max(map(len, headers)))]
+    fields = [f"field_{i}" for i in range(max(map(len, columns.values())))]
     rows = (
         spark.read.schema(", ".join(f"{f} string" for f in fields))
         .option("header", "true")
         .options(**PORTAL_OPTIONS)
         .csv(paths)
-        .select(F.array(*fields).alias("fields"), F.input_file_name().alias("source_file"), F.monotonically_increasing_id().alias("line_no"))
+        .select(
+            F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file"),
+            F.input_file_name().alias("source_file"), F.monotonically_increasing_id().alias("line_no"),
+        )
     )
     values = [F.when(F.col("places")[i] >= 0, F.get("fields", F.col("places")[i])).alias(n) for i, n in enumerate(names)]
     unlisted = F.raise_error(F.concat(F.lit("portal file added while reading: "), "source_file")).cast("array<int>")
-    placed = rows.join(places, "source_file", "left").withColumn("places", F.coalesce("places", unlisted))
+    placed = rows.join(files.join(places, "header"), "file", "left").withColumn("places", F.coalesce("places", unlisted))
     return placed.select(*values, F.lit(analyte).alias("analyte"), "source_file", "line_no")

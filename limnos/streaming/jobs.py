@@ -7,9 +7,9 @@ as late. Progress and state live in the query's checkpoint location, so a
 stopped and restarted query neither loses nor repeats rows.
 
 Each stateful job keeps its running aggregate in the state store and, per
-micro-batch, upserts the changed keys into a versioned snapshot
-(:mod:`limnos.streaming.snapshots`); the ``*_from_snapshot`` readers turn the
-snapshot into the same columns as the batch job.
+micro-batch, writes the changed keys to a log of changes
+(:mod:`limnos.streaming.snapshots`); the ``*_from_snapshot`` readers turn its
+current rows into the same columns as the batch job.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def start_monthly_counts(raw_stream: DataFrame, snapshot_path: str, checkpoint:
 def monthly_counts_from_snapshot(spark: SparkSession, snapshot_path: str, raw_schema: StructType) -> DataFrame:
     """Current monthly counts (n, n_sites, nd_frac per cell) from the running snapshot."""
     empty = cell_site_counts(spark.createDataFrame([], raw_schema))
-    snap = read_snapshot(spark, snapshot_path, empty)
+    snap = read_snapshot(spark, snapshot_path, empty, CELL_SITE_KEYS)
     return snap.groupBy(*CELL).agg(
         F.sum("values").cast("int").alias("n"),
         F.count(F.lit(1)).cast("int").alias("n_sites"),
@@ -138,7 +138,7 @@ def start_orphan_counts(
 def orphan_counts_from_snapshot(spark: SparkSession, snapshot_path: str, results_schema: StructType, sites_schema: StructType) -> DataFrame:
     """Site ids with results but no site record so far, with their result counts."""
     empty = site_result_state(spark.createDataFrame([], results_schema), spark.createDataFrame([], sites_schema))
-    snap = read_snapshot(spark, snapshot_path, empty)
+    snap = read_snapshot(spark, snapshot_path, empty, ("site_id",))
     return snap.filter(~F.col("known") & (F.col("n") > 0)).select("site_id", F.col("n").cast("long"))
 
 
@@ -163,5 +163,5 @@ def start_site_master(raw_sites_stream: DataFrame, snapshot_path: str, checkpoin
 def site_master_from_snapshot(spark: SparkSession, snapshot_path: str, sites_schema: StructType) -> DataFrame:
     """The site master (eight columns) from the running first-record snapshot."""
     empty = first_site_state(spark.createDataFrame([], sites_schema))
-    snap = read_snapshot(spark, snapshot_path, empty)
+    snap = read_snapshot(spark, snapshot_path, empty, ("site_id",))
     return sites.site_master_columns(snap.select("site_id", "first.*"))

@@ -1,11 +1,13 @@
-"""Idempotent upserts from ``foreachBatch`` into a versioned snapshot table.
-
-A streaming aggregation in update mode emits, per micro-batch, the keys whose
-running aggregate changed, with their full current values. Each batch
-publishes a new snapshot: the previous snapshot minus the updated keys, plus
-the updated rows. The version folder is named by the batch id, so when a
-restarted query replays a batch it rebuilds that batch's snapshot from the
-snapshot of the batch before; readers take the highest complete batch.
+"""A keyed table that ``foreachBatch`` keeps current, stored as a log of changes.
+
+A streaming aggregation in update mode emits, per micro-batch, the keys whose running
+aggregate changed, with their full current values. A batch writes just these rows, in a
+folder named by its batch id; the newest row of a key is its current one. A restarted query
+that replays a batch writes that batch's folder anew, and readers take the last complete one.
+
+When the changes since the last base (at first, since the first batch) have outgrown it, the
+current rows are written as a new base, which stands for all batches up to its id. A base is therefore paid for by as
+many changes, and what is written grows with the changes, not with the table. No file is deleted.
 """
 
 from __future__ import annotations
@@ -13,54 +15,64 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnos.sources.tables import SUCCESS_MARKER, _fs
 
 BATCH_PREFIX = "batch="
+BASE_PREFIX = "base="
 
 
-def _batches(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+def _complete(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """The last complete folder of each id, in the order of the ids."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
+    found = []
+    for status in fs.listStatus(p) if fs.exists(p) else []:
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(BATCH_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)
             if fs.exists(marker):
-                out.append((int(name[len(BATCH_PREFIX):].split("-")[0]), name))
-    return sorted(out)
+                written = fs.getFileStatus(marker).getModificationTime()
+                found.append((int(name[len(prefix):].split("-")[0]), written, f"{path.rstrip('/')}/{name}"))
+    return {number: folder for number, _, folder in sorted(found)}
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The newest base, if any, then the folders of the batches after it."""
+    bases = _complete(spark, path, BASE_PREFIX)
+    last = max(bases, default=-1)
+    changes = [folder for number, folder in _complete(spark, path, BATCH_PREFIX).items() if number > last]
+    return ([bases[last]] if bases else []) + changes
 
 
-def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> str | None:
-    """Folder of the highest complete batch (below ``before`` when given)."""
-    batches = [b for b in _batches(spark, path) if before is None or b[0] < before]
-    return f"{path.rstrip('/')}/{batches[-1][1]}" if batches else None
+def _newest_rows(spark: SparkSession, folders: list[str], keys: Sequence[str]) -> DataFrame:
+    rows = spark.read.parquet(*folders)
+    number = F.regexp_extract("_metadata.file_path", f"(?:{BATCH_PREFIX}|{BASE_PREFIX})([0-9]+)-[^/]*/[^/]*$", 1).cast("long")
+    others = [c for c in rows.columns if c not in keys]
+    newest = F.max(F.struct(number.alias("_batch"), *others)).alias("_newest")
+    return rows.groupBy(*keys).agg(newest).select(*[c if c in keys else F.col(f"_newest.{c}").alias(c) for c in rows.columns])
+
+
+def _size(spark: SparkSession, folders: list[str]) -> int:
+    sizes = []
+    for folder in folders:
+        fs, p = _fs(spark, folder)
+        sizes.append(fs.getContentSummary(p).getLength())
+    return sum(sizes)
 
 
 def upsert_batch(updates: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
-    """Publish the snapshot after ``batch_id``: previous rows of other keys plus ``updates``."""
+    """Write the changed rows of ``batch_id``, one for each changed key, and compact the log if it is due."""
     spark = updates.sparkSession
-    previous = latest_snapshot(spark, path, before=batch_id)
-    # The batch is read twice below (its keys and its rows); persisting it keeps
-    # the stateful operator from running twice for one micro-batch.
-    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        merged = updates
-        if previous is not None:
-            old = spark.read.parquet(previous)
-            merged = old.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-        merged.write.parquet(f"{path.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-    finally:
-        updates.unpersist()
-
-
-def read_snapshot(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    """The current snapshot, or ``empty`` (a frame of the same schema) before the first batch."""
-    current = latest_snapshot(spark, path)
-    if current is None:
-        return empty
-    return spark.read.schema(empty.schema).parquet(current)
+    suffix = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    updates.write.parquet(f"{path.rstrip('/')}/{BATCH_PREFIX}{suffix}")
+    folders = current_folders(spark, path)
+    if len(folders) > 1 and _size(spark, folders[1:]) >= _size(spark, folders[:1]):
+        _newest_rows(spark, folders, keys).write.parquet(f"{path.rstrip('/')}/{BASE_PREFIX}{suffix}")
+
+
+def read_snapshot(spark: SparkSession, path: str, empty: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current rows, or ``empty`` (a frame of the same schema) before the first batch."""
+    folders = current_folders(spark, path)
+    return _newest_rows(spark, folders, keys) if folders else empty

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import random
 import uuid
 
 import numpy as np
@@ -13,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from limnos.operators import summaries
+from limnos.operators import loading, summaries
 from limnos.plans import outputs, reporting, stats
 from limnos.plans.build import results_frame
+from limnos.plans.catalog import dataset_path
+from limnos.sources.tables import latest_version_path, read_parquet_table
 from limnos.sources.text import python_float_text, read_delimited, write_delimited
 from tests.conftest import tables
 
@@ -60,23 +61,39 @@ def test_monthly_summary_view_is_agg_month_reordered(spark):
 
 
 def test_python_float_text_matches_repr(spark):
-    rnd = random.Random(5)
-    # Normal doubles only: subnormals keep 15 or more digits.
-    values = [0.0, -0.0, 1.0, 0.1, 1e-05, 0.0001, 1e16, 1e15, 123456789012345.6, 12340000.0, 4.4268, 2.2250738585072014e-308, 1.7976931348623157e308, 9.999999999999999e22]
-    values += [rnd.uniform(-1, 1) * 10 ** rnd.randint(-30, 30) for _ in range(3000)]
-    values += [float(f"{rnd.randint(1, 999)}e{rnd.randint(-20, 20)}") for _ in range(500)]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
-    got = dict(df.select("i", python_float_text(F.col("v")).alias("t")).collect())
-    assert all(float(t) == values[i] for i, t in got.items())
-    # The JVM formats with a given precision by rounding its own, already
-    # rounded, digit string, so for values that need 16 or 17 digits the text
-    # can differ from Python's in the last digits; it still reads back as the
-    # same double.
-    def digits(text):
-        return len(text.split("e")[0].replace("-", "").replace(".", "").lstrip("0").rstrip("0"))
-
-    bad = [(values[i], t) for i, t in got.items() if t != repr(values[i]) and digits(repr(values[i])) < 16]
-    assert not bad, bad[:10]
+    # Random bits cover all exponents, subnormals, infinities and NaN.
+    random_bits = np.random.default_rng(5).integers(0, 1 << 64, 1_000_000, dtype=np.uint64).view(np.float64)
+    listed = [0.0, -0.0, 1.0, 0.1, 1e-05, 0.0001, 1e16, 1e15, 123456789012345.6, 12340000.0, 5e-324, 1.7976931348623157e308]
+    values = np.concatenate([listed, random_bits])
+    frame = pd.DataFrame({"i": np.arange(len(values)), "v": values})
+    text = spark.createDataFrame(frame).select("i", python_float_text(F.col("v")).alias("t")).toPandas().sort_values("i").t
+    assert all(t == repr(v) for t, v in zip(text, values.tolist()) if v == v)
+    assert spark.range(1).select(python_float_text(F.lit(None).cast("double"))).first()[0] is None
+
+
+def test_writing_returns_the_number_of_rows(spark, work_dir):
+    rows = spark.range(1000).selectExpr("id", "id / 3 AS third", "'two\nlines' AS text").repartition(7)
+    for n, frame in ((1000, rows), (0, rows.where("id < 0")), (0, spark.createDataFrame([], rows.schema))):
+        assert write_delimited(frame, os.path.join(work_dir, "counted", uuid.uuid4().hex), ",") == n
+
+
+def test_current_files_read_back_as_the_published_tables(spark):
+    counts = {r.tbl: (r.n, r.path) for r in outputs.write_outputs_tsv(spark, tables("sf0.001")).collect()}
+    results = results_frame(spark, tables("sf0.001"))
+    current = outputs.current_outputs(spark, tables("sf0.001"))
+    assert {name: table.count() for name, table in current.items()} == {name: n for name, (n, _) in counts.items()}
+    assert current["results"].exceptAll(results).isEmpty() and results.exceptAll(current["results"]).isEmpty()
+    exported = {r.export: r.n_rows for r in outputs.export_reporting_csv(spark, tables("sf0.001")).collect()}
+    assert exported == {name: table.count() for name, table in outputs.current_exports(spark, tables("sf0.001")).items()}
+
+
+def test_a_repeated_key_is_refused_and_reported_in_full(spark):
+    rows = spark.createDataFrame([(f"k{i % 30}", "w", "t") for i in range(60)], "chemical string, water_type string, test_name string")
+    folder = f"made-up-{uuid.uuid4().hex}"
+    with pytest.raises(loading.DuplicateKeyError, match="test_results"):
+        stats.publish_keyed(spark, folder, loading.TEST_RESULTS, rows)
+    assert read_parquet_table(spark, dataset_path(spark, folder, "reports", "test_results_repeated_keys")).count() == 30
+    assert latest_version_path(spark, dataset_path(spark, folder, "tables", "test_results")) is None
 
 
 def test_delimited_text_round_trip_is_exact(spark, work_dir):

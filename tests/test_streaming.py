@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from limnos.operators import cleaning, sites, summaries
 from limnos.sources.raw import read_raw_sites
 from limnos.streaming import jobs
+from limnos.streaming.snapshots import BASE_PREFIX, read_snapshot, upsert_batch
 from tests.compare import assert_same_rows
 from tests.conftest import tables
 
@@ -103,3 +104,32 @@ def test_orphans_disappear_when_their_site_arrives(spark, run_dir):
     known = sites.build_sites(read_raw_sites(raw_sites)).select("site_id")
     want = results.join(known, "site_id", "left_anti").groupBy("site_id").agg(F.count(F.lit(1)).alias("n")).toPandas()
     assert_same_rows(got, want, ["site_id", "n"])
+
+
+def _bytes(folder: str) -> int:
+    return sum(os.path.getsize(os.path.join(root, f)) for root, _, files in os.walk(folder) for f in files if f.endswith(".parquet"))
+
+
+def test_a_batch_writes_only_its_changes(spark, run_dir):
+    first = spark.range(200_000).selectExpr("id AS k", "hash(id) AS v").coalesce(1)
+    upsert_batch(first, 0, run_dir, ["k"])
+    whole = _bytes(run_dir)
+    for batch in range(1, 6):
+        upsert_batch(spark.createDataFrame([(batch, -1), (-batch, -1), (None, batch)], "k long, v int").coalesce(1), batch, run_dir, ["k"])
+    assert _bytes(run_dir) < 1.1 * whole
+    current = read_snapshot(spark, run_dir, first, ["k"])
+    assert current.count() == 200_006
+    assert current.where("k BETWEEN 1 AND 5 OR k < 0").agg({"v": "sum"}).first()[0] == -10
+    assert current.where("k IS NULL").first().v == 5
+
+
+def test_a_replayed_batch_counts_once_and_the_log_is_compacted(spark, run_dir):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "k string, v int").coalesce(1)
+
+    upsert_batch(batch(("a", 1), ("b", 1)), 0, run_dir, ["k"])
+    upsert_batch(batch(("a", 2), ("c", 2)), 1, run_dir, ["k"])
+    upsert_batch(batch(("a", 2), ("c", 2)), 1, run_dir, ["k"])
+    upsert_batch(batch(("b", 3),), 2, run_dir, ["k"])
+    assert sorted(map(tuple, read_snapshot(spark, run_dir, batch(("x", 0)), ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 2)]
+    assert any(name.startswith(BASE_PREFIX) for name in os.listdir(run_dir))
