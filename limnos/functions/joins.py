@@ -25,22 +25,29 @@ def join_null_safe(
 HOT_KEY_SHARE = 1000
 
 
-def join_with_hot_keys(large: DataFrame, small: DataFrame, key: str, how: str = "inner", also: Column | None = None) -> DataFrame:
-    """Join on ``key``, where a few keys may hold most rows of ``large``.
+def join_with_hot_keys(
+    large: DataFrame, small: DataFrame, keys: str | Sequence[str], how: str = "inner", also: Column | None = None
+) -> DataFrame:
+    """Join on ``keys``, where a few keys may hold most rows of ``large``; null equals nothing.
 
     Rows with a hot key stay in the tasks that read them: the rows of ``small`` with hot keys are sent
     there. ``small`` should have few rows for each key; a hot key can't then fill one task, and what is
-    sent is bounded. All other rows are shuffled by their key. ``large`` is read three times, so
+    sent is bounded. All other rows are shuffled by their keys. ``large`` is read three times, so
     it should be a written table. ``how`` is ``inner`` or ``left``; ``also`` is a further condition.
     """
-    counts = large.groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(counts.where(F.col("_rows") * HOT_KEY_SHARE > large.count()).select(F.col(key).alias("_key")))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    hot = large.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") * HOT_KEY_SHARE > large.count())
+    hot = F.broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys]))
+
+    def equal(prefix: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(k) == F.col(f"{prefix}{k}") for k in keys])
+
     parts = []
     for kind in ("left_semi", "left_anti"):
-        rows = large.join(hot, F.col(key) == F.col("_key"), kind)
-        matches = small.join(hot, F.col(key) == F.col("_key"), kind).withColumnRenamed(key, "_match")
-        condition = F.col(key) == F.col("_match")
-        if also is not None:
-            condition = condition & also
-        parts.append(rows.join(F.broadcast(matches) if kind == "left_semi" else matches, condition, how).drop("_match"))
+        matches = small.join(hot, equal("_hot_"), kind).withColumnsRenamed({k: f"_match_{k}" for k in keys})
+        if kind == "left_semi":
+            matches = F.broadcast(matches)
+        condition = equal("_match_") if also is None else equal("_match_") & also
+        joined = large.join(hot, equal("_hot_"), kind).join(matches, condition, how)
+        parts.append(joined.drop(*[f"_match_{k}" for k in keys]))
     return parts[0].unionByName(parts[1])

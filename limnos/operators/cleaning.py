@@ -142,9 +142,11 @@ def build_results(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return standardize(tidy_results(raw, keep), keep)
 
 
-def latest_result_versions(raw: DataFrame) -> DataFrame:
+def latest_result_versions(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One raw row per non-missing result id: latest ``retrieved_at``, then source file, then line.
 
+    With ``per``, one row for each result id and value of these columns.
+
     Uses a ``max(struct)`` aggregate rather than a window, so a result id that
     repeats many times is combined map-side and never lands whole in one task.
     """
@@ -154,7 +156,7 @@ def latest_result_versions(raw: DataFrame) -> DataFrame:
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("best")
     return (
         raw.filter(rid.isNotNull())
-        .groupBy(rid.alias("_rid"))
+        .groupBy(rid.alias("_rid"), *[F.col(c).alias(f"_per_{c}") for c in per])
         .agg(best)
         .select(*[F.col(f"best.{c}").alias(c) for c in raw.columns])
     )
@@ -169,9 +171,9 @@ def merge_results_latest(raw: DataFrame) -> DataFrame:
     return build_results(latest_result_versions(raw), keep=("retrieved_at",))
 
 
-def drop_reasons(raw: DataFrame) -> DataFrame:
+def drop_reasons(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every raw row with the first cleaning rule that drops it, or ``kept``."""
-    parsed = parse_results(read_raw_results(raw))
+    parsed = parse_results(read_raw_results(raw, keep), keep)
     reason = (
         F.when(F.col("result_id").isNull() | F.col("site_id").isNull(), F.lit("missing_id"))
         .when(F.col("water_type") == "unknown", F.lit("unknown_water_type"))

@@ -56,8 +56,8 @@ def first_site_records(read_sites: DataFrame) -> DataFrame:
     )
 
 
-def site_master_columns(records: DataFrame) -> DataFrame:
-    """Project raw site records to the eight master columns with parsed coordinates."""
+def site_master_columns(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project raw site records to the eight master columns with parsed coordinates, and those in ``keep``."""
     return records.select(
         "site_id",
         "site_name",
@@ -67,6 +67,7 @@ def site_master_columns(records: DataFrame) -> DataFrame:
         F.col("state_code").alias("state_fips"),
         county_fips5("state_code", "county_code").alias("county_fips5"),
         "provider",
+        *keep,
     )
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from limnos.operators import cleaning, quality, sites
+from limnos.operators import changes, cleaning, quality, site_versions, sites, stations
 from limnos.plans.catalog import dataset_path, raw_results, raw_sites
 from limnos.sources import raw as raw_src
 from limnos.sources.tables import complete_versions, latest_version_path, publish_parquet
@@ -107,3 +107,23 @@ def site_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sites_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master sites whose latitude or longitude is missing or unparsable."""
     return sites.sites_missing_coordinates(sites_frame(spark, tables_dir))
+
+
+def site_history_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of all site records as a lazy DataFrame (not written)."""
+    return site_versions.site_history(raw_src.read_raw_sites(raw_sites(spark, tables_dir), keep=("retrieved_at",)))
+
+
+def site_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of each site's record, with its period, as the new current site history."""
+    return publish_parquet(site_history_frame(spark, tables_dir), dataset_path(spark, tables_dir, "tables", "site_history"))
+
+
+def station_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The physical station of each site id, by position."""
+    return stations.station_crosswalk(sites_frame(spark, tables_dir))
+
+
+def results_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every insert, update and delete that the pulls cause in the merged results table."""
+    return changes.results_change_feed(raw_results(spark, tables_dir))

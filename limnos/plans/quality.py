@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from limnos.operators import quality
+from limnos.operators import quality, suspects
 from limnos.plans.build import read_raw_results, results_frame, sites_frame
 from limnos.plans.catalog import raw_results
 
@@ -82,3 +82,8 @@ def chemical_date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retrieval_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and sampling-to-retrieval delay per analyte and pull month."""
     return quality.retrieval_lag_summary(raw_results(spark, tables_dir))
+
+
+def suspect_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results far from what their site usually shows."""
+    return suspects.suspect_values(results_frame(spark, tables_dir))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from limnos.operators import reporting, summaries
-from limnos.plans.build import results_frame, sites_frame
+from limnos.operators import cleaning, reporting, site_versions, summaries
+from limnos.plans.build import results_frame, site_history_frame, sites_frame
+from limnos.plans.catalog import raw_results
+from limnos.session import checkpointed
 
 RESULTS_ENRICHED_VIEW = "results_enriched"
 MONTHLY_SUMMARY_VIEW = "monthly_summary"
@@ -42,3 +44,9 @@ def huc8_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def results_by_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result and site counts per data provider and analyte."""
     return reporting.results_by_provider(enriched_frame(spark, tables_dir))
+
+
+def results_with_site_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every result with the site record that was valid when the result was retrieved."""
+    results = checkpointed(cleaning.build_results(raw_results(spark, tables_dir), keep=("retrieved_at",)))
+    return site_versions.results_with_site_as_of(results, checkpointed(site_history_frame(spark, tables_dir)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from limnos.operators import bootstrap as bs
-from limnos.operators import cleaning, loading, summaries, trends
+from limnos.operators import censored, cleaning, loading, rollups, summaries, trends
 from limnos.plans.build import results_frame
 from limnos.plans.catalog import dataset_path, raw_results
 from limnos.plans.reporting import enriched_frame
@@ -112,3 +112,15 @@ def monthly_summary_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.monthly_summary_vintages(
         cleaning.build_results(raw_results(spark, tables_dir), keep=("retrieved_at",))
     )
+
+
+def monthly_censored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean and median with non-detects as some value below their reporting limit."""
+    return censored.monthly_censored_summary(results_frame(spark, tables_dir))
+
+
+def dashboard_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write mergeable monthly summaries per county and derive yearly, county and total figures from them alone."""
+    monthly = rollups.monthly_rollup(enriched_frame(spark, tables_dir))
+    stored = publish_parquet(monthly, dataset_path(spark, tables_dir, "tables", "monthly_rollup"))
+    return rollups.dashboard_rollups(stored)

@@ -121,11 +121,12 @@ def read_raw_results(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_raw_sites(*sources: DataFrame) -> DataFrame:
+def read_raw_sites(*sources: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Site export rows from one or more sources, with short names.
 
     Sources are combined by column name. A required column must be present in
-    at least one source; where a source lacks a column it reads as null.
+    at least one source; where a source lacks a column it reads as null. Raw columns
+    named in ``keep`` are carried through unchanged at the end.
     """
     if not sources:
         raise ValueError("read_raw_sites needs at least one source")
@@ -140,6 +141,7 @@ def read_raw_sites(*sources: DataFrame) -> DataFrame:
             F.col("analyte").cast("string") if "analyte" in s.columns else F.lit(None).cast("string").alias("analyte"),
             F.col("source_file").cast("string"),
             F.col("line_no").cast("bigint"),
+            *keep,
         ]
         parts.append(s.select(*cols))
     out = parts[0]

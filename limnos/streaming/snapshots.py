@@ -20,38 +20,43 @@ from pyspark.sql import functions as F
 
 from limnos.sources.tables import SUCCESS_MARKER, _fs
 
-BATCH_PREFIX = "batch="
-BASE_PREFIX = "base="
+FOLDER = "log="
+CHANGES, BASE = "changes", "base"
 
 
-def _complete(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """The last complete folder of each id, in the order of the ids."""
+def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """The last complete folder of each batch id, in the order of the ids."""
     fs, p = _fs(spark, path)
     found = []
     for status in fs.listStatus(p) if fs.exists(p) else []:
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        if name.startswith(FOLDER) and f"-{kind}-" in name:
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)
             if fs.exists(marker):
                 written = fs.getFileStatus(marker).getModificationTime()
-                found.append((int(name[len(prefix):].split("-")[0]), written, f"{path.rstrip('/')}/{name}"))
+                found.append((int(name[len(FOLDER):].split("-")[0]), written, f"{path.rstrip('/')}/{name}"))
     return {number: folder for number, _, folder in sorted(found)}
 
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:
     """The newest base, if any, then the folders of the batches after it."""
-    bases = _complete(spark, path, BASE_PREFIX)
+    bases = _complete(spark, path, BASE)
     last = max(bases, default=-1)
-    changes = [folder for number, folder in _complete(spark, path, BATCH_PREFIX).items() if number > last]
+    changes = [folder for number, folder in _complete(spark, path, CHANGES).items() if number > last]
     return ([bases[last]] if bases else []) + changes
 
 
-def _newest_rows(spark: SparkSession, folders: list[str], keys: Sequence[str]) -> DataFrame:
-    rows = spark.read.parquet(*folders)
-    number = F.regexp_extract("_metadata.file_path", f"(?:{BATCH_PREFIX}|{BASE_PREFIX})([0-9]+)-[^/]*/[^/]*$", 1).cast("long")
-    others = [c for c in rows.columns if c not in keys]
-    newest = F.max(F.struct(number.alias("_batch"), *others)).alias("_newest")
-    return rows.groupBy(*keys).agg(newest).select(*[c if c in keys else F.col(f"_newest.{c}").alias(c) for c in rows.columns])
+def next_batch_id(spark: SparkSession, path: str) -> int:
+    """The id after those of all complete batches."""
+    return max(_complete(spark, path, CHANGES), default=-1) + 1
+
+
+def _newest_rows(spark: SparkSession, path: str, folders: list[str], keys: Sequence[str]) -> DataFrame:
+    # The folders' names come with the rows; they begin with the batch id and sort by it.
+    rows = spark.read.option("basePath", path).parquet(*folders)
+    columns = [c for c in rows.columns if f"{c}=" != FOLDER]
+    newest = F.max(F.struct(FOLDER[:-1], *[c for c in columns if c not in keys])).alias("_newest")
+    return rows.groupBy(*keys).agg(newest).select(*[c if c in keys else F.col(f"_newest.{c}").alias(c) for c in columns])
 
 
 def _size(spark: SparkSession, folders: list[str]) -> int:
@@ -62,17 +67,26 @@ def _size(spark: SparkSession, folders: list[str]) -> int:
     return sum(sizes)
 
 
-def upsert_batch(updates: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
-    """Write the changed rows of ``batch_id``, one for each changed key, and compact the log if it is due."""
+def upsert_batch(
+    updates: DataFrame, batch_id: int, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+) -> None:
+    """Write the changed rows of ``batch_id``, one for each changed key, and compact the log if it is due.
+
+    ``partition_by`` names keys by which the files are laid out, so that readers can skip the others.
+    """
     spark = updates.sparkSession
-    suffix = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    updates.write.parquet(f"{path.rstrip('/')}/{BATCH_PREFIX}{suffix}")
+
+    def write(rows: DataFrame, kind: str) -> None:
+        folder = f"{path.rstrip('/')}/{FOLDER}{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+    write(updates, CHANGES)
     folders = current_folders(spark, path)
     if len(folders) > 1 and _size(spark, folders[1:]) >= _size(spark, folders[:1]):
-        _newest_rows(spark, folders, keys).write.parquet(f"{path.rstrip('/')}/{BASE_PREFIX}{suffix}")
+        write(_newest_rows(spark, path, folders, keys), BASE)
 
 
 def read_snapshot(spark: SparkSession, path: str, empty: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The current rows, or ``empty`` (a frame of the same schema) before the first batch."""
     folders = current_folders(spark, path)
-    return _newest_rows(spark, folders, keys) if folders else empty
+    return _newest_rows(spark, path, folders, keys) if folders else empty

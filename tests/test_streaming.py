@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from limnos.operators import cleaning, sites, summaries
 from limnos.sources.raw import read_raw_sites
 from limnos.streaming import jobs
-from limnos.streaming.snapshots import BASE_PREFIX, read_snapshot, upsert_batch
+from limnos.streaming.snapshots import BASE, read_snapshot, upsert_batch
 from tests.compare import assert_same_rows
 from tests.conftest import tables
 
@@ -132,4 +132,4 @@ def test_a_replayed_batch_counts_once_and_the_log_is_compacted(spark, run_dir):
     upsert_batch(batch(("a", 2), ("c", 2)), 1, run_dir, ["k"])
     upsert_batch(batch(("b", 3),), 2, run_dir, ["k"])
     assert sorted(map(tuple, read_snapshot(spark, run_dir, batch(("x", 0)), ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 2)]
-    assert any(name.startswith(BASE_PREFIX) for name in os.listdir(run_dir))
+    assert any(f"-{BASE}-" in name for name in os.listdir(run_dir))
