@@ -2,16 +2,24 @@
 
 In mail and forum messages, ``>`` marks quoted lines, ``>>`` lines quoted twice.
 Consecutive lines of one level are a passage. Mail programs wrap quoted text anew, so
-a passage's overlapping runs of words, not its lines, are looked up among those that
-other messages wrote themselves. The message that wrote the least nested ones is what
-a reply answers.
+a passage's overlapping runs of words, not its lines, are looked up in earlier messages of
+the conversation. A message that a reply quotes holds the same runs one level less deep.
+Passages found that way are quotes and go; marked lines that no message wrote, such as
+prompts of an interpreter or quotations from books, are the author's own text and stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnos.llm.words import hash_words, mix, split_words
 from limnos.session import checkpointed
 
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
@@ -19,36 +27,85 @@ QUOTE_MARKS = r"^(?:[ \t]*>)+"
 RUN_WORDS = 5
 
 
-def quote_level(line: Column) -> Column:
-    """Number of quote marks in front of a line."""
-    return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 0), "[^>]", ""))
-
-
-def _line_words(line: Column) -> Column:
-    """Words of a line without quote marks and case."""
-    return F.array_remove(F.split(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"\s+"), "")
-
-
-def _runs(words: Column, levels: Column) -> Column:
-    """Quote level and hash of all word runs within passages, given each word's level."""
-
-    def run(_: Column, i: Column) -> Column:
-        level, same, length = F.get(levels, i), F.lit(True), F.lit(1)
+def _level_key(hashes: np.ndarray, levels: np.ndarray) -> pa.Array:
+    return pa.array(mix(hashes + levels.astype(np.uint64)).view(np.int64))
+
+
+def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word runs of messages ``(conv_id, turn, text)`` with the number of their passage in the message."""
+    for batch in batches:
+        lines = pc.split_pattern(batch.column(2).fill_null(""), "\n")
+        message = pc.list_parent_indices(lines).to_numpy()
+        lines = pc.list_flatten(lines)
+        plain = pc.replace_substring_regex(lines, QUOTE_MARKS, "")
+        level = (pc.count_substring(lines, ">").to_numpy() - pc.count_substring(plain, ">").to_numpy()).astype(np.int64)
+        begins = np.ones(len(level), dtype=bool)
+        begins[1:] = (level[1:] != level[:-1]) | (message[1:] != message[:-1])
+        passage = np.cumsum(begins)
+
+        found = list(split_words(plain))
+        word = np.concatenate([np.zeros(0, np.uint64), *map(hash_words, found)])
+        in_line = np.concatenate([np.zeros(0, np.int64), *[np.diff(words.bounds) for words in found]])
+        line = np.repeat(np.arange(len(in_line)), in_line)
+        # chains[n] has the hash of n + 1 words from each word on.
+        chains = [word]
         for n in range(1, RUN_WORDS):
-            same = same & F.coalesce(F.get(levels, i + n) == level, F.lit(False))
-            length = length + same.cast("int")
-        begins = F.coalesce(F.get(levels, i - 1) != level, F.lit(True))
-        return F.when(begins | same, F.struct(level.alias("level"), F.xxhash64(F.slice(words, i + 1, length)).alias("hash")))
+            chains.append(mix(chains[-1][:-1] + np.uint64(n)) + word[n:] if len(word) > n else word[:0])
+
+        inside = passage[line]
+        whole = np.flatnonzero(inside[: len(chains[-1])] == inside[RUN_WORDS - 1 :]) if len(chains[-1]) else np.zeros(0, np.int64)
+        starts, sizes = [whole], [np.full(len(whole), RUN_WORDS)]
+        in_passage = np.bincount(inside, minlength=passage[-1] + 1 if len(passage) else 1)
+        several_lines = in_passage[passage] != in_line
+        for first, count, listed in (
+            (np.cumsum(in_line) - in_line, in_line, True),
+            ((np.cumsum(in_passage) - in_passage)[passage], in_passage[passage], begins & several_lines),
+        ):
+            short = np.flatnonzero((count > 0) & (count < RUN_WORDS) & listed)
+            starts.append(first[short])
+            sizes.append(count[short])
+        start, size = np.concatenate(starts), np.concatenate(sizes)
+        hashes = np.zeros(len(start), dtype=np.uint64)
+        for n, chain in enumerate(chains, 1):
+            hashes[size == n] = chain[start[size == n]]
+
+        at = line[start]
+        first_passage = passage[np.searchsorted(message, message[at])]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column(0).take(pa.array(message[at])),
+                batch.column(1).take(pa.array(message[at])),
+                pa.array(passage[at] - first_passage, pa.int64()),
+                pa.array(level[at]),
+                _level_key(hashes, level[at]),
+                _level_key(hashes, level[at] + 1),
+                _level_key(hashes, np.ones(len(at), dtype=np.int64)),
+            ],
+            names=["conv_id", "turn", "passage", "level", "run", "quoted_as", "first_quoted_as"],
+        )
+
 
-    return F.filter(F.transform(words, run), lambda found: found.isNotNull())
+def own_text(text: str, quotes: set[int]) -> str:
+    """A message without the passages in ``quotes`` and the lines that introduce them, as in "Ann wrote:"."""
+    kept, passage, before = [], -1, None
+    for line in text.split("\n"):
+        level = re.match(QUOTE_MARKS, line)
+        level = level[0].count(">") if level else 0
+        if level != before:
+            passage, before = passage + 1, level
+            if passage in quotes and kept and kept[-1].rstrip().endswith(":") and not re.match(QUOTE_MARKS, kept[-1]):
+                kept.pop()
+        if passage not in quotes:
+            kept.append(line)
+    return "\n".join(kept).strip()
 
 
-def own_text(text: Column) -> Column:
-    """A message without quoted lines and the lines that introduce them, as in "Ann wrote:"."""
-    # An introduction ends with a colon, and quoted lines follow.
-    plain = F.regexp_replace(text, r"(?m)^(?![ \t]*>)[^\n]*:[ \t]*\r?\n(?=[ \t]*>)", "")
-    plain = F.regexp_replace(plain, r"(?m)^[ \t]*>[^\n]*(?:\n|\z)", "")
-    return F.regexp_replace(plain, r"^\s+|\s+\z", "")
+def _without_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, quotes = batch.column("text").to_pylist(), batch.column("quotes").to_pylist()
+        own = [None if text is None else own_text(text, set(found or ())) for text, found in zip(texts, quotes)]
+        kept = batch.drop_columns(["text", "quotes"])
+        yield kept.append_column("text", pa.array(own, pa.string()))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -59,32 +116,45 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``text`` without quotes. Sorted by ``root``, ``depth`` and ``turn``, the rows of a
     conversation stand in reply order.
 
-    A reply quotes an earlier turn of its conversation. If several wrote words that it
-    quotes, the least nested quotes decide, then the number of word runs, then the latest
-    turn. A message that quotes nothing known starts a thread. Null texts stay null.
-    Repeated rows of a conversation and turn are one message; the first text in order
-    counts. Rows with a null conversation or turn start threads of their own.
+    A reply quotes an earlier turn of its conversation. Each quoted run counts for the latest
+    earlier turn that has it one level less deep; for runs that are quoted more than once also for the
+    latest turn that wrote them, should the message between be missing. The former decide first, then the least
+    nested quotes, then the number of runs, then the latest turn. A message that quotes nothing known
+    starts a thread. A marked passage is taken out if more than half of its runs were found.
+
+    Null texts stay null. Repeated rows of a conversation and turn are one message; the first
+    text in order counts. Rows with a null conversation or turn start threads of their own, and
+    keep their text.
     """
     named = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string"), F.col("text").cast("string"))
     loose = named.where("conv_id IS NULL OR turn IS NULL")
     single = checkpointed(
         named.where("conv_id IS NOT NULL AND turn IS NOT NULL").groupBy("conv_id", "turn").agg(F.min(F.struct("text", "role")).alias("first")).select("conv_id", "turn", "first.role", "first.text")
     )
-    lines = single.select(
-        "conv_id", "turn", F.transform(F.split("text", r"\r?\n", -1), lambda line: F.struct(quote_level(line).alias("level"), _line_words(line).alias("words"))).alias("lines")
+    conversation = f"conv_id {single.schema['conv_id'].dataType.simpleString()}"
+    runs = checkpointed(
+        single.select("conv_id", "turn", "text").mapInArrow(
+            _list_runs, f"{conversation}, turn long, passage long, level long, run long, quoted_as long, first_quoted_as long"
+        )
+    )
+    no_one = F.lit(None).cast("long")
+    # Level of a quote, or 0 if the quoted message itself is to be found.
+    uses = runs.select("conv_id", F.col("quoted_as").alias("key"), "turn", F.col("turn").alias("holder"), no_one.alias("passage"), no_one.alias("nested"))
+    for rows, key, nested in (("level > 0", "run", F.lit(0).cast("long")), ("level > 1", "first_quoted_as", F.col("level"))):
+        uses = uses.union(runs.where(rows).select("conv_id", key, "turn", no_one, "passage", nested))
+    # One pass in turn order, however many turns repeat a phrase.
+    earlier = Window.partitionBy("conv_id", "key").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    per_passage = checkpointed(
+        uses.withColumn("source", F.max("holder").over(earlier)).where("nested IS NOT NULL")
+        .groupBy("conv_id", "turn", "passage", "nested", "source").agg(F.count("*").alias("n"))
     )
-    words = lines.select(
-        "*",
-        F.flatten("lines.words").alias("words"),
-        F.flatten(F.transform("lines", lambda line: F.array_repeat(line["level"], F.size(line["words"])))).alias("levels"),
+    evidence = per_passage.where("source IS NOT NULL").groupBy("conv_id", "turn", "nested", "source").agg(F.sum("n").alias("n"))
+    parents = evidence.groupBy("conv_id", "turn").agg(F.max_by("source", F.struct(-F.col("nested"), "n", "source")).alias("reply_to"))
+    found = F.sum(F.when(F.col("source").isNotNull(), F.col("n")))
+    quotes = (
+        per_passage.groupBy("conv_id", "turn", "passage", "nested").agg((2 * found > F.sum("n")).alias("known")).where("known")
+        .groupBy("conv_id", "turn").agg(F.collect_set("passage").alias("quotes"))
     )
-    short = F.filter("lines", lambda line: F.size(line["words"]).between(1, RUN_WORDS - 1))
-    whole = F.transform(short, lambda line: F.struct(line["level"].alias("level"), F.xxhash64(line["words"]).alias("hash")))
-    runs = words.select("conv_id", "turn", F.explode(F.array_distinct(F.concat(_runs(F.col("words"), F.col("levels")), whole))).alias("run")).select("conv_id", "turn", "run.level", "run.hash")
-    written = runs.where("level = 0").select("conv_id", "hash", F.col("turn").alias("writer"))
-    quoted = runs.where("level > 0")
-    evidence = quoted.join(written, ["conv_id", "hash"]).where("writer < turn").groupBy("conv_id", "turn", "level", "writer").agg(F.count("*").alias("n"))
-    parents = evidence.groupBy("conv_id", "turn").agg(F.max_by("writer", F.struct(-F.col("level"), "n", "writer")).alias("reply_to"))
 
     known = checkpointed(
         single.select("conv_id", "turn").join(parents, ["conv_id", "turn"], "left")
@@ -99,6 +169,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
         known = further.drop("moved")
         if further.where("moved").isEmpty():
             break
-    ordered = single.join(known, ["conv_id", "turn"]).select("conv_id", "turn", "role", "reply_to", "root", "depth", own_text(F.col("text")).alias("text"))
-    alone = loose.select("conv_id", "turn", "role", F.lit(None).cast("long").alias("reply_to"), F.col("turn").alias("root"), F.lit(0).cast("long").alias("depth"), own_text(F.col("text")).alias("text"))
-    return ordered.union(alone)
+    ordered = single.join(known, ["conv_id", "turn"]).join(quotes, ["conv_id", "turn"], "left")
+    alone = loose.select("*", no_one.alias("reply_to"), F.col("turn").alias("root"), F.lit(0).cast("long").alias("depth"), F.lit(None).cast("array<long>").alias("quotes"))
+    columns = ["conv_id", "turn", "role", "reply_to", "root", "depth"]
+    return ordered.select(*columns, "text", "quotes").union(alone.select(*columns, "text", "quotes")).mapInArrow(
+        _without_quotes, f"{conversation}, turn long, role string, reply_to long, root long, depth long, text string"
+    )

@@ -53,9 +53,9 @@ def test_replies_follow_their_quotes(spark):
         (1, 1): (0, 0, 1, "Next to the bridge."),
         (1, 2): (0, 0, 1, "Run!"),
         (1, 3): (1, 0, 2, "Thanks."),
-        (1, 4): (None, 4, 0, "New topic: none"),
+        (1, 4): (None, 4, 0, "> never written\nNew topic: none"),
         (1, 5): (None, 5, 0, None),
-        (None, 0): (None, 0, 0, "Lost"),
+        (None, 0): (None, 0, 0, "> Run!\nLost"),
     }
 
 
@@ -70,3 +70,23 @@ def test_replies_follow_quotes_that_are_wrapped_anew(spark):
     ]
     found = quotation_links.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     assert {r.turn: r.reply_to for r in found.collect()} == {0: None, 1: None, 2: 0, 3: 2}
+
+
+def test_marked_text_that_nobody_wrote_stays(spark):
+    # Invented messages.
+    prompt = "Type this in the interpreter:\n>>> print(1)\n1\nThat is all."
+    book = "As it says there:\n> Two things fill the mind with ever new wonder.\nWho knows the rest?"
+    reply = "He wrote:\n> As it says there:\n> > Two things fill the mind with\n> > ever new wonder.\n> Who knows the rest?\nI do."
+    rows = [(1, 0, "a", prompt), (1, 1, "b", book), (1, 2, "c", reply), (2, 0, "a", "Sent:\n>> Two things fill the mind with ever new wonder.")]
+    found = quotation_links.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {(r.conv_id, r.turn): (r.reply_to, r.text) for r in found.collect()} == {
+        (1, 0): (None, prompt), (1, 1): (None, book), (1, 2): (1, "I do."), (2, 0): (None, rows[3][3])
+    }
+
+
+def test_a_phrase_in_every_turn_links_to_the_turn_before(spark):
+    # Invented messages.
+    rows = spark.range(3000).selectExpr("'c' AS conv_id", "id AS turn", "'a' AS role", "'> the same old words again\nthe same old words again' AS text")
+    found = quotation_links.link_replies(rows)
+    assert found.where("reply_to = turn - 1 AND depth = turn AND root = 0 AND text = 'the same old words again'").count() == 2999
+    assert quotation_links.link_replies(rows.limit(0)).isEmpty()
