@@ -67,26 +67,35 @@ def _document_sets(text: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             yield shingle_set(hashes[words.bounds[i] : words.bounds[i + 1]], shingle_words)
 
 
+def _set_sum(shingles: np.ndarray) -> int:
+    return int(np.add.reduce(mix(shingles)).view(np.int64)) if len(shingles) else 0
+
+
+def _set_xor(shingles: np.ndarray) -> int:
+    return int(np.bitwise_xor.reduce(shingles).view(np.int64)) if len(shingles) else 0
+
+
 def _signer(shingle_words: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, set_sum, set_xor, bands = [], [], [], []
             for shingles in _document_sets(batch.column(1), shingle_words):
                 size.append(len(shingles))
-                set_sum.append(np.add.reduce(mix(shingles)).view(np.int64) if len(shingles) else 0)
-                set_xor.append(np.bitwise_xor.reduce(shingles).view(np.int64) if len(shingles) else 0)
+                set_sum.append(_set_sum(shingles))
+                set_xor.append(_set_xor(shingles))
                 bands.append(band_keys(min_max_signature(shingles)).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
             lengths = np.cumsum([0, *map(len, bands)], dtype=np.int32)
             values = np.concatenate(bands) if bands else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(2),
                     pa.array(size, pa.int64()),
                     pa.array(set_sum, pa.int64()),
                     pa.array(set_xor, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(lengths), pa.array(values)),
                 ],
-                names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands"],
+                names=["doc_id", "text_hash", "n_shingles", "set_sum", "set_xor", "bands"],
             )
 
     return sign
@@ -134,44 +143,34 @@ def link_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.n
 
 def _linker(shingle_words: int) -> Callable:
     def link(group: pa.Table) -> pa.Table:
-        nodes = group.column("node").to_numpy()
         text = group.column("text").combine_chunks()
         chunks = text.chunks if isinstance(text, pa.ChunkedArray) else [text]
-        labels = link_sets([s for chunk in chunks for s in _document_sets(chunk, shingle_words)])
-        return pa.table({"node": nodes, "root": nodes[labels]})
+        sets = [s for chunk in chunks for s in _document_sets(chunk, shingle_words)]
+        # Rows that repeat the doc_id of a node with another text aren't the node.
+        content = group.column("node").combine_chunks().field("content").to_pylist()
+        own = [i for i, shingles in enumerate(sets) if _set_sum(shingles) ^ _set_xor(shingles) == content[i]]
+        nodes = group.column("node").take(pa.array(own, pa.int64()))
+        labels = link_sets([sets[i] for i in own])
+        return pa.table({"node": nodes, "root": nodes.take(pa.array(labels))})
 
     return link
 
 
-def near_duplicate_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Class of every row of ``documents`` (``doc_id`` integer, ``text``, other columns ignored).
-
-    Returns ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``, one row per
-    input row. Texts are compared without the case of A-Z, in words separated by
-    ASCII white space. Documents whose sets of runs of ``shingle_words`` words share at
-    least 80 % of their union are linked, and ``component_id`` is the smallest doc_id that links lead to.
-
-    Null texts and texts without a word have an empty set and are a class of their
-    own each. A row without a doc_id is never the kept one of a class with ids; in a
-    class without any it has a null component and is kept. Rows that repeat a doc_id
-    get the class of their own text.
-
-    Exact copies are merged first. Each different set sends its band keys, and all
-    sets of a band point to the smallest id in it. The components of these pointers
-    are small groups that hold every link; each is compared on whole sets. A group
-    with more than BLOCK_SHINGLES shingles is dealt into blocks, and each two blocks
-    are compared by a task of their own.
-    """
+def _classify(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """The class of every row of ``documents``, with ``text_hash``, which tells apart rows that repeat a doc_id."""
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = checkpointed(
-        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-            _signer(shingle_words), "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>"
+        texts.select("*", F.xxhash64("text")).mapInArrow(
+            _signer(shingle_words), "doc_id long, text_hash long, n_shingles long, set_sum long, set_xor long, bands array<long>"
         )
     )
     content = ["n_shingles", "set_sum", "set_xor"]
+    # A node is one content. Nodes sort by doc_id, and so do the classes that are named for their first node.
+    node = F.struct(F.min("doc_id").alias("doc_id"), F.col("set_sum").bitwiseXOR(F.col("set_xor")).alias("content"))
     nodes = checkpointed(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(*content)
-        .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+        .agg(node.alias("node"), F.first("bands").alias("bands"))
     )
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
@@ -182,34 +181,69 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = SHINGLE_WO
     dealt = (
         placed.join(blocks, "component")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .select("node", "component", F.expr("transform(sequence(0, blocks - 1), b -> struct(least(own, b) AS i, greatest(own, b) AS j))").alias("pairs"))
+        .select(
+            "node", F.col("node.doc_id").alias("doc_id"), "component",
+            F.expr("transform(sequence(0, blocks - 1), b -> struct(least(own, b) AS i, greatest(own, b) AS j))").alias("pairs"),
+        )
     )
     links = (
-        documents.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-        .join(dealt, "node")
+        texts.join(dealt, "doc_id")
         .select("node", "text", "component", F.explode("pairs").alias("pair"))
         .select("node", "text", "component", "pair.i", "pair.j")
         .groupBy("component", "i", "j")
-        .applyInArrow(_linker(shingle_words), "node long, root long")
+        .applyInArrow(_linker(shingle_words), "node struct<doc_id: long, content: long>, root struct<doc_id: long, content: long>")
     )
     linked = connected_components(links)
     classes = (
         nodes.join(linked, nodes.node == linked.id, "left")
-        .select(*content, F.coalesce("component", "node").alias("class_id"))
+        .select(*content, "node", F.coalesce("component", "node").alias("class"))
     )
+    # The kept row has the text and the id of the class's first node.
+    first = (F.col("class") == F.col("node")) & (F.col("doc_id") == F.col("class.doc_id"))
     return (
         signed.drop("bands")
         .join(classes, content, "left")
-        .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
+        .select(
+            "doc_id", "text_hash", "n_shingles", F.coalesce("class.doc_id", "doc_id").alias("component_id"),
+            F.when(F.col("class").isNull(), True).otherwise(F.coalesce(first, F.lit(False))).alias("kept"),
+        )
     )
 
 
+def near_duplicate_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Class of every row of ``documents`` (``doc_id`` integer, ``text``, other columns ignored).
+
+    Returns ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``, one row per
+    input row. Texts are compared without the case of A-Z, in words separated by
+    ASCII white space. Documents whose sets of runs of ``shingle_words`` words share at
+    least 80 % of their union are linked, and ``component_id`` is the smallest doc_id that links lead to.
+
+    Null texts and texts without a word have an empty set and are a class of their
+    own each. A row without a doc_id is never the kept one of a class with ids; in a
+    class without any it has a null component and is kept. Classes belong to texts, so rows that
+    repeat a doc_id with different texts each get the class of their own text.
+
+    Exact copies are merged first. Each different set sends its band keys, and all
+    sets of a band point to the smallest id in it. The components of these pointers
+    are small groups that hold every link; each is compared on whole sets. A group
+    with more than BLOCK_SHINGLES shingles is dealt into blocks, and each two blocks
+    are compared by a task of their own.
+    """
+    return _classify(documents, shingle_words).drop("text_hash")
+
+
 def keep_one_of_each_class(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``documents`` with one row for each near-duplicate class; rows that repeat a doc_id count once."""
-    removed = near_duplicate_classes(documents, shingle_words).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    identified = documents.where("doc_id IS NOT NULL").join(removed, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return identified.select(documents.columns).unionByName(documents.where("doc_id IS NULL"))
+    """``documents`` with one row for each near-duplicate class.
+
+    Rows that repeat both doc_id and text count once; rows that repeat only the doc_id are
+    judged by their texts. Rows without a doc_id stay.
+    """
+    removed = _classify(documents, shingle_words).where("NOT kept AND doc_id IS NOT NULL").select("doc_id", "text_hash").distinct()
+    carried = documents.where("doc_id IS NOT NULL").select(
+        F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    )
+    identified = carried.join(removed, ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text_hash"])
+    return identified.select(*[F.col(f"row.`{c}`") for c in documents.columns]).unionByName(documents.where("doc_id IS NULL"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,18 @@ def test_one_of_each_class_stays_with_all_columns(documents, empty):
     assert near_duplicates.keep_one_of_each_class(empty).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_texts(spark):
+    near = TEXTS[3].rsplit(" ", 1)[0] + " end."
+    rows = [(3, TEXTS[3], "first"), (7, near, "near copy"), (7, TEXTS[9], "unlike any other"), (7, TEXTS[9], "unlike any other"), (8, near + " x", "near copy"), (9, TEXTS[9] + " y", "copy of 7")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, text_hash string")
+    found = near_duplicates.near_duplicate_classes(documents).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [
+        (3, 3, True), (7, 3, False), (7, 7, True), (7, 7, True), (8, 3, False), (9, 7, False)
+    ]
+    kept = near_duplicates.keep_one_of_each_class(documents)
+    assert sorted(r.text_hash for r in kept.collect()) == ["first", "unlike any other"]
+
+
 def test_texts_that_share_phrases_only_both_stay(spark):
     words = TEXTS[8].split()
     edited = " ".join("other" if i in (15, 30, 45) else word for i, word in enumerate(words))
