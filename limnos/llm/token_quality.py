@@ -168,8 +168,10 @@ def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str]
     spark = documents.sparkSession
     with open(vocabulary_path, "rb") as file:
         ranks_file = spark.sparkContext.broadcast(file.read())
+    carry = carry or documents.columns
+    own_name = "language" + "_" * max(map(len, carry))  # longer than any other name
     carried = documents.select(
-        F.struct(*(carry or documents.columns), F.col("lang").cast("string").alias("_language")).alias("carried"),
+        F.struct(*carry, F.col("lang").cast("string").alias(own_name)).alias("carried"),
         F.col("text").cast("string").alias("text"),
     )
     kind = carried.schema["carried"].dataType.simpleString()
@@ -177,13 +179,13 @@ def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str]
 
     total = measured.count()
     common = (
-        measured.groupBy("carried._language")
+        measured.groupBy(F.col("carried")[own_name].alias("language"))
         .count()
-        .where((F.col("count") >= LEAST_LANGUAGE_SHARE * total) & F.col("_language").isNotNull())
-        .select("_language")
+        .where((F.col("count") >= LEAST_LANGUAGE_SHARE * total) & F.col("language").isNotNull())
+        .select("language")
     )
     languages = [row[0] for row in common.collect()]  # at most 1 / LEAST_LANGUAGE_SHARE
-    language = F.col("carried._language")
+    language = F.col("carried")[own_name]
     judged = measured.withColumns(
         {
             "band_language": F.when(language.isin(languages), language).otherwise(""),
@@ -230,4 +232,6 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document of a corpus."""
     documents = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     judged = judge_documents(documents, default_vocabulary(), carry=["doc_id"])
-    return judged.select("carried.doc_id", *[c for c in judged.columns if c != "carried"])
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdict = [*counts, "base_failed", "kept"]
+    return judged.select("carried.doc_id", *verdict, *[c for c in judged.columns if c not in ("carried", *verdict)])
