@@ -8,6 +8,8 @@ tell which value a pseudonym stands for. All steps are Column expressions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,28 @@ DIGITS = "0123456789"
 HEX_DIGITS = "0123456789abcdef"
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
+LATIN_CAPITALS = CAPITALS[:26]
+#: Letters that keep their script in mail names; first and last code point.
+SCRIPTS = ["".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in ("αω", "ΑΡ", "ΣΩ", "ая", "АЯ", "את", "あん", "アン")]
 
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 HEX_KEY = r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}+(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
+ADDRESS_6 = (
+    r"(?<![\p{L}\p{N}:.])(?=[0-9A-Fa-f:]*::|(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f])"
+    r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){1,7}+(?:::)?(?![\p{L}\p{N}:])"
+)
+IBAN = r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}+|(?: [A-Z0-9]{4}){2,7}+(?: [A-Z0-9]{1,3})?+)(?![\p{L}\p{N}])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d.-])[2-9]\d\d[.-]\d{3}[.-]\d{4}(?![\d-])"
 DATE = r"(?<![\d.-])(?:(?:18|19|20|21)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:18|19|20|21)\d\d|\d\d/\d\d/(?:18|19|20|21)\d\d)(?![\d-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 #: Everything that may be personal; validation follows.
-CANDIDATE = "|".join([MAIL, HEX_KEY, ADDRESS, PHONE, DATE, CARD])
+CANDIDATE = "|".join([MAIL, HEX_KEY, IBAN, ADDRESS_6, ADDRESS, PHONE, DATE, CARD])
 
 #: Days from 1800-01-01 to 2199-12-31, a whole calendar cycle, as a product of two numbers.
 DATE_FACTORS = (189, 773)
+#: Four in ten dates have a day up to 12, so as good as none is left after so many permutations.
+REPEATS = 40
 
 
 def _characters(text: Column) -> Column:
@@ -124,10 +136,41 @@ def permute_address(address: Column, key: Column) -> Column:
     return F.when(F.array_max(parts) <= 255, F.concat_ws(".", *pieces))
 
 
+def iban_remainder(iban: Column) -> Column:
+    """Remainder by 97 of an account number without spaces, its first four characters put last and letters as 10 to 35."""
+    moved = F.concat(F.substr(iban, F.lit(5), F.length(iban)), F.substr(iban, F.lit(1), F.lit(4)))
+
+    def add(total: Column, character: Column) -> Column:
+        value = F.instr(F.lit(DIGITS + LATIN_CAPITALS), character) - 1
+        return (total * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    return F.aggregate(_characters(moved), F.lit(0), add)
+
+
+def permute_iban(iban: Column, key: Column) -> Column:
+    """An account number of the same country and layout with right check digits; null if those of ``iban`` are wrong."""
+    plain = F.replace(iban, F.lit(" "), F.lit(""))
+    country = F.substr(plain, F.lit(1), F.lit(2))
+    account = permute_text(F.substr(plain, F.lit(5), F.length(plain)), key, "account", [DIGITS, LATIN_CAPITALS])
+    check = F.lpad((98 - iban_remainder(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
+    mixed = F.concat(country, check, account)
+    spaced = F.rtrim(F.regexp_replace(mixed, "(.{4})", "$1 "))
+    return F.when(iban_remainder(plain) == 1, F.when(iban.contains(" "), spaced).otherwise(mixed))
+
+
+def permute_mail_name(name: Column, key: Column) -> Column:
+    """A mail name with letters of the same scripts, in hexadecimal digits if it has letters of others."""
+    alphabets = [DIGITS, LETTERS, CAPITALS, *SCRIPTS]
+    other = F.translate(name, "".join(alphabets), "").rlike(r"[\p{L}\p{N}]")
+    spelled = permute_text(F.lower(F.hex(F.encode(name, "UTF-8"))), key, "other mail", [HEX_DIGITS])
+    return F.when(other, spelled).otherwise(permute_text(name, key, "mail", alphabets))
+
+
 def permute_date(date: Column, key: Column) -> Column:
     """A date from 1800 to 2199 in the same format; null for a day that doesn't exist.
 
-    With slashes the month comes first, unless only the other order gives a date.
+    With slashes the month comes first, unless only the other order gives a date. Dates of the
+    latter kind are permuted again until they are of that kind, so that different dates stay different.
     """
     formats = ["yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]
     first = F.lit("1800-01-01").cast("date")
@@ -140,8 +183,15 @@ def permute_date(date: Column, key: Column) -> Column:
 
     def permuted(layout: str) -> Column:
         days = F.datediff(F.try_to_timestamp(date, F.lit(layout)).cast("date"), first).cast("long")
-        start = F.struct(F.floor(days / low).alias("a"), (days % low).alias("b"))
-        mixed = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS // 2)), start, turn, lambda p: p["a"] * low + p["b"])
+
+        def mix(days: Column) -> Column:
+            start = F.struct(F.floor(days / low).alias("a"), (days % low).alias("b"))
+            return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS // 2)), start, turn, lambda p: p["a"] * low + p["b"])
+
+        mixed = mix(days)
+        if layout == "dd/MM/yyyy":
+            readable = lambda days: F.dayofmonth(F.date_add(first, days.cast("int"))) <= 12
+            mixed = F.aggregate(F.sequence(F.lit(1), F.lit(REPEATS)), mixed, lambda d, _: F.when(readable(d), mix(d)).otherwise(d))
         return F.when(days.isNotNull(), F.date_format(F.date_add(first, mixed.cast("int")), layout))
 
     return F.coalesce(*map(permuted, formats))
@@ -157,8 +207,10 @@ def pseudonym(value: Column, key: Column) -> Column:
     """Pseudonym of a candidate; a value that isn't valid in its format stays as it is."""
     name = F.substring_index(value, "@", 1)
     return F.coalesce(
-        F.when(value.contains("@"), F.concat(permute_text(name, key, "mail", [DIGITS, LETTERS, CAPITALS]), F.substr(value, F.length(name) + 1, F.length(value))))
+        F.when(value.contains("@"), F.concat(permute_mail_name(name, key), F.substr(value, F.length(name) + 1, F.length(value))))
         .when(value.rlike(f"^(?:{HEX_KEY})$"), permute_hex_key(value, key))
+        .when(value.rlike(f"^(?:{IBAN})$"), permute_iban(value, key))
+        .when(value.rlike(f"^(?:{ADDRESS_6})$"), permute_text(F.lower(value), key, "address 6", [HEX_DIGITS]))
         .when(value.rlike(f"^(?:{ADDRESS})$"), permute_address(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), permute_date(value, key))
         .when(value.rlike(f"^(?:{CARD})$"), permute_card(value, key))
@@ -167,39 +219,53 @@ def pseudonym(value: Column, key: Column) -> Column:
     )
 
 
-def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
-    """``documents`` with the personal data in ``text`` replaced, and ``n_pseudonyms``.
-
-    Covered are payment cards with a right check digit, phone numbers, IPv4
-    addresses, dates from 1800 to 2199, the names in mail addresses, and hexadecimal
-    keys of 32 to 128 digits in either case. Numbers that fail their check, and all other text, stay
-    as they are. Null texts stay null, and they and empty texts have no pseudonyms.
-    """
+def _rewrite(documents: DataFrame, key: str) -> DataFrame:
+    """Each row of ``documents`` as ``row``, its new ``text`` and ``n_pseudonyms``."""
     secret = F.lit(key)
     text = F.col("text").cast("string")
     found = documents.select(
         F.struct(*documents.columns).alias("row"),
-        F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("found"),
+        F.when(text.rlike("[0-9@]|::"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("found"),
     )
     changed = found.select("row", "found", F.transform("found", lambda v: pseudonym(v, secret)).alias("pseudonyms"))
     gaps = F.split(F.col("row.text").cast("string"), CANDIDATE, -1)
     parts = F.zip_with(gaps, "pseudonyms", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     rewritten = F.when(F.size("found") > 0, F.array_join(parts, "")).otherwise(F.col("row.text").cast("string"))
     differs = F.zip_with("found", "pseudonyms", lambda old, new: old != new)
-    return changed.select(
-        *[(rewritten.alias(c) if c == "text" else F.col(f"row.`{c}`")) for c in documents.columns],
-        F.coalesce(F.size(F.filter(differs, lambda d: d)), F.lit(0)).alias("n_pseudonyms"),
-    )
+    n_pseudonyms = F.coalesce(F.size(F.filter(differs, lambda d: d)), F.lit(0))
+    return changed.select("row", rewritten.alias("text"), n_pseudonyms.alias("n_pseudonyms"))
+
+
+def _columns(documents: DataFrame) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns]
+
+
+def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
+    """``documents`` with the personal data in ``text`` replaced, and ``n_pseudonyms``, which takes the place of a column of that name.
+
+    Covered are payment cards and international account numbers with right check digits, phone
+    numbers, IPv4 and IPv6 addresses, dates from 1800 to 2199, the names in mail addresses, and
+    hexadecimal keys of 32 to 128 digits in either case. Numbers that fail their check, and all other text, stay
+    as they are. Null texts stay null, and they and empty texts have no pseudonyms.
+    """
+    others = documents.drop("n_pseudonyms")
+    return _rewrite(others, key).select(*_columns(others), "n_pseudonyms")
 
 
 def session_key(spark: SparkSession) -> str:
-    """Secret of the session; set ``spark.limnos.pseudonym.key`` to one of your own."""
-    return spark.conf.get(KEY_SETTING, "limnos")
+    """Secret of the session, from ``spark.limnos.pseudonym.key``.
+
+    Without one, the session draws a random secret and keeps it in that setting: pseudonyms then agree
+    within the session only, and nobody can undo them later.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def replace_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with pseudonyms in ``text`` and the same columns."""
-    return pseudonymize(documents, session_key(documents.sparkSession)).select(*[F.col(f"`{c}`") for c in documents.columns])
+    return _rewrite(documents, session_key(documents.sparkSession)).select(*_columns(documents))
 
 
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,6 +106,7 @@ def test_quality_rules_count_and_reject(documents, empty, spark):
     judged = {r.carried.doc_id: r for r in token_quality.judge_documents(documents, token_quality.default_vocabulary()).collect()}
     assert (judged[103].n_words, judged[104].n_words, judged[106].n_words) == (0, 0, 1)
     assert judged[103].base_failed and judged[106].base_failed and judged[0].kept
+    documents = documents.withColumn("_language", F.lit(1)).withColumn("language", F.lit(2))
     kept = token_quality.keep_good_documents(documents)
     assert kept.columns == documents.columns and 0 < kept.count() < len(ROWS)
     assert token_quality.keep_good_documents(empty).count() == 0
@@ -183,6 +184,34 @@ def test_hexadecimal_keys_are_replaced_in_either_case(spark):
     assert found[1] == found[0].upper() and found[2] == found[0]
 
 
+def test_names_accounts_and_addresses_in_any_alphabet(spark):
+    # Invented names; the account numbers are the usual examples.
+    values = ["иван.петров@mail.example.com", "Γιώργος7@mail.example.com", "小林@mail.example.com", "DE89370400440532013000",
+              "GB82 WEST 1234 5698 7654 32", "2001:db8:85a3::8a2e:370:7334", "2001:DB8:0:0:8:800:200C:417A"]
+    plain = ["DE88370400440532013000", "10:20:30", "std::vector", "a:b:c", "12::"]
+    rows = [(i, f"({value}), {value}.", 5) for i, value in enumerate(values + plain)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_pseudonyms int")
+    found = pseudonyms.pseudonymize(documents, "secret").orderBy("doc_id").collect()
+    for value, row in zip(values, found):
+        first, second = re.fullmatch(r"\((.+)\), (.+)\.", row.text).groups()
+        assert first == second != value and row.n_pseudonyms == 2
+        assert [c for c in first if c in ":. @"] == [c for c in value if c in ":. @"]
+        assert not set(re.findall(r"[^\W\d_]{3,}", value.split("@")[0])) & set(re.findall(r"[^\W\d_]{3,}", first.split("@")[0]))
+        if value[:2] in ("DE", "GB"):
+            digits = "".join(str(int(c, 36)) for c in first[4:].replace(" ", "") + first[:4])
+            assert first[:2] == value[:2] and int(digits) % 97 == 1
+    assert [row.text for row in found[len(values):]] == [text for _, text, _ in rows[len(values):]]
+    replaced = pseudonyms.replace_personal_data(documents)
+    assert replaced.columns == documents.columns and replaced.first().n_pseudonyms == 5
+
+
+def test_dates_with_slashes_stay_different(spark):
+    days = spark.range(800).select(F.date_add(F.lit("2019-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    texts = days.select(F.explode(F.array(F.date_format("d", "MM/dd/yyyy"), F.date_format("d", "dd/MM/yyyy"))).alias("text")).distinct()
+    found = pseudonyms.pseudonymize(texts, "secret")
+    assert found.select("text").distinct().count() == texts.count() > 1200
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pseudonyms.permute_text(F.col("n"), F.lit("k"), "n", [pseudonyms.DIGITS])).distinct().count() == 1000
