@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 Q = 12
 #: Share of an item's characters that may differ; under 1 / Q, so that the bound is above zero.
 EDIT_SHARE = 0.05
-#: Shorter items say too little to prove a leak.
-LEAST_ITEM_CHARS = 40
 #: Items are searched for in blocks of so many characters, each with a pass over the documents.
-BLOCK_CHARS = 500_000
+BLOCK_CHARS = 4_000_000
+#: Q-grams in more items than this are left out where an item's other q-grams suffice.
+COMMON_ITEMS = 20
+#: Shared q-grams that are counted, and array elements that are aligned, at a time.
+HITS = 2_000_000
+CELLS = 4_000_000
 #: Texts are searched in parts of so many characters.
 PART_CHARS = 1 << 19
 
@@ -38,9 +41,13 @@ class Item(NamedTuple):
 
 
 class Index(NamedTuple):
-    """Items of one block with the places of their q-grams, sorted by q-gram hash."""
+    """Items of one block with the places of their q-grams, sorted by q-gram hash.
+
+    ``least`` has the number of listed q-grams that a text with the item must share.
+    """
 
     items: list[Item]
+    least: np.ndarray
     present: np.ndarray
     hashes: np.ndarray
     places: np.ndarray
@@ -74,33 +81,69 @@ def q_gram_hashes(points: np.ndarray) -> np.ndarray:
 
 
 def build_index(items: list[tuple[int, str]]) -> Index:
+    """Index of items of Q characters or more.
+
+    Items that begin or end alike share many q-grams. If an item's q-grams that few items have must
+    be met even when all others are, only these are listed.
+    """
     known = [Item(i, points, int(EDIT_SHARE * len(points))) for i, points in ((i, code_points(t)) for i, t in items)]
     hashes = [q_gram_hashes(item.text) for item in known]
-    places = np.array([(n, p) for n, h in enumerate(hashes) for p in range(len(h))], dtype=np.int64).reshape(-1, 2)
     all_hashes = np.concatenate([*hashes, np.zeros(0, np.uint64)])
-    order = np.argsort(all_hashes, kind="stable")
+    sizes = np.array([len(h) for h in hashes], dtype=np.int64)
+    item = np.repeat(np.arange(len(known)), sizes)
+    place = np.arange(len(item)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    _, number, times = np.unique(all_hashes, return_inverse=True, return_counts=True)
+    common = times[number] > COMMON_ITEMS
+    least = sizes - Q * np.array([i.budget for i in known], dtype=np.int64)
+    without_common = least - np.bincount(item[common], minlength=len(known))
+    listed = ~common | (without_common < 1)[item]
+    least = np.where(without_common < 1, least, without_common)
+
+    order = np.flatnonzero(listed)[np.argsort(all_hashes[listed], kind="stable")]
     present = np.zeros(1 << _FILTER_BITS, dtype=bool)
-    present[all_hashes >> np.uint64(64 - _FILTER_BITS)] = True
-    return Index(known, present, all_hashes[order], places[order])
+    present[all_hashes[order] >> np.uint64(64 - _FILTER_BITS)] = True
+    return Index(known, least, present, all_hashes[order], np.stack([item, place], axis=1)[order])
 
 
-def edits_in_band(text: np.ndarray, item: np.ndarray, first: int, width: int) -> tuple[int, int]:
-    """Fewest edits that turn some part of ``text`` into ``item``, and where the part ends.
+def edits_in_bands(
+    points: np.ndarray, bounds: np.ndarray, items: list[np.ndarray], first: np.ndarray, width: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits that turn some part of a text into an item, and where the part ends, for many pairs at once.
 
-    Only alignments on the ``width`` diagonals from ``first`` on are considered.
+    Text n has the characters of ``points`` from bounds[n, 0] to bounds[n, 1]. Only alignments on the
+    ``width[n]`` diagonals from ``first[n]`` on are considered.
     """
-    steps = np.arange(width)
-    padded = np.full(width + len(item), 0xFFFFFFFF, dtype=np.uint32)
-    source = first + np.arange(len(padded))
-    inside = (source >= 0) & (source < len(text))
-    padded[inside] = text[source[inside]]
-    cost = np.zeros(width, dtype=np.int64)
-    for i, character in enumerate(item):
-        straight = cost + (padded[i : i + width] != character)
-        straight[:-1] = np.minimum(straight[:-1], cost[1:] + 1)
-        cost = np.minimum.accumulate(straight - steps) + steps
-    best = int(cost.argmin())
-    return int(cost[best]), first + best + len(item)
+    lengths = np.array([len(item) for item in items])
+    padded = np.zeros((len(items), lengths.max()), dtype=np.uint32)
+    for n, item in enumerate(items):
+        padded[n, : len(item)] = item
+    steps = np.arange(width.max(), dtype=np.int32)
+    source = first[:, None] + np.arange(len(steps) + padded.shape[1])
+    inside = (source >= bounds[:, :1]) & (source < bounds[:, 1:])
+    # No character has the number that stands for places outside of a text.
+    window = np.where(inside, points[np.clip(source, 0, len(points) - 1)], np.uint32(0xFFFFFFFF))
+    outside = np.where(steps < width[:, None], 0, 1 << 29).astype(np.int32)
+    cost = outside.copy()
+    for i in range(padded.shape[1]):
+        straight = cost + (window[:, i : i + len(steps)] != padded[:, i : i + 1])
+        straight[:, :-1] = np.minimum(straight[:, :-1], cost[:, 1:] + 1)
+        aligned = np.minimum.accumulate(straight - steps, axis=1) + steps
+        cost = np.where((i < lengths)[:, None], np.maximum(aligned, outside), cost)
+    best = cost.argmin(axis=1)
+    return cost[np.arange(len(items)), best], first + best + lengths
+
+
+def _candidates(index: Index, hit: np.ndarray, at: np.ndarray, text: np.ndarray, low: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Texts, items and bands of diagonals that share enough q-grams, as three rows."""
+    place = index.places[np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(hit))]
+    item, diagonal = place[:, 0], at[hit] - place[:, 1]
+    band = diagonal // (np.array([i.budget for i in index.items])[item] + 1)
+    lowest = band.min() - 1
+    shape = (int(text[-1] - text[0]) + 1, len(index.items), int(band.max() - lowest) + 1)
+    keys = [np.ravel_multi_index((text[hit] - text[0], item, b - lowest), shape) for b in (band, band - 1)]
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    found = np.stack(np.unravel_index(keys, shape))
+    return found[:, counts >= index.least[found[1]]] + np.array([[text[0]], [0], [lowest]])
 
 
 def _leaks_in_part(index: Index, points: np.ndarray, rows: np.ndarray, edges: np.ndarray) -> Iterator[Leak]:
@@ -111,32 +154,30 @@ def _leaks_in_part(index: Index, points: np.ndarray, rows: np.ndarray, edges: np
     times = np.searchsorted(index.hashes, hashes[at], "right") - low
     text = np.searchsorted(edges, at, "right") - 1
     times[at + Q > edges[text + 1]] = 0
-    if not times.sum():
-        return
-    hit = np.repeat(np.arange(len(at)), times)
-    place = index.places[np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(hit))]
-    item, text, diagonal = place[:, 0], text[hit], at[hit] - place[:, 1]
-    budgets = np.array([i.budget for i in index.items])
-    least = np.array([len(i.text) - Q + 1 - i.budget * Q for i in index.items])
-    stride = budgets[item] + 1
-    band = diagonal // stride
-    keys = np.stack([np.tile(text, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
-    order = np.lexsort(keys[::-1])
-    keys = keys[:, order]
-    new = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
-    counts = np.diff(np.append(new, keys.shape[1]))
-    enough = counts >= least[keys[1, new]]
-    verified = set()
-    for (n, i, b), _ in sorted(zip(keys[:, new[enough]].T.tolist(), counts[enough].tolist()), key=lambda found: -found[1]):
-        if (n, i) in verified:
-            continue
-        found = index.items[i]
-        own = points[edges[n] : edges[n + 1]]
-        first = b * (found.budget + 1) - int(edges[n]) - found.budget
-        edits, end = edits_in_band(own, found.text, first, 2 * (found.budget + 1) + 2 * found.budget)
-        if edits <= found.budget:
-            verified.add((n, i))
-            yield Leak(int(rows[n]), found, edits, end)
+    shared = times > 0
+    at, low, times, text = at[shared], low[shared], times[shared], text[shared]
+    # Whole texts are taken together, some at a time.
+    begins = np.flatnonzero(np.diff(text, prepend=-1))
+    before = np.concatenate([[0], np.cumsum(times)])
+    while len(begins):
+        taken = max(1, int(np.searchsorted(before[begins], before[begins[0]] + HITS)) - 1)
+        part = slice(begins[0], begins[taken] if taken < len(begins) else len(at))
+        begins = begins[taken:]
+        hit = np.repeat(np.arange(part.stop - part.start), times[part])
+        found = _candidates(index, hit, at[part], text[part], low[part], times[part])
+        # Items of about the same length are aligned together.
+        found = found[:, np.argsort([len(index.items[i].text) for i in found[1]], kind="stable")]
+        while found.shape[1]:
+            widest = 4 * max(index.items[i].budget for i in found[1]) + 2
+            some, found = np.split(found, [max(1, CELLS // (widest + len(index.items[found[1, -1]].text)))], axis=1)
+            items = [index.items[i] for i in some[1]]
+            budget = np.array([i.budget for i in items])
+            edits, end = edits_in_bands(
+                points, np.stack([edges[some[0]], edges[some[0] + 1]], axis=1), [i.text for i in items],
+                some[2] * (budget + 1) - budget, 4 * budget + 2,
+            )
+            for n in np.flatnonzero(edits <= budget):
+                yield Leak(int(rows[some[0, n]]), items[n], int(edits[n]), int(end[n] - edges[some[0, n]]))
 
 
 def find_leaks(index: Index, texts: list[str | None]) -> list[Leak]:
@@ -174,7 +215,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block: list[tuple[int, str]] = []
     size = 0
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    for item_id, text in rows.where(F.length("text") >= LEAST_ITEM_CHARS).toLocalIterator():
+    for item_id, text in rows.where(F.length("text") >= Q).toLocalIterator():
         if block and size + len(text) > BLOCK_CHARS:
             yield block
             block, size = [], 0
@@ -210,8 +251,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_id``, ``edits`` and ``item_chars``. Case and the kind of white space do not
     count, and up to 5 % of an item's characters may be changed, added or missing.
     Each item is reported once for a row, with the fewest edits that were needed.
-    Null and empty texts contain nothing. Items under 40 characters, or without a
-    text, are not searched for.
+    Null and empty texts contain nothing. Items without a text, or with fewer than the 12 characters
+    of a q-gram, are not searched for; they are words that any text may hold.
 
     The benchmark is read in blocks of bounded size, and each block is searched for in
     one pass over the documents, without a shuffle.
@@ -236,7 +277,10 @@ def _leak_filter(index) -> Callable:
 
 
 def drop_leaking_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that contain no item of ``benchmark``, with all their columns."""
+    """The rows of ``documents`` that contain no item of ``benchmark``, with all their columns.
+
+    Rows with a null or empty text stay. See :func:`benchmark_leaks` for what counts as contained.
+    """
     context = documents.sparkSession.sparkContext
     carried = documents.select(F.struct(*documents.columns).alias("carried"), F.col("text").cast("string").alias("text"))
     for block in _item_blocks(benchmark):

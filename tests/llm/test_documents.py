@@ -151,6 +151,45 @@ def test_benchmark_items_are_found_with_edits(documents, empty, spark):
     assert decontamination.drop_leaking_documents(documents, benchmark.limit(0)).count() == len(ROWS)
 
 
+def fewest_edits(text: str, item: str) -> int:
+    """Fewest edits that turn some part of ``text`` into ``item``, over all alignments."""
+    costs = [0] * (len(text) + 1)
+    for i, character in enumerate(item, 1):
+        above, costs = costs, [i]
+        for j, other in enumerate(text, 1):
+            costs.append(min(above[j - 1] + (character != other), above[j] + 1, costs[-1] + 1))
+    return min(costs)
+
+
+def test_leaks_equal_plain_edit_distance():
+    chance = random.Random(12)
+    items = [(i, prose(600 + i, words)) for i, words in enumerate((3, 5, 8, 12, 20, 30, 12, 12))]
+    items[6:] = [(6, items[3][1][:40] + prose(640, 5)), (7, items[3][1])]
+    texts = [None, "", "x", items[0][1]]
+    for _ in range(60):
+        edited = list(chance.choice(items)[1])
+        for _ in range(chance.randint(0, 8)):
+            edited[chance.randrange(len(edited))] = chance.choice(("", "q", "zz"))
+        texts.append(prose(chance.randrange(99), chance.randint(0, 20)) + "".join(edited) + prose(chance.randrange(99), 3))
+    found = {(leak.row, leak.item.item_id): leak.edits for leak in decontamination.find_leaks(decontamination.build_index(items), texts)}
+    expected = {}
+    for row, text in enumerate(texts):
+        for number, item in items:
+            edits = fewest_edits(text or "", item)
+            if edits <= int(0.05 * len(item)):
+                expected[row, number] = edits
+    assert found.keys() == expected.keys() and len(found) > 20
+    assert all(found[pair] >= expected[pair] for pair in found)
+
+
+def test_items_that_begin_alike_are_told_apart():
+    opening = "Which of the following statements about the river is true"[:54]
+    items = [(i, opening + prose(2000 + i, 6)) for i in range(5000)]
+    texts = [prose(i) + opening + prose(100 + i) for i in range(20)] + [items[77][1]]
+    found = decontamination.find_leaks(decontamination.build_index(items), texts)
+    assert [(leak.row, leak.item.item_id) for leak in found] == [(20, 77)]
+
+
 def test_item_across_the_parts_of_a_long_text_is_found(monkeypatch):
     monkeypatch.setattr(decontamination, "PART_CHARS", 1000)
     index = decontamination.build_index([(1, ITEM)])
