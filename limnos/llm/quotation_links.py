@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnos.llm.words import hash_words, mix, split_words
@@ -27,12 +27,12 @@ QUOTE_MARKS = r"^(?:[ \t]*>)+"
 RUN_WORDS = 5
 
 
-def _level_key(hashes: np.ndarray, levels: np.ndarray) -> pa.Array:
-    return pa.array(mix(hashes + levels.astype(np.uint64)).view(np.int64))
-
-
 def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word runs of messages ``(conv_id, turn, text)`` with the number of their passage in the message."""
+    """Word runs of messages ``(conv_id, turn, text)`` with the number of their passage in the message.
+
+    What an author wrote has all its overlapping runs listed. A quote is cut into one run after another, the
+    last one ending with the quote, so that each of its words is looked up.
+    """
     for batch in batches:
         lines = pc.split_pattern(batch.column(2).fill_null(""), "\n")
         message = pc.list_parent_indices(lines).to_numpy()
@@ -54,8 +54,11 @@ def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         inside = passage[line]
         whole = np.flatnonzero(inside[: len(chains[-1])] == inside[RUN_WORDS - 1 :]) if len(chains[-1]) else np.zeros(0, np.int64)
-        starts, sizes = [whole], [np.full(len(whole), RUN_WORDS)]
         in_passage = np.bincount(inside, minlength=passage[-1] + 1 if len(passage) else 1)
+        begin = (np.cumsum(in_passage) - in_passage)[inside[whole]]
+        last = begin + in_passage[inside[whole]] - RUN_WORDS
+        whole = whole[(level[line[whole]] == 0) | ((whole - begin) % RUN_WORDS == 0) | (whole == last)]
+        starts, sizes = [whole], [np.full(len(whole), RUN_WORDS)]
         several_lines = in_passage[passage] != in_line
         for first, count, listed in (
             (np.cumsum(in_line) - in_line, in_line, True),
@@ -77,11 +80,9 @@ def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column(1).take(pa.array(message[at])),
                 pa.array(passage[at] - first_passage, pa.int64()),
                 pa.array(level[at]),
-                _level_key(hashes, level[at]),
-                _level_key(hashes, level[at] + 1),
-                _level_key(hashes, np.ones(len(at), dtype=np.int64)),
+                pa.array(hashes.view(np.int64)),
             ],
-            names=["conv_id", "turn", "passage", "level", "run", "quoted_as", "first_quoted_as"],
+            names=["conv_id", "turn", "passage", "level", "run"],
         )
 
 
@@ -134,14 +135,20 @@ def link_replies(messages: DataFrame) -> DataFrame:
     conversation = f"conv_id {single.schema['conv_id'].dataType.simpleString()}"
     runs = checkpointed(
         single.select("conv_id", "turn", "text").mapInArrow(
-            _list_runs, f"{conversation}, turn long, passage long, level long, run long, quoted_as long, first_quoted_as long"
+            _list_runs, f"{conversation}, turn long, passage long, level long, run long"
         )
     )
     no_one = F.lit(None).cast("long")
-    # Level of a quote, or 0 if the quoted message itself is to be found.
-    uses = runs.select("conv_id", F.col("quoted_as").alias("key"), "turn", F.col("turn").alias("holder"), no_one.alias("passage"), no_one.alias("nested"))
-    for rows, key, nested in (("level > 0", "run", F.lit(0).cast("long")), ("level > 1", "first_quoted_as", F.col("level"))):
-        uses = uses.union(runs.where(rows).select("conv_id", key, "turn", no_one, "passage", nested))
+    one = F.lit(1).cast("long")
+
+    def key(level: Column) -> Column:
+        """Runs are looked up together with the level at which a reply quotes them."""
+        return F.xxhash64("run", level).alias("key")
+
+    # ``nested`` is the level of a quote whose author is looked for, and 0 for the message that a reply quotes.
+    uses = runs.select("conv_id", key(F.col("level") + 1), "turn", F.col("turn").alias("holder"), no_one.alias("passage"), no_one.alias("nested"))
+    for rows, level, nested in (("level > 0", F.col("level"), one - 1), ("level > 1", one, F.col("level"))):
+        uses = uses.union(runs.where(rows).select("conv_id", key(level), "turn", no_one, "passage", nested))
     # One pass in turn order, however many turns repeat a phrase.
     earlier = Window.partitionBy("conv_id", "key").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     per_passage = checkpointed(
