@@ -164,18 +164,20 @@ def link_replies(messages: DataFrame) -> DataFrame:
     )
 
     known = checkpointed(
-        single.select("conv_id", "turn").join(parents, ["conv_id", "turn"], "left")
-        .select("*", F.coalesce("reply_to", "turn").alias("root"), F.col("reply_to").isNotNull().cast("long").alias("depth"))
+        single.select("conv_id", "turn").join(parents, ["conv_id", "turn"], "left").select(
+            "*", F.coalesce("reply_to", "turn").alias("root"), F.col("reply_to").isNotNull().cast("long").alias("depth"),
+            F.col("reply_to").isNotNull().alias("climbing"),
+        )
     )
-    # Each pass doubles the distance that messages look up.
-    while True:
-        above = known.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        further = checkpointed(
-            known.join(above, ["conv_id", "root"]).select("conv_id", "turn", "reply_to", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved"))
+    # Each pass doubles the distance that messages look up; those that have reached their root take no part.
+    while not known.where("climbing").isEmpty():
+        above = known.select(
+            "conv_id", F.col("turn").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"), F.col("climbing").alias("further")
+        )
+        climbed = known.where("climbing").join(above, ["conv_id", "root"]).select(
+            "conv_id", "turn", "reply_to", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("further").alias("climbing")
         )
-        known = further.drop("moved")
-        if further.where("moved").isEmpty():
-            break
+        known = checkpointed(known.where("NOT climbing").union(climbed))
     ordered = single.join(known, ["conv_id", "turn"]).join(quotes, ["conv_id", "turn"], "left")
     alone = loose.select("*", no_one.alias("reply_to"), F.col("turn").alias("root"), F.lit(0).cast("long").alias("depth"), F.lit(None).cast("array<long>").alias("quotes"))
     columns = ["conv_id", "turn", "role", "reply_to", "root", "depth"]
