@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnos.session import checkpointed
@@ -28,8 +28,6 @@ PART_KEYS = 10_000_000
 
 #: Host and path prefix, and the verdict for what they fit.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: A host is listed if a part of its name, between dots or hyphens, is one of these.
-LISTED_TERMS = ("ads", "adult", "bet", "bets", "casino", "malware", "phishing", "pills", "poker", "porn", "spam", "warez", "xxx")
 
 
 class Cascade(NamedTuple):
@@ -103,11 +101,12 @@ def _survivors(bits) -> Callable:
     return keep
 
 
-def build_cascades(universe: DataFrame, listed: Column) -> Iterator[Cascade]:
-    """Cascades that tell the keys for which ``listed`` is true from all others in ``universe`` (one column)."""
+def build_cascades(universe: DataFrame, listed: DataFrame) -> Iterator[Cascade]:
+    """Cascades that tell the keys of ``universe`` that are in ``listed`` from all others (one column each)."""
     context = universe.sparkSession.sparkContext
-    key = F.col(universe.columns[0])
-    keys = checkpointed(universe.where(key.isNotNull()).distinct().select(*_probe_numbers(key), F.coalesce(listed, F.lit(False)).alias("listed")))
+    own = universe.toDF("key").where("key IS NOT NULL").distinct()
+    marked = own.join(listed.toDF("key").distinct().withColumn("listed", F.lit(True)), "key", "left")
+    keys = checkpointed(marked.select(*_probe_numbers(F.col("key")), F.coalesce("listed", F.lit(False)).alias("listed")))
     parts = max(1, -(-keys.where("listed").count() // PART_KEYS))
     for part in range(parts):
         own = keys.where(F.col("a") % parts == part)
@@ -130,31 +129,22 @@ def _judge(cascade) -> Callable:
     return judge
 
 
-def is_listed_host(host: Column) -> Column:
-    """Whether a part of the host's name is one of LISTED_TERMS."""
-    return F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, LISTED_TERMS)))
-
-
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, listed: Callable[[Column], Column] = is_listed_host) -> DataFrame:
+def judge_urls(pages: DataFrame, listed_hosts: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """Verdict on the URL of every row of ``pages`` (``page_id``, ``url``).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block), one
     row per input row. The longest fitting rule decides. Without one, the page is blocked
-    if its host is listed. ``listed`` tells that for a host. Null URLs and those without
-    ``://`` have an empty host and path, and are allowed.
+    if its host is one of ``listed_hosts`` (``host``, in any case; nulls and repeated rows
+    don't matter). Null URLs and those without ``://`` have an empty host and path, and are allowed.
     """
     context = pages.sparkSession.sparkContext
     host, path = split_url(F.col("url").cast("string"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = split.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("rule"), *_probe_numbers(F.col("host")), F.lit(False).alias("listed"))
-    for cascade in build_cascades(split.select("host"), listed(F.col("host"))):
+    listed = listed_hosts.select(F.lower(F.trim(F.col("host").cast("string"))).alias("host")).where("host <> ''")
+    for cascade in build_cascades(split.select("host"), listed):
         judged = judged.mapInArrow(_judge(context.broadcast(cascade)), judged.schema)
     verdict = F.when(F.col("listed"), "block").otherwise("allow")
     for rule, decision in rules.items():
         verdict = F.when(F.col("rule") == rule, decision).otherwise(verdict)
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
-
-
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdicts on the URLs of all pages of a crawl."""
-    return judge_urls(spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet"))

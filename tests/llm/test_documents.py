@@ -290,6 +290,60 @@ def test_license_notices_across_lines_and_within_long_sentences(spark):
     assert {(r.doc_id, r.license) for r in found} == {(0, "GPL-3.0"), *((i, "MIT") for i in range(1, 21))}
 
 
+def test_usual_license_lines_are_told_apart(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or"
+    clauses = "and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    third = "Neither the name of the holder nor the names may be used to endorse or promote products derived from this software without specific prior written permission. "
+    texts = {
+        "Licensed under the MIT License.": {"MIT"},
+        "// SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "SPDX-License-Identifier: MIT": {"MIT"},
+        "SPDX-License-Identifier: GPL-3.0-or-later": {"GPL-3.0"},
+        gnu.format("", "2"): {"GPL-2.0"},
+        gnu.format("", "3"): {"GPL-3.0"},
+        gnu.format("Lesser ", "2.1"): {"LGPL-2.1"},
+        gnu.format("Lesser ", "3"): {"LGPL-3.0"},
+        gnu.format("Affero ", "3"): {"AGPL-3.0"},
+        clauses.format(""): {"BSD-2-Clause"},
+        clauses.format(third): {"BSD-3-Clause"},
+        "The license identifier is on the back of the card.": set(),
+    }
+    rows = [(i, f"{prose(i)} {text} {prose(50 + i)}") for i, text in enumerate(texts)]
+    found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+
+
+def test_many_license_templates_equal_brute_force(spark, monkeypatch):
+    notices = [(f"L{i}", prose(3000 + i, 3 + i % 60)) for i in range(500)] + [("L1", prose(3001, 4)), ("none", "..."), ("null", None)]
+    chance = random.Random(4)
+    texts = []
+    for i in range(60):
+        words = notices[chance.randrange(500)][1].split()
+        for _ in range(chance.randint(0, 2)):
+            words[chance.randrange(len(words))] = "changed"
+        texts.append(f"{prose(i, 30)} {' '.join(words)} {prose(100 + i, 30)}")
+
+    def runs(text, length):
+        words = re.findall(r"\w+", text.lower())
+        return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
+
+    expected = {}
+    for i, text in enumerate(texts):
+        for name, notice in notices[:500]:
+            length = min(5, len(notice.split()))
+            wanted = runs(notice, length)
+            share = len(wanted & runs(text, length)) / len(wanted)
+            if share >= 0.8:
+                expected[i, name] = share
+    table = spark.createDataFrame(notices, "license string, notice string")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license): r.containment for r in license_scan.license_notices(documents, table).collect()}
+    assert found == pytest.approx(expected) and len(found) > 30
+    monkeypatch.setattr(license_scan, "PART_SHINGLES", 5000)
+    assert license_scan.license_notices(documents, table).count() == len(found)
+    assert license_scan.license_notices(documents, table.limit(0)).isEmpty()
+
+
 def test_lattice_sums_over_all_segmentations():
     import numpy as np
     import pyarrow as pa

@@ -19,10 +19,12 @@ def test_longest_rule_and_list_decide(spark):
         None: (None, "allow"),
     }
     pages = spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)], "page_id long, url string, host string")
-    found = url_filter.judge_urls(pages).orderBy("page_id").collect()
+    listed = spark.createDataFrame([("Big-Casino.example.com",), ("big-casino.example.com",), ("www.example.net",), ("elsewhere.example.org",), ("",), (None,)], "host string")
+    found = url_filter.judge_urls(pages, listed).orderBy("page_id").collect()
     assert [(r.rule, r.verdict) for r in found] == list(urls.values())
     assert (found[1].host, found[1].path, found[7].host, found[7].path) == ("www.example.net", "/en/1", "", "")
-    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+    assert url_filter.judge_urls(pages.limit(0), listed).count() == 0
+    assert url_filter.judge_urls(pages, listed.limit(0)).where("rule IS NULL AND verdict = 'block'").count() == 0
 
 
 def test_cascades_are_exact_for_all_keys(spark, monkeypatch):
@@ -30,7 +32,7 @@ def test_cascades_are_exact_for_all_keys(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "PART_KEYS", 1000)
     keys = spark.range(5000).select(F.col("id").cast("string").alias("key"))
     numbers = keys.select("key", *url_filter._probe_numbers(F.col("key"))).toPandas()
-    member = sum(url_filter.is_member(c, numbers.a.to_numpy(), numbers.b.to_numpy()) for c in url_filter.build_cascades(keys, F.col("key").cast("int") % 3 == 0))
+    member = sum(url_filter.is_member(c, numbers.a.to_numpy(), numbers.b.to_numpy()) for c in url_filter.build_cascades(keys, keys.where("int(key) % 3 = 0")))
     assert (member == (numbers.key.astype(int) % 3 == 0)).all()
 
 
