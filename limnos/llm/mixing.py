@@ -25,8 +25,10 @@ MIX_SHARE = 1.5
 TASK_SLOTS = 100_000
 #: A document is repeated so often at most.
 MOST_REPEATS = 2
-#: Documents of a source are ordered in so many buckets, so that no task holds them all.
+#: Documents of a source are ordered in so many buckets at least, so that no task holds them all.
 BUCKETS = 4096
+#: More documents have more buckets, of about this size in a source that has nearly all of them.
+BUCKET_DOCUMENTS = 10_000
 PERMUTATION_ROUNDS = 24
 SEED = 11
 
@@ -75,6 +77,7 @@ def place_documents(documents: DataFrame, carry: list[str]) -> tuple[DataFrame,
     ``source_size`` and ``target``.
     """
     source = F.col("source").cast("string")
+    dealt = max(BUCKETS, -(-documents.count() // BUCKET_DOCUMENTS))
     # Not written, as it may carry the texts; the sizes are counted again for the rows' places.
     sized = (
         documents.select(
@@ -84,7 +87,7 @@ def place_documents(documents: DataFrame, carry: list[str]) -> tuple[DataFrame,
             F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("stream"),
             F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
             F.xxhash64(F.lit(SEED), F.col("doc_id").cast("long")).alias("draw"),
-        ).withColumn("bucket", F.pmod("draw", F.lit(BUCKETS)))
+        ).withColumn("bucket", F.pmod("draw", F.lit(dealt)))
     )
     buckets = sized.groupBy("source", "stream", "bucket").agg(F.sum("size").alias("bucket_size"))
     targets = source_targets(buckets.groupBy("source", "stream").agg(F.sum("bucket_size").alias("source_size")))
