@@ -267,8 +267,9 @@ def lattice_scores(documents: DataFrame, held_out: Column, vocabulary_path: str)
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known``
     (tokens that the training texts have), ``train_tokens``, ``base_score`` (log10
-    probability by smoothed word counts) and ``score`` (by the subword lattice), one
-    row per input row. Case of A-Z doesn't count. Null and empty texts have an end only.
+    probability by smoothed word counts), ``score`` (by the subword lattice, where words of
+    the training texts are pieces too) and ``lattice_score`` (by the pieces of the public
+    vocabulary alone), one row per input row. Case of A-Z doesn't count. Null and empty texts have an end only.
     ``held_out`` is a condition on the rows; where it is null, the row is learned from.
 
     Languages are told apart only when learning; a score depends on the text alone.
@@ -310,7 +311,11 @@ def lattice_scores(documents: DataFrame, held_out: Column, vocabulary_path: str)
         new = DISCOUNT * by_number[len(languages) + i] + 0.5
         return word_score(F.col(f"trained_{i}") - DISCOUNT, F.col(f"spelled_{i}") + float(np.log(new)), tokens[i] + 1).cast("float")
 
-    figures = {"known": (trained > 0).cast("long"), "base": F.log10((trained + 0.5) / F.lit(floor)), **{f"score_{i}": score(i) for i in languages}}
+    shares = [(n + 0.5) / (ends + 0.5 * len(languages)) for n in texts_by_language]
+    by_pieces = [F.col(f"spelled_{i}") + float(np.log(share)) for i, share in enumerate(shares)]
+    likeliest = F.greatest(*by_pieces, F.lit(-np.inf))
+    lattice = (likeliest + F.ln(sum((F.exp(value - likeliest) for value in by_pieces), F.lit(0.0)))) / float(np.log(10))
+    figures = {"known": (trained > 0).cast("long"), "base": F.log10((trained + 0.5) / F.lit(floor)), "lattice": lattice, **{f"score_{i}": score(i) for i in languages}}
     spelled = ", ".join(f"spelled_{i} double" for i in languages)
     scored = checkpointed(
         counts.mapInArrow(_word_scorer(context.broadcast(pieces)), f"hash long, {', '.join(f'{c} long' for c in columns)}, {spelled}")
@@ -335,9 +340,9 @@ def lattice_scores(documents: DataFrame, held_out: Column, vocabulary_path: str)
         .groupBy("row")
         .agg(*[F.sum(F.col("n") * F.col(name)).alias(f"rare_{name}") for name in figures])
     )
-    known, base, *scores = (F.col(f"sum_{i}") + F.coalesce(F.col(f"rare_{name}"), F.lit(0)) for i, name in enumerate(figures))
+    known, base, lattice_sum, *scores = (F.col(f"sum_{i}") + F.coalesce(F.col(f"rare_{name}"), F.lit(0)) for i, name in enumerate(figures))
     in_language = [
-        scores[i] + float(np.log10((texts_by_language[i] + 0.5) / (tokens[i] + 1)) + np.log10((texts_by_language[i] + 0.5) / (ends + 0.5 * len(languages))))
+        scores[i] + float(np.log10((texts_by_language[i] + 0.5) / (tokens[i] + 1)) + np.log10(shares[i]))
         for i in languages
     ]
     best = F.greatest(*in_language, F.lit(-np.inf))
@@ -348,6 +353,7 @@ def lattice_scores(documents: DataFrame, held_out: Column, vocabulary_path: str)
         F.lit(sum(tokens)).cast("long").alias("train_tokens"),
         (base + float(np.log10((ends + 0.5) / floor))).alias("base_score"),
         (best + F.log10(sum((F.pow(F.lit(10.0), s - best) for s in in_language), F.lit(0.0)))).alias("score"),
+        (lattice_sum + float(np.log10((ends + 0.5) / (sum(tokens) + 1)))).alias("lattice_score"),
     )
 
 
@@ -356,4 +362,4 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     documents = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     scores = lattice_scores(documents, held_out, default_vocabulary())
-    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score")

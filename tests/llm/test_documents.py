@@ -383,6 +383,22 @@ def test_lattice_scores_of_odd_rows(documents, empty):
     assert subword_lattice.lattice_scores(empty, held_out, token_quality.default_vocabulary()).count() == 0
 
 
+def test_the_pieces_alone_give_each_word_its_own_share(spark):
+    rows = [*enumerate(TEXTS), (100, TEXTS[0]), (101, f"{TEXTS[0]}\n{TEXTS[0].upper()}"), (102, None), (103, TEXTS[0] + " " + prose(70, 1))]
+    documents = spark.createDataFrame([(*row, "en") for row in rows], "doc_id long, text string, lang string")
+    found = subword_lattice.lattice_scores(documents, F.col("doc_id") >= 100, token_quality.default_vocabulary())
+    once, twice, none, longer = (r.lattice_score for r in found.where("doc_id >= 100").orderBy("doc_id").collect())
+    assert longer < once < none < 0 and twice - none == pytest.approx(2 * (once - none))
+
+
+def test_more_documents_are_ordered_in_more_buckets(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKETS", 1)
+    monkeypatch.setattr(mixing, "BUCKET_DOCUMENTS", 3)
+    _, buckets = mixing.place_documents(documents, ["doc_id"])
+    assert buckets.select("bucket").distinct().count() > 4
+    assert sum(r.taken for r in mixing.mixed_words(documents).collect()) == pytest.approx(1.5 * sum(len((row[1] or "").split()) for row in ROWS), rel=0.05)
+
+
 def test_preferences_are_learned(spark, documents, empty):
     rows = [(i, prose(i) if i % 2 else prose(i).upper().replace(" ", "!! "), i % 2) for i in range(200)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
