@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.functions.components import connected_components
@@ -156,6 +156,72 @@ def _linker(shingle_words: int) -> Callable:
     return link
 
 
+def _links(texts: DataFrame, dealt: DataFrame, shingle_words: int) -> DataFrame:
+    """Links within the groups of ``dealt``, which has ``node`` and the columns that name a group."""
+    names = [c for c in dealt.columns if c != "node"]
+    return (
+        texts.join(dealt.withColumn("doc_id", F.col("node.doc_id")), "doc_id")
+        .select("node", "text", *names)
+        .groupBy(*names)
+        .applyInArrow(_linker(shingle_words), "node struct<doc_id: long, content: long>, root struct<doc_id: long, content: long>")
+    )
+
+
+def _blocks(shingles: str) -> Column:
+    return F.ceil(F.col(shingles) / BLOCK_SHINGLES).cast("int")
+
+
+def pointer_groups(listed: DataFrame) -> DataFrame:
+    """Groups of nodes that point to the same first node; large ones fall into blocks that each get the first node.
+
+    ``listed`` has ``band``, ``node``, ``least`` (the band's smallest node) and ``n_shingles``.
+    """
+    pointed = listed.groupBy("node", "n_shingles").agg(F.min("least").alias("first"))
+    groups = pointed.groupBy("first").agg(F.sum("n_shingles").alias("shingles")).select("first", _blocks("shingles").alias("blocks"))
+    others = pointed.where("node != first").join(groups, "first").select("node", "first", F.expr("pmod(xxhash64(node), blocks)").cast("int").alias("block"))
+    return others.union(groups.select(F.col("first").alias("node"), "first", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block")))
+
+
+def open_groups(listed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups in which the members of a band meet that are not of one class yet.
+
+    The members of a band's largest class need not meet each other. The others are cut into
+    blocks (i), all members into further ones (j), and each two of these blocks form a group.
+    """
+    placed = listed.join(classes, listed.node == classes.id, "left").select(
+        "band", "node", "n_shingles", F.coalesce("component", "node").alias("class")
+    )
+    by_class = placed.groupBy("band", "class").agg(F.sum("n_shingles").alias("shingles"))
+    bands = (
+        by_class.groupBy("band")
+        .agg(
+            F.max(F.struct("shingles", "class")).alias("largest"),
+            F.sum("shingles").alias("all_shingles"),
+            F.count("*").alias("classes"),
+        )
+        .where("classes > 1")
+        .withColumn("other_shingles", F.col("all_shingles") - F.col("largest.shingles"))
+        .select("band", F.col("largest.class").alias("largest"), _blocks("other_shingles").alias("rows"), _blocks("all_shingles").alias("columns"))
+    )
+    own_column = "transform(sequence(0, rows - 1), r -> struct(r AS i, own_j AS j))"
+    own_row = "transform(sequence(0, columns - 1), c -> struct(own_i AS i, c AS j))"
+    return (
+        placed.join(bands, "band")
+        .withColumn("own_i", F.expr("pmod(xxhash64(node), rows)").cast("int"))
+        .withColumn("own_j", F.expr("pmod(xxhash64(node), columns)").cast("int"))
+        .withColumn("group", F.explode(F.expr(f"IF(class = largest, {own_column}, array_union({own_column}, {own_row}))")))
+        .select("node", "band", "group.i", "group.j")
+    )
+
+
+def _links_of_large_groups(texts: DataFrame, listed: DataFrame, shingle_words: int) -> DataFrame:
+    """Links that connect all nodes of ``listed`` which are linked and share a band."""
+    listed = checkpointed(listed)
+    near = checkpointed(_links(texts, pointer_groups(listed), shingle_words))
+    rest = open_groups(listed, connected_components(near))
+    return near.union(_links(texts, rest, shingle_words))
+
+
 def _classify(documents: DataFrame, shingle_words: int) -> DataFrame:
     """The class of every row of ``documents``, with ``text_hash``, which tells apart rows that repeat a doc_id."""
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -174,25 +240,16 @@ def _classify(documents: DataFrame, shingle_words: int) -> DataFrame:
     )
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    candidates = connected_components(members.join(shared, "band").where("node != least").select("node", "least"))
+    listed = members.join(shared, "band").select("band", "node", "least")
+    candidates = connected_components(listed.where("node != least").select("node", "least"))
 
     placed = candidates.join(nodes.select("node", "n_shingles"), candidates.id == nodes.node)
-    blocks = placed.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    dealt = (
-        placed.join(blocks, "component")
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .select(
-            "node", F.col("node.doc_id").alias("doc_id"), "component",
-            F.expr("transform(sequence(0, blocks - 1), b -> struct(least(own, b) AS i, greatest(own, b) AS j))").alias("pairs"),
-        )
-    )
-    links = (
-        texts.join(dealt, "doc_id")
-        .select("node", "text", "component", F.explode("pairs").alias("pair"))
-        .select("node", "text", "component", "pair.i", "pair.j")
-        .groupBy("component", "i", "j")
-        .applyInArrow(_linker(shingle_words), "node struct<doc_id: long, content: long>, root struct<doc_id: long, content: long>")
-    )
+    sizes = placed.groupBy("component").agg(F.sum("n_shingles").alias("group_shingles"))
+    placed = checkpointed(placed.join(sizes, "component").select("node", "n_shingles", "component", "group_shingles"))
+    large = placed.where(F.col("group_shingles") > BLOCK_SHINGLES)
+    links = _links(texts, placed.where(F.col("group_shingles") <= BLOCK_SHINGLES).select("node", "component"), shingle_words)
+    if not large.isEmpty():
+        links = links.union(_links_of_large_groups(texts, listed.join(large.select("node", "n_shingles"), "node"), shingle_words))
     linked = connected_components(links)
     classes = (
         nodes.join(linked, nodes.node == linked.id, "left")
@@ -225,9 +282,11 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = SHINGLE_WO
 
     Exact copies are merged first. Each different set sends its band keys, and all
     sets of a band point to the smallest id in it. The components of these pointers
-    are small groups that hold every link; each is compared on whole sets. A group
-    with more than BLOCK_SHINGLES shingles is dealt into blocks, and each two blocks
-    are compared by a task of their own.
+    are small groups that hold every link; each is compared on whole sets. In a group
+    with more than BLOCK_SHINGLES shingles, each set is first compared with those that
+    point to the same id. After that, only the members of a band that are not of one
+    class yet still meet. So the work grows with the group, not with its square, be it a
+    chain of chance candidates or many near copies of one text.
     """
     return _classify(documents, shingle_words).drop("text_hash")
 
