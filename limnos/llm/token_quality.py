@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.llm.words import Words, hash_words, mix, split_words
@@ -29,10 +30,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
-#: A longer run of characters without a space is encoded in parts of this size.
+#: A longer run of characters without a space is encoded in parts of this size; the text around it stays whole.
 LONGEST_RUN = 2000
-#: Languages with a smaller share of the documents are judged together.
-LEAST_LANGUAGE_SHARE = 0.001
 #: Bands reach so many interquartile ranges beyond the quartiles.
 BAND_WIDTH = 3.0
 #: Quartiles are taken from so many documents at least.
@@ -49,6 +48,7 @@ RULE_COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
     "chars_per_token double, fallback_share double, token_entropy double"
 )
+_LONG_RUN = re.compile(rf"\s?\S{{{LONGEST_RUN + 1},}}")
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(SYMBOLS.encode())] = True
 
@@ -87,14 +87,21 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def split_long_runs(text: str) -> list[str]:
+    """``text`` in parts: what lies between long runs as it is, each long run, with the space before it, in pieces."""
+    parts, done = [], 0
+    for run in _LONG_RUN.finditer(text):
+        parts.append(text[done : run.start()])
+        parts += [text[i : min(i + LONGEST_RUN, run.end())] for i in range(run.start(), run.end(), LONGEST_RUN)]
+        done = run.end()
+    return [*parts, text[done:]]
+
+
 def token_measures(text: str, longest_word: int, ranks_file: bytes) -> tuple[int, float | None, float | None, float | None]:
     """Tokens, characters per token, byte-fallback share, and entropy relative to distinct tokens throughout."""
     encoding, partial = _encoder(ranks_file)
-    if longest_word > LONGEST_RUN:
-        parts = [encoding.encode_ordinary(text[i : i + LONGEST_RUN]) for i in range(0, len(text), LONGEST_RUN)]
-        tokens = np.concatenate([np.array(part, dtype=np.int64) for part in parts])
-    else:
-        tokens = np.array(encoding.encode_ordinary(text), dtype=np.int64)
+    parts = split_long_runs(text) if longest_word > LONGEST_RUN else [text]
+    tokens = np.concatenate([np.array(encoding.encode_ordinary(part), dtype=np.int64) for part in parts])
     if not len(tokens):
         return 0, None, None, None
     times = np.unique(tokens, return_counts=True)[1] / len(tokens)
@@ -136,17 +143,19 @@ def _measurer(ranks_file) -> Callable:
     return measure
 
 
-def _band(measure: str, length: int, groups: list[Row]) -> list[float]:
-    """Limits of a measure for texts of a length, from the first of ``groups`` that is large enough, or else fixed ones."""
-    least = LEAST_REACH[measure]
+def _limits(measure: str) -> Column:
+    """Lower and upper limit of a measure from the quartiles of like texts, of their language, or else fixed ones."""
+    least = F.lit(LEAST_REACH[measure])
     if measure == "chars_per_token":
-        least = max(least, CHANCE_REACH / 2 ** (length / 2))
-    for group in groups:
-        if group.band_size >= BAND_DOCUMENTS:
-            low, high = group[measure]
-            reach = max(BAND_WIDTH * (high - low), least)
-            return [low - reach, high + reach]
-    return list(FIXED_BANDS[measure])
+        least = F.greatest(least, CHANCE_REACH / F.pow(F.lit(2.0), F.col("band_length") / 2))
+    quartiles = F.when(F.col("band_size") >= BAND_DOCUMENTS, F.col(measure)).when(
+        F.col("language_size") >= BAND_DOCUMENTS, F.col(f"language_{measure}")
+    )
+    reach = F.greatest(BAND_WIDTH * (quartiles[1] - quartiles[0]), least)
+    low, high = FIXED_BANDS[measure]
+    return F.struct(
+        F.coalesce(quartiles[0] - reach, F.lit(low)).alias("low"), F.coalesce(quartiles[1] + reach, F.lit(high)).alias("high")
+    ).alias(f"{measure}_band")
 
 
 def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str] | None = None) -> DataFrame:
@@ -161,9 +170,8 @@ def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str]
     three interquartile ranges of the quartiles of all such texts, or within LEAST_REACH
     where that is more. Groups of under 50 texts take the band of their whole language.
     If that has under 50 texts too, FIXED_BANDS hold; texts of other languages are no
-    measure, as clean text in another script differs from them. Languages with under 0.1 % of the rows,
-    and rows without a language, share their bands. Null and empty texts count no
-    words and fail. ``vocabulary_path`` names a rank file that the driver can read.
+    measure, as clean text in another script differs from them. Rows without a language
+    count as one more language. Null and empty texts count no words and fail. ``vocabulary_path`` names a rank file that the driver can read.
     """
     spark = documents.sparkSession
     with open(vocabulary_path, "rb") as file:
@@ -177,39 +185,32 @@ def judge_documents(documents: DataFrame, vocabulary_path: str, carry: list[str]
     kind = carried.schema["carried"].dataType.simpleString()
     measured = checkpointed(carried.mapInArrow(_measurer(ranks_file), f"carried {kind}, {RULE_COLUMNS}"))
 
-    total = measured.count()
-    common = (
-        measured.groupBy(F.col("carried")[own_name].alias("language"))
-        .count()
-        .where((F.col("count") >= LEAST_LANGUAGE_SHARE * total) & F.col("language").isNotNull())
-        .select("language")
-    )
-    languages = [row[0] for row in common.collect()]  # at most 1 / LEAST_LANGUAGE_SHARE
-    language = F.col("carried")[own_name]
     judged = measured.withColumns(
         {
-            "band_language": F.when(language.isin(languages), language).otherwise(""),
+            "band_language": F.coalesce(F.col("carried")[own_name], F.lit("")),
             "band_length": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))),
             "base_failed": (F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         }
     )
-    found = (
+    groups = checkpointed(
         judged.where("NOT base_failed")
         .rollup("band_language", "band_length")
         .agg(F.count("*").alias("band_size"), *[F.percentile_approx(m, [0.25, 0.75], 10_000).alias(m) for m in MEASURES])
-        .collect()
-    )  # at most 1001 languages and 64 lengths
-    groups = {(row.band_language, row.band_length): row for row in found}
-    limits = []
-    for (name, length), group in groups.items():
-        if length is not None:
-            limits.append((name, length, *[_band(m, length, [group, groups[name, None]]) for m in MEASURES]))
-    bands = spark.createDataFrame(limits, "band_language string, band_length long, " + ", ".join(f"{m}_band array<double>" for m in MEASURES))
+    )
+    languages = groups.where("band_length IS NULL").select(
+        "band_language", F.col("band_size").alias("language_size"), *[F.col(m).alias(f"language_{m}") for m in MEASURES]
+    )
+    # A written table has a known size, so Spark sends it to all tasks only if it is small.
+    bands = checkpointed(
+        groups.where("band_length IS NOT NULL")
+        .join(languages, "band_language")
+        .select("band_language", "band_length", *map(_limits, MEASURES))
+    )
     outside = F.lit(False)
     for measure in MEASURES:
-        outside = outside | ~F.col(measure).between(F.col(f"{measure}_band")[0], F.col(f"{measure}_band")[1])
-    return judged.join(F.broadcast(bands), ["band_language", "band_length"], "left").select(
+        outside = outside | ~F.col(measure).between(F.col(f"{measure}_band.low"), F.col(f"{measure}_band.high"))
+    return judged.join(bands, ["band_language", "band_length"], "left").select(
         "carried",
         *[c.split()[0] for c in RULE_COLUMNS.split(", ")],
         "base_failed",

@@ -102,6 +102,32 @@ def test_blocks_of_a_large_group_keep_all_links(documents, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicate_classes(documents).collect()} == whole
 
 
+@pytest.mark.parametrize("kind", ["near copies", "chain"])
+def test_work_grows_with_a_large_group_not_with_its_square(spark, monkeypatch, kind):
+    def sent_rows(size: int) -> int:
+        words = [f"w{i}" for i in range(size + 60)]
+        if kind == "chain":  # each text is near the next one only
+            texts = [" ".join(words[i : i + 60]) for i in range(0, size, 3)]
+        else:
+            texts = [" ".join(words[:60]) + f" end{i}" for i in range(size // 3)]
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        sent = []
+        compare = near_duplicates._links
+
+        def counted(texts, dealt, shingle_words):
+            sent.append(dealt.count())
+            return compare(texts, dealt, shingle_words)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(near_duplicates, "BLOCK_SHINGLES", 600)
+            patch.setattr(near_duplicates, "_links", counted)
+            found = near_duplicates.near_duplicate_classes(rows).collect()
+        assert {r.component_id for r in found} == {0}
+        return sum(sent)
+
+    assert sent_rows(720) < 3 * sent_rows(360)
+
+
 def test_quality_rules_count_and_reject(documents, empty, spark):
     judged = {r.carried.doc_id: r for r in token_quality.judge_documents(documents, token_quality.default_vocabulary()).collect()}
     assert (judged[103].n_words, judged[104].n_words, judged[106].n_words) == (0, 0, 1)
@@ -134,6 +160,13 @@ def test_texts_of_rare_lengths_and_languages_are_judged(spark):
         assert {r.carried.doc_id for r in judged.where("NOT kept").collect()} == bad
 
 
+def test_only_long_runs_are_cut():
+    run = "x" * 4500
+    parts = token_quality.split_long_runs(f"some words\n\n{run} and more")
+    assert parts == ["some words\n", "\n" + run[:1999], run[:2000], run[:501], " and more"]
+    assert token_quality.split_long_runs("short words") == ["short words"]
+
+
 def test_a_few_foreign_letters_are_no_reason_to_reject(spark):
     rows = [(i, prose(i, 100), "en") for i in range(100)] + [(999, prose(999, 98) + " ა ბ", "en")]
     judged = token_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), token_quality.default_vocabulary())
