@@ -9,12 +9,22 @@ promises (2.5th percentile within the 1.5th-3.5th, 97.5th within the
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from limnos.operators import summaries
-from limnos.operators.bootstrap import cluster_mean_interval, cluster_median_interval, draws_per_replicate
+from limnos.operators.bootstrap import (
+    block_medians,
+    block_sums,
+    cluster_mean_interval,
+    cluster_median_interval,
+    draw_sites,
+    draws_per_replicate,
+    times_drawn,
+)
 from limnos.plans import stats
 from limnos.plans.build import results_frame
 from tests.conftest import tables
@@ -174,3 +184,35 @@ def test_medians_over_blocks_are_exact(spark, n_values):
     frame["chemical"] = "a"
     found = cluster_median_interval(spark.createDataFrame(frame), ["chemical"], replicates=300, sites_per_block=2).first()
     assert found.ci_low == found.ci_high == np.median(values)
+
+
+def test_sites_are_drawn_uniformly_and_independently():
+    draws = np.full(3000, 500)
+    draws[::2] = 480
+    times = draw_sites(np.random.default_rng(4), draws, 400).astype(int)
+    assert (times.sum(axis=1) == draws).all()
+    # Counts of a multinomial draw: their mean and variance, and the share of sites never drawn.
+    assert np.allclose(times.mean(axis=0), 490 / 400, atol=0.11)
+    assert times.var() == pytest.approx(490 / 400, rel=0.02)
+    assert (times == 0).mean() == pytest.approx(((1 - 1 / 400) ** 480 + (1 - 1 / 400) ** 500) / 2, rel=0.01)
+
+
+def test_medians_far_from_the_middle_are_exact():
+    # One site holds two fifths of the values, so that the medians of many replicates lie far out.
+    rng = np.random.default_rng(6)
+    counts = np.append(np.ones(300, dtype=int), 200)
+    values = np.append(rng.normal(size=300), 9.0)
+    seed, sizes = (7, "x", 1), np.array([301])
+    got = block_medians(seed, sizes, 500, np.arange(301), values, counts)
+    for part, times in times_drawn(seed, sizes, 0, 500, 301):
+        want = [np.median(np.repeat(values, t * counts)) for t in times.astype(int)]
+        assert np.array_equal(got[part], want)
+
+
+def test_draws_of_large_groups_need_little_memory():
+    n = 20_000
+    tracemalloc.start()
+    block_sums((7, "x", 1), np.array([n]), 0, np.ones(n), np.ones(n, dtype=int), 500, False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
