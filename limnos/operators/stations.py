@@ -23,6 +23,17 @@ STATION_DISTANCE = 250.0
 CUBE = ["_cx", "_cy", "_cz"]
 
 
+def neighbouring_cubes(cubes: DataFrame) -> DataFrame:
+    """Pairs ``(first, other)`` of the smallest site ids of two neighbouring cubes; each pair occurs once."""
+    around = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    steps = F.explode(F.array(*[F.struct(*[F.lit(n).alias(f"s{i}") for i, n in enumerate(step)]) for step in around]))
+    places = cubes.select("first", *CUBE, steps.alias("_step")).select(
+        "first", *[(F.col(c) + F.col(f"_step.s{i}")).alias(c) for i, c in enumerate(CUBE)]
+    )
+    # There are 62 places for each cube. Spark takes them for as few as the cubes and would broadcast them.
+    return places.hint("merge").join(cubes.select(*CUBE, F.col("first").alias("other")), CUBE).select("first", "other")
+
+
 def station_crosswalk(sites: DataFrame, distance: float = STATION_DISTANCE) -> DataFrame:
     """``station_id`` of each site: the smallest site id that links of up to ``distance`` metres lead to.
 
@@ -42,14 +53,7 @@ def station_crosswalk(sites: DataFrame, distance: float = STATION_DISTANCE) -> D
     cubes = checkpointed(
         placed.groupBy(*CUBE).agg(F.min("site_id").alias("first"), F.collect_set(F.struct(*point)).alias("points"))
     )
-    # Half of the cubes around a cube; each two neighbours meet once.
-    around = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    steps = F.explode(F.array(*[F.struct(*[F.lit(n).alias(f"s{i}") for i, n in enumerate(step)]) for step in around]))
-    neighbours = cubes.select("first", *CUBE, steps.alias("_step")).select(
-        "first", *[(F.col(c) + F.col(f"_step.s{i}")).alias(c) for i, c in enumerate(CUBE)]
-    )
-    pairs = neighbours.join(cubes.select(*CUBE, F.col("first").alias("other")), CUBE).select("first", "other")
-    compared = pairs.join(cubes.select("first", "points"), "first").join(
+    compared = neighbouring_cubes(cubes).join(cubes.select("first", "points"), "first").join(
         cubes.select(F.col("first").alias("other"), F.col("points").alias("other_points")), "other"
     )
     near = F.exists(

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from limnos.operators.censored import monthly_censored_summary
-from limnos.operators.stations import EARTH_RADIUS, station_crosswalk
+from limnos.operators.stations import EARTH_RADIUS, neighbouring_cubes, station_crosswalk
 from limnos.plans import build, quality, reporting, stats
 from tests.conftest import tables
 
@@ -157,3 +157,11 @@ def test_stations_in_odd_places(spark):
     sites = spark.createDataFrame(rows, "site_id string, lat double, lon double")
     check_stations(station_crosswalk(sites).toPandas(), sites.toPandas(), 250.0)
     assert station_crosswalk(sites.limit(0)).isEmpty()
+
+
+def test_places_around_cubes_are_not_broadcast(spark):
+    cubes = spark.range(500).selectExpr("concat('s', id) AS first", "id AS _cx", "0L AS _cy", "0L AS _cz")
+    pairs = neighbouring_cubes(cubes)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    # In a row of 500 cubes, 499 have a next one and 498 one after that.
+    assert pairs.count() == pairs.distinct().count() == 997
