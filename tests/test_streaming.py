@@ -133,3 +133,12 @@ def test_a_replayed_batch_counts_once_and_the_log_is_compacted(spark, run_dir):
     upsert_batch(batch(("b", 3),), 2, run_dir, ["k"])
     assert sorted(map(tuple, read_snapshot(spark, run_dir, batch(("x", 0)), ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 2)]
     assert any(f"-{BASE}-" in name for name in os.listdir(run_dir))
+
+
+def test_many_small_files_are_read_in_one_batch(spark, run_dir):
+    sites_raw = _read(spark, "wq_sites_raw").limit(150)
+    sites_raw.repartition(150).write.parquet(f"{run_dir}/landing")
+    stream = jobs.landing_stream(spark, f"{run_dir}/landing", sites_raw.schema)
+    query = jobs.start_site_master(stream, f"{run_dir}/snap", f"{run_dir}/ckpt")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [150]
