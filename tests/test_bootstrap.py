@@ -14,6 +14,7 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from limnos.operators import summaries
 from limnos.operators.bootstrap import (
@@ -23,6 +24,8 @@ from limnos.operators.bootstrap import (
     cluster_median_interval,
     draw_sites,
     draws_per_replicate,
+    medians_of_classes,
+    middle_values,
     times_drawn,
 )
 from limnos.plans import stats
@@ -216,3 +219,34 @@ def test_draws_of_large_groups_need_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 50_000_000
+
+
+def test_medians_of_large_groups_need_few_values():
+    # 200,000 sites with one value each; only the sites around the middle are listed singly.
+    rng = np.random.default_rng(3)
+    values = np.sort(rng.lognormal(size=200_000))
+    middle = values[98_000:102_000]
+    sites = np.append(np.ones(4000, dtype=int), [98_000, 98_000])
+    below, above = np.append(np.zeros(4000, dtype=int), [1, 0]), np.append(np.zeros(4000, dtype=int), [0, 1])
+    lengths = np.append(np.ones(4000, dtype=int), [0, 0])
+    got = medians_of_classes((7, "x", 1), sites, below, above, lengths, middle, 2000)
+    # The share of drawn values below the group's median has a standard error of half the root of 1 / 200,000.
+    ranks = np.searchsorted(values, got) / len(values)
+    assert ranks.mean() == pytest.approx(0.5, abs=1e-4)
+    assert ranks.std() == pytest.approx(0.5 / 200_000**0.5, rel=0.06)
+
+
+def test_median_interval_from_values_around_the_middle(spark):
+    rng = np.random.default_rng(12)
+    by_site = [np.round(rng.lognormal(size=1 + i % 3), 2) for i in range(600)]
+    rows = [("a", f"s{i}", float(v)) for i, values in enumerate(by_site) for v in values]
+    values = spark.createDataFrame(rows, "chemical string, site_id string, value_std double")
+    per_site = values.groupBy(F.lit(1).alias("_gid"), "site_id").agg(F.collect_list("value_std").alias("_values"))
+    kept = middle_values(per_site, 100).first()
+    pooled = np.concatenate(by_site)
+    assert ((pooled >= kept._first) & (pooled <= kept._last)).mean() < 0.4
+    got = cluster_median_interval(values, ["chemical"], sites_per_block=100).first()
+    reps = _cluster_reps(by_site, rng, "median")
+    for bound, window in ((got.ci_low, (0.01, 0.05)), (got.ci_high, (0.95, 0.99))):
+        low, high = _window(reps, *window)
+        assert low <= bound <= high
