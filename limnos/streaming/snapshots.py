@@ -23,6 +23,9 @@ from limnos.sources.tables import SUCCESS_MARKER, _fs
 FOLDER = "log="
 CHANGES, BASE = "changes", "base"
 
+# Most files that a batch is written to, for each core.
+FILES_PER_CORE = 2
+
 
 def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
     """The last complete folder of each batch id, in the order of the ids."""
@@ -78,7 +81,9 @@ def upsert_batch(
 
     def write(rows: DataFrame, kind: str) -> None:
         folder = f"{path.rstrip('/')}/{FOLDER}{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        # A stream's tasks are as many as its state's partitions, and each would write a file, or one for each value.
+        few = rows.hint("rebalance", *partition_by) if partition_by else rows.coalesce(FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+        few.write.partitionBy(*partition_by).parquet(folder)
 
     write(updates, CHANGES)
     folders = current_folders(spark, path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from limnos.operators import cleaning, sites, summaries
 from limnos.sources.raw import read_raw_sites
 from limnos.streaming import jobs
-from limnos.streaming.snapshots import BASE, read_snapshot, upsert_batch
+from limnos.streaming.snapshots import BASE, FILES_PER_CORE, read_snapshot, upsert_batch
 from tests.compare import assert_same_rows
 from tests.conftest import tables
 
@@ -142,3 +142,14 @@ def test_many_small_files_are_read_in_one_batch(spark, run_dir):
     query = jobs.start_site_master(stream, f"{run_dir}/snap", f"{run_dir}/ckpt")
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [150]
+
+
+def test_a_batch_is_written_to_few_files(spark, tmp_path):
+    rows = spark.range(400).select("id", (F.col("id") % 3).alias("month"), F.lit("x").alias("text")).repartition(100)
+    most = FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    upsert_batch(rows, 0, f"{tmp_path}/plain", ("id",))
+    assert len(list((tmp_path / "plain").rglob("*.parquet"))) <= most < 100
+    upsert_batch(rows, 0, f"{tmp_path}/laid", ("month", "id"), ("month",))
+    assert len(list((tmp_path / "laid").rglob("*.parquet"))) == 3
+    for name, keys in (("plain", ("id",)), ("laid", ("month", "id"))):
+        assert read_snapshot(spark, f"{tmp_path}/{name}", rows, keys).count() == 400
