@@ -20,6 +20,7 @@ from limnos.operators import summaries
 from limnos.operators.bootstrap import (
     block_medians,
     block_sums,
+    classes_by_pull,
     cluster_mean_interval,
     cluster_median_interval,
     draw_sites,
@@ -250,3 +251,20 @@ def test_median_interval_from_values_around_the_middle(spark):
     for bound, window in ((got.ci_low, (0.01, 0.05)), (got.ci_high, (0.95, 0.99))):
         low, high = _window(reps, *window)
         assert low <= bound <= high
+
+
+def test_mean_interval_of_many_sites_draws_few_classes(spark):
+    # The sites' means lie close together, so that their differences alone make the interval.
+    rng = np.random.default_rng(21)
+    by_site = [5 + 0.01 * rng.lognormal(size=1 + i % 3) for i in range(3000)]
+    frame = pd.DataFrame([("a", f"s{i}", float(v)) for i, values in enumerate(by_site) for v in values], columns=["chemical", "site_id", "value_std"])
+    values = spark.createDataFrame(frame)
+    sites = pd.DataFrame({"_gid": 1, "_site": range(3000), "_sum": [v.sum() for v in by_site], "_cnt": [len(v) for v in by_site]})
+    classes = classes_by_pull(spark.createDataFrame(sites), 100).toPandas()
+    assert len(classes) < 300 and classes._sites.sum() == 3000
+    got = cluster_mean_interval(values, ["chemical"], sites_per_block=100).first()
+    draws = rng.integers(0, 3000, size=(4000, 3000))
+    reps = sites._sum.to_numpy()[draws].sum(axis=1) / sites._cnt.to_numpy()[draws].sum(axis=1)
+    for bound, window in ((got.ci_low, (0.01, 0.05)), (got.ci_high, (0.95, 0.99))):
+        low, high = _window(reps, *window)
+        assert low <= bound <= high
