@@ -153,3 +153,20 @@ def test_a_batch_is_written_to_few_files(spark, tmp_path):
     assert len(list((tmp_path / "laid").rglob("*.parquet"))) == 3
     for name, keys in (("plain", ("id",)), ("laid", ("month", "id"))):
         assert read_snapshot(spark, f"{tmp_path}/{name}", rows, keys).count() == 400
+
+
+def test_orphan_counts_keep_their_state_in_few_partitions(spark, run_dir):
+    results, site_rows = _read(spark, "wq_results_raw"), _read(spark, "wq_sites_raw")
+    streams = [jobs.landing_stream(spark, f"{run_dir}/{name}", rows.schema) for name, rows in (("r", results), ("s", site_rows))]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _run(
+            lambda: jobs.start_orphan_counts(*streams, f"{run_dir}/snap", f"{run_dir}/ckpt"),
+            [(f"{run_dir}/r", [results]), (f"{run_dir}/s", [site_rows])],
+        )
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(f"{run_dir}/ckpt/state/0") if name.isdigit()]
+    assert len(partitions) == FILES_PER_CORE * spark.sparkContext.defaultParallelism
