@@ -46,3 +46,15 @@ def test_site_files_follow_the_same_rules(spark, tmp_path):
     two = write(tmp_path, "two.csv", "CountyCode,StateCode,LongitudeMeasure,LatitudeMeasure,MonitoringLocationIdentifier\n7,41,-120.0,45.0,B-2\n")
     rows = read_portal_sites(spark, {"ortho": [one, two]}).select("site_id", "lat_text", "lon_text", "state_code", "county_code")
     assert sorted(map(tuple, rows.collect())) == [("A-1", "47.5", "-122.1", "53", "033"), ("B-2", "45.0", "-120.0", "41", "7")]
+
+
+def test_rows_are_not_shuffled_to_find_their_columns(spark, tmp_path):
+    files = [write(tmp_path, "first.csv", FIRST), write(tmp_path, "second.csv", SECOND)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_portal_results(spark, {"nitrate": files})
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+        assert rows.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
