@@ -27,6 +27,7 @@ from limnos.operators.bootstrap import (
     draws_per_replicate,
     medians_of_classes,
     middle_values,
+    range_sites,
     times_drawn,
 )
 from limnos.plans import stats
@@ -237,6 +238,29 @@ def test_medians_of_large_groups_need_few_values():
     assert ranks.std() == pytest.approx(0.5 / 200_000**0.5, rel=0.06)
 
 
+def test_medians_with_one_large_site_draw_few_kinds_of_sites():
+    # One site has a tenth of all values, so the medians differ widely and most values are middle ones.
+    rng = np.random.default_rng(31)
+    lengths = np.append(500, rng.integers(0, 4, 3000))
+    by_site = [np.sort(np.round(rng.lognormal(rng.normal(), 0.5, n), 2)) for n in lengths]
+    by_site[0] = np.sort(np.round(rng.lognormal(1, 0.5, 500), 2))
+    inside = [(v > 0.2) & (v < 6) for v in by_site]
+    middle = [v[i] for v, i in zip(by_site, inside)]
+    group = (
+        np.ones(len(by_site), dtype=int), np.array([(v <= 0.2).sum() for v in by_site]), np.array([(v >= 6).sum() for v in by_site]),
+        np.array([len(v) for v in middle]), np.concatenate(middle),
+    )
+    assert len(range_sites(*group).sites) < len(by_site) / 3
+    got = medians_of_classes((7, "x", 1), *group, 4000)
+    reps = []
+    for _ in range(4000):
+        reps.append(np.median(np.concatenate([by_site[i] for i in rng.integers(0, len(by_site), len(by_site))])))
+    # The share of medians up to any value; two lists of one distribution differ by more in one of a hundred cases.
+    at = np.union1d(got, reps)
+    shares = [np.searchsorted(np.sort(m), at, side="right") / 4000 for m in (got, reps)]
+    assert np.abs(shares[0] - shares[1]).max() < 1.63 * (2 / 4000) ** 0.5
+
+
 def test_median_interval_from_values_around_the_middle(spark):
     rng = np.random.default_rng(12)
     by_site = [np.round(rng.lognormal(size=1 + i % 3), 2) for i in range(600)]
