@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnos.operators.cleaning import RESULT_COLUMNS, drop_reasons, latest_result_versions, standardize_units
+from limnos.sources import raw as raw_src
 
 CONTENT_COLUMNS = tuple(c for c in RESULT_COLUMNS if c != "result_id")
+# Raw columns that decide which version is the latest and what it holds.
+VERSION_COLUMNS = ("retrieved_at", *raw_src.LINEAGE_COLUMNS, *[source for _, source in raw_src.RESULT_COLUMNS])
 
 
 def pulled_versions(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
@@ -15,7 +18,9 @@ def pulled_versions(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
 
     With ``per``, there is one version for each id and value of these columns.
     """
-    cleaned = standardize_units(drop_reasons(latest_result_versions(raw, per), keep=("retrieved_at",)))
+    # Long texts that no result holds, such as comments, would make up most of what is shuffled.
+    read = raw.select(*[c for c in raw.columns if c in (*VERSION_COLUMNS, *per)])
+    cleaned = standardize_units(drop_reasons(latest_result_versions(read, per), keep=("retrieved_at",)))
     return cleaned.select(
         "result_id", "retrieved_at", F.when(F.col("reason") == "kept", F.struct(*CONTENT_COLUMNS)).alias("content")
     )

@@ -13,7 +13,7 @@ from limnos.operators.sites import SITE_COLUMNS, site_master_columns
 from limnos.plans import build, refresh, reporting
 from limnos.plans.catalog import dataset_path, raw_results, raw_sites
 from limnos.session import new_run_dir
-from limnos.sources.raw import read_raw_sites
+from limnos.sources.raw import RESULT_REQUIRED, read_raw_sites
 from limnos.sources.tables import read_parquet_table
 from tests.conftest import tables
 
@@ -111,3 +111,19 @@ def test_a_pull_renews_only_the_months_it_touches(spark, monkeypatch):
 
     monkeypatch.setattr(refresh, "upsert_batch", lambda *arguments: pytest.fail("nothing has changed"))
     assert refresh.take_pull(spark, pull, folder) == []
+
+
+def test_latest_versions_are_found_without_reading_comments(spark, tmp_path, capsys):
+    texts = {source: F.lit("1") for source in RESULT_REQUIRED}
+    made = spark.range(3).select(
+        F.lit("nitrate").alias("analyte"), F.lit("f").alias("source_file"), F.col("id").alias("line_no"),
+        F.timestamp_seconds("id").alias("retrieved_at"), *[c.alias(name) for name, c in texts.items()],
+        F.lit("a long comment made up for this test").alias("result_comment_text"),
+    )
+    made.write.parquet(f"{tmp_path}/raw")
+    versions = changes.pulled_versions(spark.read.parquet(f"{tmp_path}/raw"))
+    assert [(row.result_id, row.retrieved_at.second) for row in versions.collect()] == [("1", 2)]
+    capsys.readouterr()
+    versions.explain()
+    plan = capsys.readouterr().out
+    assert "detection_limit_value" in plan and "result_comment_text" not in plan
